@@ -30,6 +30,6 @@ WITH cleaned AS (
          data_quality_score >= 0.5 AS is_active
   FROM transformed
 )
-SELECT count(*) AS total_rows, CAST(count_if(is_active) AS BIGINT) AS active_rows,
-       CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count_if(is_active) / count(*) END::DOUBLE AS active_pct
+SELECT count(*) AS total_rows, CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_rows,
+       CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE is_active) / count(*) END::DOUBLE AS active_pct
 FROM final

@@ -31,13 +31,13 @@ WITH cleaned AS (
   FROM transformed
 ), per_key AS (
   SELECT customer_id, count(*) AS n, sum(data_quality_score) AS score_sum,
-         count_if(is_active) AS active_n
+         count(*) FILTER (WHERE is_active) AS active_n
   FROM final GROUP BY customer_id
 ), obs AS (
   SELECT coalesce(sum(n), 0)::BIGINT AS total_rows,
          coalesce(sum(CASE WHEN customer_id IS NULL THEN n END), 0)::BIGINT AS null_key_rows,
          (sum(score_sum) / sum(n))::DOUBLE AS mean_score,
-         count_if(n > 1)::BIGINT AS repeated_keys,
+         count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_keys,
          coalesce(sum(active_n), 0)::BIGINT AS active_rows,
          CASE WHEN coalesce(sum(n), 0) = 0 THEN NULL ELSE 100.0 * sum(active_n) / sum(n) END::DOUBLE AS active_pct
   FROM per_key

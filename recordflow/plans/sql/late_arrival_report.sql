@@ -13,7 +13,7 @@ WITH parsed AS (
   FROM customer_records
 )
 SELECT CAST(ingested_at AS DATE) AS arrival_day, count(*) AS "rows", count(created) AS readable_rows,
-       count_if(epoch_us(ingested_at) - epoch_us(created) >= 86400000000)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(created) >= 86400000000)::BIGINT AS late_rows,
        max((epoch_us(ingested_at) - epoch_us(created)) / 3600000000.0)::DOUBLE AS max_lag_hours
 FROM parsed
 GROUP BY 1

@@ -20,7 +20,7 @@ WITH cleaned AS (
 )
 SELECT s.batch_id, count(*)::BIGINT AS "rows",
        count(DISTINCT s.customer_id)::BIGINT AS distinct_customers,
-       count_if(s.customer_id IS NULL)::BIGINT AS null_key_rows,
+       count(*) FILTER (WHERE s.customer_id IS NULL)::BIGINT AS null_key_rows,
        (count(*) - any_value(b.distinct_rows))::BIGINT AS repeated_rows,
        avg(s.data_quality_score) AS mean_score
 FROM scored s JOIN batch_rows b USING (batch_id)
