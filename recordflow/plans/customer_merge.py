@@ -41,8 +41,10 @@ def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame,
     copy, and the staging table, made by this call, is dropped.
     """
     incoming = etl.final_rows(increment, source_system, environment, as_of)
+    spark.catalog.refreshTable(final_table)
     current = spark.table(final_table)
     staging = f"{final_table}__merge_{uuid.uuid4().hex[:8]}"
     replace_table(merge_survivors(current, incoming), staging)
     spark.table(staging).select(*current.columns).write.insertInto(final_table, overwrite=True)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    spark.catalog.refreshTable(final_table)
