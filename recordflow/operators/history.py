@@ -68,20 +68,21 @@ def model_versions(registrations: DataFrame) -> DataFrame:
     return sequence_numbers(registrations, ["model_name"], "seq", "version")
 
 
-def version_stages(versions: DataFrame) -> DataFrame:
+def version_stages(versions: DataFrame, order: str = "seq") -> DataFrame:
     """Target and current stage of every version.
 
     A registration moves its version to its target stage and archives earlier
-    holders of that stage, so a version is ``Archived`` exactly when a higher
-    version of the model has the same target stage. The newest version per
-    (model, stage) is a tiny aggregate joined back, instead of a window over
-    a whole model.
+    holders of that stage, so a version is ``Archived`` exactly when a later
+    registration (greater ``order``, which is what numbers versions) of the
+    model has the same target stage. The latest registration per (model,
+    stage) is a tiny aggregate joined back, instead of a window over a whole
+    model, and the version numbering is not needed a second time.
     """
     staged = versions.withColumn("target_stage", target_stage("environment"))
-    newest = staged.groupBy("model_name", "target_stage").agg(F.max("version").alias("__newest"))
+    newest = staged.groupBy("model_name", "target_stage").agg(F.max(order).alias("__newest"))
     return staged.join(newest, ["model_name", "target_stage"], "left").withColumn(
         "current_stage",
-        F.when(F.col("version") < F.col("__newest"), F.lit("Archived")).otherwise(F.col("target_stage")),
+        F.when(F.col(order) < F.col("__newest"), F.lit("Archived")).otherwise(F.col("target_stage")),
     ).drop("__newest")
 
 

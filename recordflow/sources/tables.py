@@ -81,15 +81,39 @@ def file_count(spark: SparkSession, name: str) -> int:
     return len(spark.table(name).inputFiles())
 
 
+def _size_setting(spark: SparkSession, key: str, default: int) -> int:
+    """A byte-size setting such as ``64MB`` or ``67108864b`` as an int."""
+    text = (spark.conf.get(key, None) or "").strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    digits = text.rstrip("b")
+    scale = units.get(digits[-1:], 1) if digits else 1
+    digits = digits[:-1] if digits[-1:] in units else digits
+    return int(digits) * scale if digits.isdigit() else default
+
+
+def stored_bytes(spark: SparkSession, name: str) -> int:
+    """Stored size of a table from a metadata-only ``ANALYZE ... NOSCAN``."""
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+    stats = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Statistics") \
+        .select(F.regexp_extract("data_type", r"(\d+) bytes", 1).cast("long")).first()
+    return int(stats[0]) if stats and stats[0] is not None else 0
+
+
 def compact_table(spark: SparkSession, name: str, fmt: str = "parquet") -> None:
     """Rewrite a table into fewer, larger files without changing its rows.
 
-    Rows go first to a staging table written with :func:`write_balanced`;
-    the table is then overwritten from the staging copy (a table cannot be
-    overwritten while it is being read) and the staging table is dropped.
+    Nothing is rewritten when the table already has no more files than its
+    size calls for (one per advisory partition size, from metadata only).
+    Otherwise rows go first to a staging table written with
+    :func:`write_balanced`; the table is then overwritten from the staging
+    copy (a table cannot be overwritten while it is being read) and the
+    staging table is dropped.
     """
-    staging = f"{name}__compact_{uuid.uuid4().hex[:8]}"
     before = file_count(spark, name)
+    target = _size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
+    if before <= max(1, -(-stored_bytes(spark, name) // target)):
+        return
+    staging = f"{name}__compact_{uuid.uuid4().hex[:8]}"
     write_balanced(spark.table(name), staging, fmt)
     if file_count(spark, staging) <= before:
         columns = spark.table(name).columns
