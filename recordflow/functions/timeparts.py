@@ -71,20 +71,15 @@ def parse_iso_utc(text: Column | str) -> Column:
 
     Accepted: ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction of up to six
     digits and an optional ``Z``; the same with a space for ``T``; and a bare
-    ``yyyy-MM-dd`` meaning midnight. The zone is written into the parsed text,
-    so the session time zone plays no part.
+    ``yyyy-MM-dd`` meaning midnight. One regular expression validates the
+    form; the text is then normalised to ``yyyy-MM-dd[ HH:mm:ss[.f]]Z`` and
+    parsed once. The zone is written into the parsed text, so the session
+    time zone plays no part.
     """
     text = F.col(text) if isinstance(text, str) else text
-    ok = text.rlike(_READABLE_TIMESTAMP)
-    day = F.regexp_extract(text, _READABLE_TIMESTAMP, 1)
-    clock = F.regexp_extract(text, _READABLE_TIMESTAMP, 2)
-    fraction = F.regexp_extract(text, _READABLE_TIMESTAMP, 3)
-    clock = F.when(clock == "", F.lit("00:00:00")).otherwise(clock)
-    whole = F.try_to_timestamp(F.concat(day, F.lit(" "), clock, F.lit("Z")),
-                               F.lit("yyyy-MM-dd HH:mm:ssX"))
-    micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(fraction, 6, "0").cast("long"))
-    return F.when(ok & whole.isNotNull(),
-                  F.timestamp_micros(F.unix_micros(whole) + micros))
+    body = F.translate(F.rtrim(text, F.lit("Z")), "T", " ")
+    parsed = F.try_to_timestamp(F.concat(body, F.lit("Z")), F.lit("yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]X"))
+    return F.when(text.rlike(_READABLE_TIMESTAMP), parsed)
 
 
 def leading_date(text: Column | str) -> Column:

@@ -237,15 +237,22 @@ def quality_by_created_day(spark: SparkSession, data_dir: str, as_of: AsOf = REP
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC arrival day: rows, rows with a readable creation time, rows a day or more late, worst lag."""
+    """Per UTC arrival day: rows, rows with a readable creation time, rows a day or more late, worst lag.
+
+    The creation time is parsed once per row in a projection below the
+    aggregate, which then only compares and sums.
+    """
     records = customer_records(spark, data_dir)
-    created = parse_iso_utc("created_at")
-    lag_hours = (F.unix_micros("ingested_at") - F.unix_micros(created)) / F.lit(3_600_000_000.0)
-    return records.groupBy(utc_date("ingested_at").alias("arrival_day")).agg(
+    parsed = records.select(utc_date("ingested_at").alias("arrival_day"),
+                            F.unix_micros("ingested_at").alias("arrived_us"),
+                            F.unix_micros(parse_iso_utc("created_at")).alias("created_us"))
+    lagged = parsed.select("arrival_day", "created_us",
+                           ((F.col("arrived_us") - F.col("created_us")) / F.lit(3_600_000_000.0)).alias("lag_hours"))
+    return lagged.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(created).alias("readable_rows"),
-        F.count_if(lag_hours >= 24.0).alias("late_rows"),
-        F.max(lag_hours).alias("max_lag_hours"),
+        F.count("created_us").alias("readable_rows"),
+        F.count_if(F.col("lag_hours") >= 24.0).alias("late_rows"),
+        F.max("lag_hours").alias("max_lag_hours"),
     )
 
 
