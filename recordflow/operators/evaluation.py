@@ -123,30 +123,55 @@ def accuracy_gate(pred: DataFrame, minimum: float = 0.75, by: Sequence[str] = ("
                       .alias("status"))
 
 
-def _score_counts(pred: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
-    counted = pred.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+def _counted(pred: DataFrame, label: str, score: str) -> DataFrame:
+    return pred.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+
+
+def _score_counts(counted: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+    """``(group, score) -> rows, positives, negatives``."""
     return counted.groupBy(*by, F.col(score).alias("score")).agg(
+        F.count(F.lit(1)).alias("cnt"),
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
 
 
+def _area(ranges: DataFrame, by: Sequence[str], out: str) -> DataFrame:
+    """Finish an area from per-range sums ``P_b, N_b, W_b`` (W_b: wins inside the range).
+
+    ``area = (sum_b P_b * negatives in lower ranges + W_b) / (P * N)``; the
+    running sum spans only the ranges of one group.
+    """
+    lower = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wins = ranges.withColumn("neg_before", F.coalesce(F.sum("neg").over(lower), F.lit(0))).groupBy(*by).agg(
+        F.sum("cnt").cast("long").alias("rows"),
+        F.sum("pos").cast("long").alias("positives"),
+        F.sum("neg").cast("long").alias("negatives"),
+        F.sum(F.col("pos") * F.col("neg_before") + F.col("inside")).alias("__wins"))
+    value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                   F.col("__wins") / (F.col("positives").cast("double") * F.col("negatives")))
+    return wins.select(*by, "rows", "positives", "negatives", value.alias(out))
+
+
 def exact_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
                   score: str = "score", buckets: int = 64) -> DataFrame:
     """Exact ROC area per group with tied scores counted half; NULL with one class only.
 
     ``sum over distinct s of pos(s) * (neg below s + neg(s) / 2) / (P * N)``.
+    Two reads of the input: quantile cut points of each group's scores, then
+    per-score counts tagged with their range. Inside a range the distinct
+    scores are ordered (a window over one range, a bounded share of a group);
+    across ranges only per-range totals are summed in order.
     """
-    per_score = _score_counts(pred, by, label, score)
-    edges = range_edges(per_score, by, "score", buckets)
-    tagged = per_score.join(edges, list(by), "left") \
-        .withColumn("bucket", bucket_of("score", "__edges")).drop("__edges")
-    bucket_neg = tagged.groupBy(*by, "bucket").agg(F.sum("neg").alias("bucket_neg"))
-    lower = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_neg.withColumn("neg_before", F.coalesce(F.sum("bucket_neg").over(lower), F.lit(0))) \
-        .drop("bucket_neg")
+    counted = _counted(pred, label, score)
+    edges = range_edges(counted, by, score, buckets)
+    per_score = _score_counts(counted, by, label, score).join(edges, list(by), "left") \
+        .withColumn("bucket", bucket_of("score", F.coalesce("__edges", F.array().cast("array<double>")))) \
+        .drop("__edges")
     inside = Window.partitionBy(*by, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    below = tagged.join(offsets, [*by, "bucket"], "left").withColumn(
-        "neg_below", F.col("neg_before") + F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-    return _auc_from_pairs(below, by, "auc")
+    ranked = per_score.withColumn("below", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
+    ranges = ranked.groupBy(*by, "bucket").agg(
+        F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+        F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2.0)).alias("inside"))
+    return _area(ranges, by, "auc").select(*by, "positives", "negatives", "auc")
 
 
 def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
@@ -161,28 +186,10 @@ def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str
     0.00005 with the defaults. Only aggregates and a running sum over at most
     ``2*buckets`` ranges per group are needed -- no ordering of the scores.
     """
-    per_score = _score_counts(pred, by, label, score)
-    counted = pred.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-    rows = counted.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
-    negatives = counted.where(F.col(label) == 0).select(*by, F.col(score).alias("score"))
-    edges = range_edges(negatives, by, "score", buckets, accuracy)
-    ranges = per_score.join(edges, list(by), "left") \
+    counted = _counted(pred, label, score)
+    edges = range_edges(counted.where(F.col(label) == 0), by, score, buckets, accuracy)
+    ranges = _score_counts(counted, by, label, score).join(edges, list(by), "left") \
         .withColumn("bucket", fine_bucket_of("score", F.coalesce("__edges", F.array().cast("array<double>")))) \
-        .groupBy(*by, "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    lower = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    below = ranges.withColumn("neg_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
-    auc = _auc_from_pairs(below, by, "approx_auc")
-    return rows.join(auc.select(*by, "approx_auc"), list(by), "left")
-
-
-def _auc_from_pairs(rows: DataFrame, by: Sequence[str], out: str) -> DataFrame:
-    """Sum ``pos * (neg_below + neg/2)`` per group and normalise by ``P * N``."""
-    agg = rows.groupBy(*by).agg(
-        F.sum("pos").cast("long").alias("positives"),
-        F.sum("neg").cast("long").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("__wins"))
-    value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                   F.col("__wins") / (F.col("positives").cast("double") * F.col("negatives")))
-    return agg.select(*by, "positives", "negatives", value.alias(out))
-
-
+        .groupBy(*by, "bucket").agg(F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")) \
+        .withColumn("inside", F.col("pos") * F.col("neg") / 2.0)
+    return _area(ranges, by, "approx_auc").select(*by, "rows", "approx_auc")
