@@ -193,3 +193,50 @@ def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str
         .groupBy(*by, "bucket").agg(F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")) \
         .withColumn("inside", F.col("pos") * F.col("neg") / 2.0)
     return _area(ranges, by, "approx_auc").select(*by, "rows", "approx_auc")
+
+
+def calibration_table(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
+                      score: str = "score", bins: int = 10) -> DataFrame:
+    """Reliability table: per group and equal-width score bin, rows, mean score and positive rate.
+
+    A well calibrated model has a positive rate close to the bin's mean
+    score. Scores of 1.0 fall in the top bin; rows without label or score
+    are not counted. One aggregate, no ordering.
+    """
+    counted = _counted(pred, label, score)
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return counted.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg((F.col(label) == 1).cast("double")).alias("positive_rate"),
+    ).withColumn("bin_low", F.col("bin") / F.lit(float(bins))) \
+        .select(*by, "bin", "bin_low", "rows", "mean_score", "positive_rate")
+
+
+def threshold_sweep(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
+                    score: str = "score", steps: int = 10) -> DataFrame:
+    """Precision and recall of class 1 when predicting 1 for score >= t, for t = 1/steps .. (steps-1)/steps.
+
+    Rows are counted per band between consecutive thresholds; a running sum
+    from the top band gives, for each threshold, the positives and negatives
+    scoring at or above it -- no row is repeated per threshold. Precision is
+    NULL when nothing scores at or above the threshold, recall NULL without
+    positives.
+    """
+    counted = _counted(pred, label, score)
+    band = F.least(F.greatest(F.floor(F.col(score) * steps + F.lit(1e-9)), F.lit(0)), F.lit(steps)).cast("int")
+    bands = counted.groupBy(*by, band.alias("band")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    # every threshold k in 1..steps-1 needs a row even when no score falls in band k
+    grid = counted.select(*by).distinct().select(
+        *by, F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("band"))
+    full = grid.join(bands, [*by, "band"], "left").fillna(0, ["pos", "neg"])
+    above = Window.partitionBy(*by).orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy(*by)
+    swept = full.withColumns({
+        "tp": F.sum("pos").over(above), "fp": F.sum("neg").over(above), "positives": F.sum("pos").over(total)})
+    return swept.where((F.col("band") >= 1) & (F.col("band") < steps)).select(
+        *by, (F.col("band") / F.lit(float(steps))).alias("threshold"),
+        F.col("tp").cast("long").alias("true_positives"), F.col("fp").cast("long").alias("false_positives"),
+        F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), F.col("positives")).alias("recall"))

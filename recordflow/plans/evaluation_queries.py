@@ -78,3 +78,13 @@ def metric_reconciliation(spark: SparkSession, data_dir: str, tolerance: float =
         .otherwise(close(t) & close(e))
     return out.select("run_id", "recomputed_accuracy", "logged_test_accuracy", "latest_eval_accuracy",
                       matches.alias("matches"))
+
+
+def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tenth of the score range: rows, mean score and observed positive rate."""
+    return ev.calibration_table(test_predictions(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, class-1 precision and recall at score thresholds 0.1, 0.2, ..., 0.9."""
+    return ev.threshold_sweep(test_predictions(spark, data_dir))
