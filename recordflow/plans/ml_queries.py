@@ -68,7 +68,7 @@ def hash_bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid(spark: SparkSession, data_dir: str, max_trials: int) -> tuple[ml.FeatureTables, ml.GridRun]:
-    key = (spark.sparkContext.applicationId, data_dir, max_trials)
+    key = (spark.conf.get("spark.app.id", ""), data_dir, max_trials)
     if key not in _grids:
         tables = ml.FeatureTables(new_namespace())
         final = final_rows(customer_records(spark, data_dir), as_of=REPORT_AS_OF)
