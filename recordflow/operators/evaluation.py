@@ -240,3 +240,31 @@ def threshold_sweep(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str
         F.col("tp").cast("long").alias("true_positives"), F.col("fp").cast("long").alias("false_positives"),
         F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), F.col("positives")).alias("recall"))
+
+
+def _metric(pred: DataFrame, column: str, by: Sequence[str], label: str, prediction: str) -> DataFrame:
+    return classification_metrics(pred, by, label, prediction).select(*by, column)
+
+
+def accuracy(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
+             prediction: str = "prediction") -> DataFrame:
+    """Correct rows over counted rows, per group."""
+    return _metric(pred, "accuracy", by, label, prediction)
+
+
+def weighted_precision(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
+                       prediction: str = "prediction") -> DataFrame:
+    """Class precision weighted by true support (a never-predicted class scores 0), per group."""
+    return _metric(pred, "weighted_precision", by, label, prediction)
+
+
+def weighted_recall(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
+                    prediction: str = "prediction") -> DataFrame:
+    """Class recall weighted by support; always equal to accuracy."""
+    return _metric(pred, "weighted_recall", by, label, prediction)
+
+
+def weighted_f1(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
+                prediction: str = "prediction") -> DataFrame:
+    """Support-weighted mean of class F1 (not the harmonic mean of the weighted P and R)."""
+    return _metric(pred, "weighted_f1", by, label, prediction)

@@ -74,3 +74,22 @@ def key_variants(df: DataFrame, key: str = "customer_id") -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("variants"),
         F.sum("__n").cast("long").alias("row_count"),
     ).where(F.col("variants") >= 2)
+
+
+def row_counts(stages: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
+    """Rows entering and leaving each named stage: ``[(stage, input, output), ...]``.
+
+    Every input and output contributes one count row; the rows are unioned
+    and summed per stage, keeping the stage order in ``position``.
+    """
+    parts = []
+    for pos, (name, before, after) in enumerate(stages, start=1):
+        for frame, side in ((before, "rows_in"), (after, "rows_out")):
+            parts.append(frame.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(pos).alias("position"), F.lit(name).alias("stage"),
+                (F.col("n") if side == "rows_in" else F.lit(0).cast("long")).alias("rows_in"),
+                (F.col("n") if side == "rows_out" else F.lit(0).cast("long")).alias("rows_out")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("position", "stage").agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out"))

@@ -142,23 +142,20 @@ def ml_training_end_to_end(spark: SparkSession, data_dir: str, environment: str
     describing the run: chosen trial, its evaluation and its registration.
     """
     namespace = new_namespace()
-    tables = ml.FeatureTables(namespace)
     ensure_namespace(spark, namespace)
     runs_t = ml.copy_log(read_source(spark, data_dir, "training_runs"), f"{namespace}.training_runs")
     evals_t = ml.copy_log(read_source(spark, data_dir, "run_evaluations"), f"{namespace}.run_evaluations")
     registry_t = ml.copy_log(read_source(spark, data_dir, "model_registrations"), f"{namespace}.model_registrations")
     final = final_rows(customer_records(spark, data_dir), as_of=REPORT_AS_OF)
-    ml.prepare_training_data(final, tables, TEST_SIZE)
-    experiment = ml.experiment_path(environment)
-    run = ml.run_grid(spark.table(tables.train), spark.table(tables.test), runs_t, experiment, max_trials)
-    evaluation = ml.evaluate_run(run.model_paths[run.best], spark.table(tables.test), run.run_ids[run.best],
-                                 run.best, evals_t, environment, ml.GATE_THRESHOLD, namespace,
-                                 raise_on_failure=False).first()
-    registered = ml.register_best_passed(spark, spark.table(runs_t), spark.table(evals_t), registry_t,
-                                         ml.MODEL_NAME, experiment, environment).first()
+    run = ml.run_training(final, namespace, runs_t, evals_t, registry_t, ml.MODEL_NAME, environment, TEST_SIZE,
+                          max_trials, raise_on_failure=False)
+    evaluation = run.evaluation.first()
+    registered = run.registration.first() if run.registration is not None else None
+    best = run.grid.best
     return spark.createDataFrame(
-        [(run.best, run.run_ids[run.best], evaluation["eval_accuracy"], evaluation["evaluation_status"],
-          registered["model_name"], registered["version"], registered["run_id"], registered["stage"],
-          registered["alias"])],
+        [(best, run.grid.run_ids[best], evaluation["eval_accuracy"], evaluation["evaluation_status"],
+          ml.MODEL_NAME, registered["version"] if registered else None,
+          registered["run_id"] if registered else None, registered["stage"] if registered else None,
+          registered["alias"] if registered else None)],
         "best_trial int, best_run_id string, eval_accuracy double, evaluation_status string, model_name string, "
         "version int, registered_run_id string, stage string, alias string")

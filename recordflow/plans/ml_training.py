@@ -202,3 +202,43 @@ def copy_log(source: DataFrame, name: str) -> str:
     """Stage a log in the catalog so the job can append to it; returns the table name."""
     replace_table(source, name)
     return name
+
+
+@dataclass
+class TrainingRun:
+    """What the weekly job produced."""
+
+    grid: GridRun
+    evaluation: DataFrame
+    registration: DataFrame | None
+
+
+def run_training(final: DataFrame, namespace: str, runs_table: str, evaluations_table: str, registry_table: str,
+                 model_name: str = MODEL_NAME, environment: str = "dev", test_size: float = 0.2,
+                 max_trials: int = 10, min_accuracy: float = GATE_THRESHOLD,
+                 raise_on_failure: bool = True) -> TrainingRun:
+    """The weekly training job over the final customer rows.
+
+    Features and split tables -> grid of ``max_trials`` forests, each run
+    logged with its model -> evaluation of the best trial's RELOADED model,
+    logged before the gate -> registration of the experiment's best PASSED
+    run. With ``raise_on_failure`` a failed gate raises after logging and
+    nothing is registered; otherwise registration still looks for the best
+    passed run of the experiment, and finding none leaves it empty.
+    """
+    spark = final.sparkSession
+    tables = FeatureTables(namespace)
+    prepare_training_data(final, tables, test_size)
+    experiment = experiment_path(environment)
+    grid_run = run_grid(spark.table(tables.train), spark.table(tables.test), runs_table, experiment, max_trials)
+    evaluation = evaluate_run(grid_run.model_paths[grid_run.best], spark.table(tables.test),
+                              grid_run.run_ids[grid_run.best], grid_run.best, evaluations_table, environment,
+                              min_accuracy, namespace, raise_on_failure)
+    try:
+        registration = register_best_passed(spark, spark.table(runs_table), spark.table(evaluations_table),
+                                            registry_table, model_name, experiment, environment)
+    except DataQualityError:
+        if raise_on_failure:
+            raise
+        registration = None
+    return TrainingRun(grid_run, evaluation, registration)
