@@ -48,22 +48,27 @@ def hash_split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percentage of the feature table in the train and test splits."""
     return fx.split_sizes(_features(spark, data_dir))
 
 
 def class_distribution_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows per (split, target) pair, to see class balance."""
     return fx.class_distribution(_features(spark, data_dir)).select("split", "target", "rows")
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, sample deviation, min and max of every numeric feature-table column."""
     return fx.feature_summary(_features(spark, data_dir))
 
 
 def feature_summary_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature summary computed within each split, to compare train and test."""
     return fx.feature_summary(_features(spark, data_dir), by=["split"])
 
 
 def hash_bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows per split bucket 0-99 with its split, to check the hash spreads keys evenly."""
     return fx.bucket_balance(_features(spark, data_dir), TEST_SIZE)
 
 
