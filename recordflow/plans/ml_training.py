@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 import uuid
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,21 +93,28 @@ def _now() -> dt.datetime:
 
 
 def log_trials(result: SearchResult, experiment: str, runs_table: str, model_root: str,
-               features: list[str] = FEATURES) -> GridRun:
-    """Save every trial's model under its run and append one run row per trial."""
+               features: list[str] = FEATURES, parallelism: int = 4) -> GridRun:
+    """Save every trial's model under its run and append one run row per trial.
+
+    Models are written by a few driver threads at once (each save is its own
+    small Spark job); the run rows are appended in one write.
+    """
     spark = result.metrics.sparkSession
     parent = uuid.uuid4().hex
     metrics = {r["trial"]: r for r in result.metrics.collect()}
-    rows, run_ids, paths = [], {}, {}
-    for t, model in zip(result.trials, result.models):
-        run_id = uuid.uuid4().hex
-        path = save_model(model, f"{model_root}/{run_id}/model")
+    run_ids = {t.trial: uuid.uuid4().hex for t in result.trials}
+    jobs = [(t, m, f"{model_root}/{run_ids[t.trial]}/model") for t, m in zip(result.trials, result.models)]
+    with ThreadPool(max(1, min(parallelism, len(jobs)))) as pool:
+        pool.map(lambda job: save_model(job[1], job[2]), jobs)
+    rows, paths = [], {}
+    for t, model, path in jobs:
+        run_id = run_ids[t.trial]
         importances = [imp for _, imp, _ in feature_importances(model, features)]
         m = metrics[t.trial]
         rows.append((run_id, experiment, parent, t.trial, "FINISHED", _now(), t.trees, t.max_depth, t.min_split,
                      m["train_accuracy"], m["test_accuracy"], m["precision"], m["recall"], m["f1_score"],
                      list(features), importances, f"runs:/{run_id}/model"))
-        run_ids[t.trial], paths[t.trial] = run_id, path
+        paths[t.trial] = path
     append_rows(spark.createDataFrame(rows, TRAINING_RUNS), runs_table)
     best = best_trial(list(metrics.values()))
     log.info("best trial %s (run %s)", best, run_ids[best])
