@@ -13,11 +13,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB SQL that states what query ``name`` returns."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of all queries with a SQL statement of their result."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

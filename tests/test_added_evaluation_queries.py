@@ -6,15 +6,15 @@ import pytest
 
 from recordflow.operators import evaluation as ev
 from recordflow.plans import evaluation_queries as eq
-from recordflow.plans import reference_sql
+from recordflow.plans import result_sql
 from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["calibration_by_run", "threshold_sweep"])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_result_sql(spark, request, name, folder):
     data = request.getfixturevalue(folder)
-    assert_same_rows(getattr(eq, name)(spark, data), reference_sql(name), data)
+    assert_same_rows(getattr(eq, name)(spark, data), result_sql(name), data)
 
 
 def test_sweep_hand_case(spark):

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.plans import reference_sql
+from recordflow.plans import result_sql
 from recordflow.plans import streaming_queries as sq
 from recordflow.plans.customer_etl import final_rows
 from recordflow.plans.customer_queries import REPORT_AS_OF, customer_records
@@ -22,7 +22,7 @@ QUERIES = ["streaming_customer_etl", "streaming_quality_monitor", "streaming_gat
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_drained_stream_matches_batch_sql(spark, sf001, name):
-    assert_same_rows(getattr(sq, name)(spark, sf001), reference_sql(name), sf001)
+    assert_same_rows(getattr(sq, name)(spark, sf001), result_sql(name), sf001)
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, sf001):
