@@ -8,15 +8,13 @@ a rerun reproduces the same rows; pass ``as_of=None`` for the wall clock.
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.cleaning import raw_customer_score
-from recordflow.functions.timeparts import (AsOf, instant, leading_date, parse_iso_utc,
-                                            to_utc_datetime, utc_date)
+from recordflow.functions.timeparts import AsOf, instant, leading_date, parse_iso_utc, utc_date
 from recordflow.operators.profiling import (duplicate_keys, key_variants, null_profile,
                                             quality_stats as _quality_stats, share_true,
                                             value_distribution)
@@ -284,8 +282,3 @@ def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(raw_customer_score()).alias("best_score"),
     )
 
-
-def report_time(as_of: AsOf = REPORT_AS_OF) -> _dt.datetime | None:
-    """The pinned report time as an aware datetime."""
-    return to_utc_datetime(as_of)
-

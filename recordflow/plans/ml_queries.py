@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordflow.operators import features as fx
 from recordflow.operators.training import Trial, feature_importances as _importances, load_model, predict, train_forest
@@ -18,7 +17,6 @@ from recordflow.plans import ml_training as ml
 from recordflow.plans.customer_queries import REPORT_AS_OF, customer_records
 from recordflow.plans.customer_etl import final_rows
 from recordflow.session import new_namespace
-from recordflow.sources.schemas import MODEL_REGISTRATIONS, RUN_EVALUATIONS, TRAINING_RUNS
 from recordflow.sources.tables import ensure_namespace, read_source, replace_table
 
 log = logging.getLogger(__name__)

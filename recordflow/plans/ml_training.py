@@ -23,7 +23,7 @@ from recordflow.operators import evaluation as ev
 from recordflow.operators import history as h
 from recordflow.operators.features import FEATURES, LABEL, class_distribution, feature_table, split_sizes
 from recordflow.operators.quality import DataQualityError
-from recordflow.operators.training import (SearchResult, Trial, best_trial, feature_importances, grid,
+from recordflow.operators.training import (SearchResult, best_trial, feature_importances, grid,
                                            load_model, predict, save_model, search_grid)
 from recordflow.session import new_work_folder
 from recordflow.sources.schemas import MODEL_REGISTRATIONS, RUN_EVALUATIONS, TRAINING_RUNS
