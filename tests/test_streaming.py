@@ -58,3 +58,39 @@ def test_replayed_batch_is_not_double_counted(spark):
     jobs._write_batch_partition(df, table, 7)
     jobs._write_batch_partition(df, table, 8)
     assert spark.table(table).count() == 2
+
+
+def test_registry_stream_out_of_order_and_restarted(spark, sf001):
+    """Registrations land in two batches, later seqs first; the final stages equal the batch view."""
+    from recordflow.operators import history as h
+    from recordflow.sources.tables import read_source
+    landing = tempfile.mkdtemp(prefix="landing-reg-")
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-reg-")
+    regs = read_source(spark, sf001, "model_registrations")
+    regs.where(F.col("seq") % 2 == 1).write.parquet(os.path.join(landing, "late_seqs"))
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_reg")
+    src = os.path.join(landing, "*")
+    jobs.stream_registry_stages(spark, src, "stream_reg.log", "stream_reg.stages", checkpoint)
+    regs.where(F.col("seq") % 2 == 0).write.parquet(os.path.join(landing, "early_seqs"))
+    jobs.stream_registry_stages(spark, src, "stream_reg.log", "stream_reg.stages", checkpoint)
+    want = h.version_stages(h.model_versions(regs)).select(
+        "model_name", "version", "environment", "target_stage", "current_stage")
+    assert canonical(spark.table("stream_reg.stages").collect()) == canonical(want.collect())
+    assert spark.table("stream_reg.log").count() == regs.count()
+
+
+def test_gate_alerts_exactly_once_across_restarts(spark, sf001):
+    from recordflow.sources.tables import read_source
+    landing = tempfile.mkdtemp(prefix="landing-eval-")
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-eval-")
+    evals = read_source(spark, sf001, "run_evaluations")
+    cut = F.timestamp_micros(F.lit(1_775_000_000_000_000))
+    evals.where(F.col("evaluated_at") < cut).write.parquet(os.path.join(landing, "a"))
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_gate")
+    src = os.path.join(landing, "*")
+    jobs.stream_gate_failures(spark, src, "stream_gate.alerts", checkpoint)
+    evals.where(F.col("evaluated_at") >= cut).write.parquet(os.path.join(landing, "b"))
+    jobs.stream_gate_failures(spark, src, "stream_gate.alerts", checkpoint)
+    jobs.stream_gate_failures(spark, src, "stream_gate.alerts", checkpoint)
+    want = jobs.gate_alerts(evals)
+    assert canonical(jobs.alerts(spark, "stream_gate.alerts").collect()) == canonical(want.collect())
