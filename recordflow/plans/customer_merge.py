@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.timeparts import AsOf
 from recordflow.operators.dedup import customer_survivor_order, deduplicate
 from recordflow.plans import customer_etl as etl
-from recordflow.sources.tables import replace_table
+from recordflow.sources.tables import overwrite_through_staging, recover_staged
 
 _ORIGIN = "__arriving"
 
@@ -30,54 +30,17 @@ def merge_survivors(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return deduplicate(both, [etl.KEY], order).select(*columns)
 
 
-_READY = "recordflow.merge_ready"
-
-
-def staging_table(final_table: str) -> str:
-    """The merge's staging table for ``final_table`` (one writer per final table)."""
-    return f"{final_table}__merge_staging"
-
-
-def _publish(spark: SparkSession, staging: str, final_table: str) -> None:
-    columns = spark.table(final_table).columns
-    spark.table(staging).select(*columns).write.insertInto(final_table, overwrite=True)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    spark.catalog.refreshTable(final_table)
-
-
-def recover_interrupted_merge(spark: SparkSession, final_table: str) -> bool:
-    """Finish a merge that stopped while overwriting the final table.
-
-    A staging table marked ready holds a complete merged result; copying it
-    into the final table again is harmless, so the interrupted publish is
-    simply redone. Returns whether anything was recovered.
-    """
-    staging = staging_table(final_table)
-    if not spark.catalog.tableExists(staging):
-        return False
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}
-    if props.get(_READY) != "true":
-        return False
-    _publish(spark, staging, final_table)
-    return True
-
-
 def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame, as_of: AsOf = None,
                     source_system: str = "sample_dataset", environment: str = "dev") -> None:
     """Clean, score and de-duplicate ``increment``, then upsert it into ``final_table``.
 
-    The merged rows are written to a staging table first (a table cannot be
-    overwritten while it is read) and marked ready; the final table is then
-    overwritten from that copy and the staging table dropped. A run stopped
-    during the overwrite is completed by the next call (see
-    :func:`recover_interrupted_merge`) before it merges anything new, so a
-    restart neither loses nor doubles an increment.
+    The merged rows replace the table through a staging copy
+    (:func:`~recordflow.sources.tables.overwrite_through_staging`). A run
+    stopped during the final overwrite is completed by the next call before
+    it merges anything new, so a restart neither loses nor doubles an
+    increment.
     """
-    recover_interrupted_merge(spark, final_table)
+    recover_staged(spark, final_table, "merge")
     incoming = etl.final_rows(increment, source_system, environment, as_of)
     spark.catalog.refreshTable(final_table)
-    current = spark.table(final_table)
-    staging = staging_table(final_table)
-    replace_table(merge_survivors(current, incoming), staging)
-    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_READY}' = 'true')")
-    _publish(spark, staging, final_table)
+    overwrite_through_staging(merge_survivors(spark.table(final_table), incoming), final_table, "merge")

@@ -6,8 +6,6 @@ rerun after a failure leaves exactly one copy of its output.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -99,26 +97,68 @@ def stored_bytes(spark: SparkSession, name: str) -> int:
     return int(stats[0]) if stats and stats[0] is not None else 0
 
 
+_READY = "recordflow.staging_ready"
+
+
+def staging_name(target: str, purpose: str) -> str:
+    """The staging table a job uses to rewrite ``target`` (one writer per target)."""
+    return f"{target}__{purpose}_staging"
+
+
+def _publish(spark: SparkSession, staging: str, target: str) -> None:
+    columns = spark.table(target).columns
+    spark.table(staging).select(*columns).write.insertInto(target, overwrite=True)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    spark.catalog.refreshTable(target)
+
+
+def recover_staged(spark: SparkSession, target: str, purpose: str) -> bool:
+    """Redo the publish of a rewrite that stopped while overwriting ``target``.
+
+    A staging table marked ready holds the complete new content; copying it
+    into the target again is harmless. Returns whether anything was redone.
+    """
+    staging = staging_name(target, purpose)
+    if not spark.catalog.tableExists(staging):
+        return False
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}
+    if props.get(_READY) != "true":
+        return False
+    _publish(spark, staging, target)
+    return True
+
+
+def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced: bool = False,
+                              fmt: str = "parquet") -> None:
+    """Replace ``target``'s rows with ``df``, which may read ``target`` itself.
+
+    ``df`` is written to a staging table (a table cannot be overwritten while
+    it is being read), which is then marked ready; the target is overwritten
+    from that copy and the staging table dropped. A stop during the final
+    overwrite is repaired by :func:`recover_staged` on the next call, which
+    every caller makes first.
+    """
+    spark = df.sparkSession
+    staging = staging_name(target, purpose)
+    (write_balanced if balanced else replace_table)(df, staging, fmt)
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_READY}' = 'true')")
+    _publish(spark, staging, target)
+
+
 def compact_table(spark: SparkSession, name: str, fmt: str = "parquet") -> None:
     """Rewrite a table into fewer, larger files without changing its rows.
 
     Nothing is rewritten when the table already has no more files than its
     size calls for (one per advisory partition size, from metadata only).
-    Otherwise rows go first to a staging table written with
-    :func:`write_balanced`; the table is then overwritten from the staging
-    copy (a table cannot be overwritten while it is being read) and the
-    staging table is dropped.
+    Otherwise the rows are rewritten through a staging table in balanced
+    files (:func:`overwrite_through_staging`).
     """
+    recover_staged(spark, name, "compact")
     before = file_count(spark, name)
     target = _size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
     if before <= max(1, -(-stored_bytes(spark, name) // target)):
         return
-    staging = f"{name}__compact_{uuid.uuid4().hex[:8]}"
-    write_balanced(spark.table(name), staging, fmt)
-    if file_count(spark, staging) <= before:
-        columns = spark.table(name).columns
-        spark.table(staging).select(*columns).write.insertInto(name, overwrite=True)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    overwrite_through_staging(spark.table(name), name, "compact", balanced=True, fmt=fmt)
 
 
 def analyze_table(spark: SparkSession, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from recordflow.operators import history as h
 from recordflow.plans.customer_merge import merge_increment
 from recordflow.sources.schemas import (CUSTOMER_RECORDS, FINAL_DATA, MODEL_REGISTRATIONS,
                                         RUN_EVALUATIONS)
-from recordflow.sources.tables import replace_table
+from recordflow.sources.tables import overwrite_through_staging, recover_staged, replace_table
 
 BATCH = "stream_batch"
 
@@ -159,13 +159,12 @@ def stream_registry_stages(spark: SparkSession, source: str, log_table: str, sta
         log = session.table(log_table).drop(BATCH).join(touched, "model_name", "left_semi")
         fresh = h.version_stages(h.model_versions(log)).select(
             "model_name", "version", "environment", "target_stage", "current_stage")
-        if session.catalog.tableExists(stages_table):
-            kept = session.table(stages_table).join(touched, "model_name", "left_anti")
-            fresh = kept.unionByName(fresh)
-        staging = f"{stages_table}__batch"
-        replace_table(fresh, staging)
-        replace_table(session.table(staging), stages_table)
-        session.sql(f"DROP TABLE IF EXISTS {staging}")
+        if not session.catalog.tableExists(stages_table):
+            replace_table(fresh, stages_table)
+            return
+        recover_staged(session, stages_table, "stages")
+        kept = session.table(stages_table).join(touched, "model_name", "left_anti")
+        overwrite_through_staging(kept.unionByName(fresh), stages_table, "stages")
 
     return run_to_completion(read_stream(spark, source, MODEL_REGISTRATIONS, max_files), apply, checkpoint,
                              available_now, (log_table, stages_table))

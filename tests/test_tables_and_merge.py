@@ -88,7 +88,7 @@ def test_merge_in_slices_equals_full_run_and_replay_is_noop(spark, odd_dir):
 
 
 def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
-    from recordflow.plans.customer_merge import recover_interrupted_merge, staging_table
+    from recordflow.sources.tables import recover_staged, staging_name
     records = cq.customer_records(spark, sf0001)
     ensure_namespace(spark, "merge_stop_ns")
     table = "merge_stop_ns.final_data"
@@ -96,12 +96,12 @@ def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
     replace_table(full, table)
     expected = canonical(spark.table(table).collect())
     # a stop after the ready staging copy was written and while the final table was being replaced
-    staging = staging_table(table)
+    staging = staging_name(table, "merge")
     replace_table(spark.table(table), staging)
-    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('recordflow.merge_ready' = 'true')")
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('recordflow.staging_ready' = 'true')")
     spark.table(staging).limit(0).write.insertInto(table, overwrite=True)
     assert spark.table(table).count() == 0
     merge_increment(spark, table, records.limit(0), as_of="2026-08-01")
     assert canonical(spark.table(table).collect()) == expected
     assert not spark.catalog.tableExists(staging)
-    assert recover_interrupted_merge(spark, table) is False
+    assert recover_staged(spark, table, "merge") is False
