@@ -178,3 +178,15 @@ def best_trial_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_per_group(runs, ["parent_run_id"], order, ["run_id", "trial", "experiment", "test_accuracy"],
                           when=F.col("test_accuracy").isNotNull(),
                           extra=[F.count(F.lit(1)).alias("trials")])
+
+
+def training_activity_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and UTC Monday-week of start: runs, sessions, how they ended, best accuracy."""
+    runs = _runs(spark, data_dir)
+    return runs.groupBy("experiment", week_monday(utc_date("started_at")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_distinct("parent_run_id").alias("sessions"),
+        F.count_if(F.col("run_status") == "FINISHED").alias("finished_runs"),
+        F.count_if(F.col("run_status") == "FAILED").alias("failed_runs"),
+        F.count_if(F.col("run_status") == "RUNNING").alias("running_runs"),
+        F.max("test_accuracy").alias("max_test_accuracy"))
