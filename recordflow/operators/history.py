@@ -16,27 +16,29 @@ EVAL_COLUMNS = ["evaluated_at", "eval_accuracy", "eval_precision", "eval_recall"
                 "eval_auc", "evaluation_status", "environment"]
 
 
-def latest_evaluations(evaluations: DataFrame) -> DataFrame:
-    """Per run: the number of evaluation rows and the latest one, whole.
+def latest_evaluations(evaluations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per run: the number of evaluation rows and the latest one (its ``columns``, all by default).
 
     Latest is the greatest ``evaluated_at``, then the greatest
     ``eval_accuracy``; the remaining fields only make the pick deterministic.
     A later evaluation replaces an earlier one entirely, NULL status included.
     One hash aggregate (``max_by``), so a run with many evaluations is
-    pre-combined on every task.
+    pre-combined on every task; naming only the needed ``columns`` keeps the
+    scan narrow.
     """
+    columns = list(columns or EVAL_COLUMNS)
     order = F.struct(
         F.col("evaluated_at"), F.col("eval_accuracy"), F.col("eval_auc"), F.col("evaluation_status"),
         F.col("environment"), F.col("eval_precision"), F.col("eval_f1_score"))
-    latest = F.max_by(F.struct(*[F.col(c) for c in EVAL_COLUMNS]), order)
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), order)
     return evaluations.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("evaluations"), latest.alias("__latest")
-    ).select("run_id", "evaluations", *[F.col(f"__latest.{c}").alias(c) for c in EVAL_COLUMNS])
+    ).select("run_id", "evaluations", *[F.col(f"__latest.{c}").alias(c) for c in columns])
 
 
-def attach_evaluations(runs: DataFrame, evaluations: DataFrame) -> DataFrame:
+def attach_evaluations(runs: DataFrame, evaluations: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each run with its latest evaluation (NULLs when never evaluated) and evaluation count."""
-    return runs.join(latest_evaluations(evaluations), "run_id", "left") \
+    return runs.join(latest_evaluations(evaluations, columns), "run_id", "left") \
         .withColumn("evaluations", F.coalesce("evaluations", F.lit(0)).cast("long"))
 
 
@@ -52,7 +54,8 @@ def best_runs(runs: DataFrame, keep: list[str], by: str = "experiment") -> DataF
 
 def passed_runs(runs: DataFrame, evaluations: DataFrame) -> DataFrame:
     """Runs whose LATEST evaluation has status exactly ``PASSED``, with that evaluation's accuracy."""
-    latest = latest_evaluations(evaluations).where(F.col("evaluation_status") == "PASSED") \
+    latest = latest_evaluations(evaluations, ["evaluation_status", "eval_accuracy"]) \
+        .where(F.col("evaluation_status") == "PASSED") \
         .select("run_id", "eval_accuracy")
     return runs.join(latest, "run_id", "inner")
 

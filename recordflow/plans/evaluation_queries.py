@@ -69,7 +69,7 @@ def metric_reconciliation(spark: SparkSession, data_dir: str, tolerance: float =
         F.count("label")).alias("recomputed_accuracy"))
     runs = read_source(spark, data_dir, "training_runs").select(
         "run_id", F.col("test_accuracy").alias("logged_test_accuracy"))
-    latest = latest_evaluations(read_source(spark, data_dir, "run_evaluations")) \
+    latest = latest_evaluations(read_source(spark, data_dir, "run_evaluations"), ["eval_accuracy"]) \
         .select("run_id", F.col("eval_accuracy").alias("latest_eval_accuracy"))
     out = recomputed.join(runs, "run_id", "left").join(latest, "run_id", "left")
     r, t, e = F.col("recomputed_accuracy"), F.col("logged_test_accuracy"), F.col("latest_eval_accuracy")

@@ -30,7 +30,8 @@ def _versions(spark, data_dir):
 def runs_with_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run with its latest evaluation's metrics, status and environment, and its evaluation count."""
     runs = _runs(spark, data_dir).select("run_id", "experiment", "trial", "test_accuracy")
-    return h.attach_evaluations(runs, _evals(spark, data_dir)).select(
+    return h.attach_evaluations(runs, _evals(spark, data_dir),
+                                ["eval_accuracy", "eval_auc", "evaluation_status", "environment", "evaluated_at"]).select(
         "run_id", "experiment", "trial", "test_accuracy", "eval_accuracy", "eval_auc", "evaluation_status",
         "environment", "evaluated_at", "evaluations")
 
@@ -83,7 +84,8 @@ def run_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                  "run_id")
     runs = _runs(spark, data_dir).select("run_id", "experiment", "trial", "trees", "max_depth", "min_split",
                                          "test_accuracy", F.lit(True).alias("run_found"))
-    latest = h.latest_evaluations(_evals(spark, data_dir)).select("run_id", "evaluation_status", "eval_accuracy")
+    latest = h.latest_evaluations(_evals(spark, data_dir), ["evaluation_status", "eval_accuracy"]) \
+        .select("run_id", "evaluation_status", "eval_accuracy")
     return stages.join(runs, "run_id", "left").join(latest, "run_id", "left").select(
         "model_name", "version", "current_stage", "run_id", "experiment", "trial", "trees", "max_depth",
         "min_split", "test_accuracy", "evaluation_status", "eval_accuracy",
@@ -113,7 +115,7 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: runs, sessions, finished runs, accuracy, evaluated and passed runs."""
     runs = h.attach_evaluations(
         _runs(spark, data_dir).select("run_id", "experiment", "parent_run_id", "run_status", "test_accuracy"),
-        _evals(spark, data_dir))
+        _evals(spark, data_dir), ["evaluation_status"])
     return runs.groupBy("experiment").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_distinct("parent_run_id").alias("sessions"),
