@@ -93,3 +93,17 @@ def row_counts(stages: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("position", "stage").agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out"))
+
+
+def approx_distinct_keys(df: DataFrame, by: str = "batch_id", key: str = "customer_id",
+                         rsd: float = 0.02) -> DataFrame:
+    """Per group: exact rows and a HyperLogLog++ estimate of distinct non-NULL keys.
+
+    Sketches merge map-side (one fixed-size sketch per group and task crosses
+    the shuffle) and merging is order-independent, so the estimate does not
+    depend on partitioning.
+    """
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(key, rsd).cast("long").alias("approx_customers"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.cleaning import raw_customer_score
 from recordflow.functions.timeparts import AsOf, instant, leading_date, parse_iso_utc, utc_date
-from recordflow.operators.profiling import (duplicate_keys, key_variants, null_profile,
+from recordflow.operators.profiling import (approx_distinct_keys, duplicate_keys, key_variants, null_profile,
                                             quality_stats as _quality_stats, share_true,
                                             value_distribution)
 from recordflow.operators.quality import (require_not_empty, validation_checks,
@@ -257,17 +257,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers_by_batch(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Per batch: exact rows and a HyperLogLog++ estimate of distinct keyed customers.
 
-    The sketch is merged map-side, so the shuffle carries one fixed-size
-    sketch per batch and task; register merging is order-independent, so the
-    estimate does not depend on partitioning. ``rsd=0.02`` gives 4096 registers
-    (3 KB per batch and task) and a standard error of about 1.6%, so the
-    10% bound sits six standard errors out; small batches are counted almost
-    exactly by the sketch's linear-counting range.
+    ``rsd=0.02`` gives 4096 registers (3 KB per batch and task) and a
+    standard error of about 1.6%, so the 10% bound sits six standard errors
+    out; small batches are counted almost exactly by the sketch's
+    linear-counting range.
     """
-    return customer_records(spark, data_dir).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
-    )
+    return approx_distinct_keys(customer_records(spark, data_dir), "batch_id", "customer_id", rsd)
 
 
 def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
