@@ -22,8 +22,18 @@ _RN = "__rank"
 
 def top_k(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], k: int,
           rank_col: str | None = None) -> DataFrame:
-    """The first ``k`` rows per group under ``order_by``, optionally numbered 1..k."""
-    w = Window.partitionBy(*by).orderBy(*order_by) if by else Window.orderBy(*order_by)
+    """The first ``k`` rows per group under ``order_by``, optionally numbered 1..k.
+
+    Without groups this is ``orderBy().limit(k)``, which Spark runs as a
+    per-partition top-k merged at the end; only the ``k`` survivors are
+    numbered.
+    """
+    if not by:
+        best = df.orderBy(*order_by).limit(k)
+        if not rank_col:
+            return best
+        return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
+    w = Window.partitionBy(*by).orderBy(*order_by)
     out = df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) <= k)
     return out.withColumnRenamed(_RN, rank_col) if rank_col else out.drop(_RN)
 

@@ -11,7 +11,7 @@ WITH counted AS (
   FROM thresholds h JOIN counted c ON c.run_id = h.run_id
   GROUP BY h.run_id, h.k
 )
-SELECT run_id, k / 10.0 AS threshold, tp AS true_positives, fp AS false_positives,
+SELECT run_id, (k / 10.0)::DOUBLE AS threshold, tp AS true_positives, fp AS false_positives,
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END::DOUBLE AS "precision",
        CASE WHEN positives > 0 THEN tp / positives END::DOUBLE AS recall
 FROM swept

@@ -44,3 +44,12 @@ def test_sequence_numbers_equal_row_number(spark):
     for buckets in (1, 8, 64):
         got = sequence_numbers(df, ["g"], "seq", "n", buckets)
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_top_k_with_and_without_groups(spark):
+    from recordflow.operators.ranking import top_k
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5), ("b", 4)], "g string, v int")
+    per_group = top_k(df, ["g"], [F.col("v").desc()], 2, "rank").collect()
+    assert sorted((r["g"], r["v"], r["rank"]) for r in per_group) == [("a", 2, 2), ("a", 3, 1), ("b", 4, 2), ("b", 5, 1)]
+    overall = top_k(df, [], [F.col("v").desc()], 3, "rank").collect()
+    assert sorted((r["v"], r["rank"]) for r in overall) == [(3, 3), (4, 2), (5, 1)]
