@@ -3,6 +3,7 @@
     python -m recordflow etl DATA_DIR [--namespace NS] [--environment dev]
     python -m recordflow train DATA_DIR [--namespace NS] [--max-trials 10]
     python -m recordflow query NAME DATA_DIR [--rows 20]
+    python -m recordflow setup NAMESPACE [--rows 1000] [--seed 0]
 
 ``DATA_DIR`` holds one Parquet file per source table. Named queries are the
 functions of ``recordflow.plans.*_queries`` taking ``(spark, data_dir)``.
@@ -45,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("name")
     query.add_argument("data_dir")
     query.add_argument("--rows", type=int, default=20)
+    setup = sub.add_parser("setup", help="write synthetic raw customer records to NAMESPACE.raw_customer_data")
+    setup.add_argument("namespace")
+    setup.add_argument("--rows", type=int, default=1000)
+    setup.add_argument("--seed", type=int, default=0)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -57,6 +62,15 @@ def main(argv: list[str] | None = None) -> int:
             print("%-14s observed=%-12s threshold=%-8s passed=%s" % check)
         print(f"published {run.tables.final}" if run.published else "not published: a check failed")
         return 0 if run.published else 1
+    if args.command == "setup":
+        from recordflow.sources.generate import generate_customers
+        from recordflow.sources.tables import ensure_namespace, replace_table, table_schema
+        ensure_namespace(spark, args.namespace)
+        name = f"{args.namespace}.raw_customer_data"
+        replace_table(generate_customers(spark, args.rows, args.seed), name)
+        table_schema(spark, name).show(truncate=False)
+        print(f"{spark.table(name).count()} rows in {name}")
+        return 0
     if args.command == "train":
         from recordflow.plans import ml_training
         from recordflow.sources.tables import ensure_namespace, read_source
