@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import evaluation as ev
 from recordflow.operators.history import latest_evaluations
+from recordflow.operators.quality import DataQualityError
 from recordflow.session import new_namespace
 from recordflow.sources.tables import append_rows, ensure_namespace, read_source
 
@@ -47,6 +48,29 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.classification_report(test_predictions(spark, data_dir))
 
 
+def run_accuracy_gate(pred: DataFrame, log_table: str, minimum: float = GATE_THRESHOLD,
+                      raise_on_failure: bool = True) -> DataFrame:
+    """Gate every scored run on hold-out accuracy and append the statuses to ``log_table``.
+
+    The statuses are written first; only then, with ``raise_on_failure``, a
+    :class:`DataQualityError` names how many runs of THIS gate failed (and a
+    few of them). The per-run statuses are cached between the write and the
+    check, so the predictions are scanned once. Returns the whole log.
+    """
+    gate = ev.accuracy_gate(pred, minimum).persist()
+    try:
+        append_rows(gate, log_table)
+        if raise_on_failure:
+            failed = gate.where(F.col("status") == "FAILED")
+            count = failed.count()
+            if count:
+                sample = [r["run_id"] for r in failed.select("run_id").limit(5).collect()]
+                raise DataQualityError(f"{count} run(s) below accuracy {minimum}, e.g. {', '.join(sample)}")
+    finally:
+        gate.unpersist()
+    return pred.sparkSession.table(log_table)
+
+
 def accuracy_gate(spark: SparkSession, data_dir: str, namespace: str | None = None,
                   minimum: float = GATE_THRESHOLD) -> DataFrame:
     """Per run: pass or fail on hold-out accuracy; statuses are appended to a gate log table.
@@ -56,9 +80,8 @@ def accuracy_gate(spark: SparkSession, data_dir: str, namespace: str | None = No
     """
     namespace = namespace or new_namespace()
     ensure_namespace(spark, namespace)
-    gate = ev.accuracy_gate(test_predictions(spark, data_dir), minimum)
-    append_rows(gate, f"{namespace}.gate_results")
-    return spark.table(f"{namespace}.gate_results")
+    return run_accuracy_gate(test_predictions(spark, data_dir), f"{namespace}.gate_results", minimum,
+                             raise_on_failure=False)
 
 
 def metric_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:

@@ -98,3 +98,14 @@ def test_binned_area_within_bound_on_logged_predictions(spark, sf001):
             assert r["approx_auc"] is None
         else:
             assert abs(r["approx_auc"] - exact[r["run_id"]]) <= 0.005
+
+
+def test_run_gate_logs_statuses_before_raising(spark):
+    from recordflow.operators.quality import DataQualityError
+    rows = [("good", i, 1, 0.9, 1) for i in range(4)] + [("bad", i, 1, 0.9, 0) for i in range(4)]
+    pred = spark.createDataFrame(rows, "run_id string, id long, label int, score double, prediction int")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS gate_ns")
+    with pytest.raises(DataQualityError):
+        eq.run_accuracy_gate(pred, "gate_ns.gate_log")
+    logged = {r["run_id"]: r["status"] for r in spark.table("gate_ns.gate_log").collect()}
+    assert logged == {"good": "PASSED", "bad": "FAILED"}
