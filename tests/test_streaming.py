@@ -21,8 +21,10 @@ QUERIES = ["streaming_customer_etl", "streaming_quality_monitor", "streaming_gat
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_drained_stream_matches_batch_sql(spark, sf001, name):
-    assert_same_rows(getattr(sq, name)(spark, sf001), result_sql(name), sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_drained_stream_matches_batch_sql(spark, request, folder, name):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(getattr(sq, name)(spark, data), result_sql(name), data)
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, sf001):
