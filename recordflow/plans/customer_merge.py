@@ -21,26 +21,36 @@ from recordflow.sources.tables import overwrite_through_staging, recover_staged
 _ORIGIN = "__arriving"
 
 
-def merge_survivors(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per key, the better of the current row and the arriving candidates."""
+def merge_survivors(current: DataFrame, incoming: DataFrame, flag: str | None = None) -> DataFrame:
+    """Per key, the better of the current row and the arriving candidates.
+
+    With ``flag``, a boolean column of that name marks survivors that came
+    from the arriving rows, i.e. the keys the merge changes.
+    """
     columns = current.columns
     both = current.withColumn(_ORIGIN, F.lit(0)).unionByName(
         incoming.select(*columns).withColumn(_ORIGIN, F.lit(1)))
     order = customer_survivor_order(etl.SCORE) + [F.col(_ORIGIN).asc()]
-    return deduplicate(both, [etl.KEY], order).select(*columns)
+    survivors = deduplicate(both, [etl.KEY], order)
+    if flag:
+        return survivors.select(*columns, (F.col(_ORIGIN) == 1).alias(flag))
+    return survivors.select(*columns)
 
 
 def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame, as_of: AsOf = None,
-                    source_system: str = "sample_dataset", environment: str = "dev") -> None:
+                    source_system: str = "sample_dataset", environment: str = "dev") -> bool:
     """Clean, score and de-duplicate ``increment``, then upsert it into ``final_table``.
 
     The merged rows replace the table through a staging copy
     (:func:`~recordflow.sources.tables.overwrite_through_staging`). A run
     stopped during the final overwrite is completed by the next call before
     it merges anything new, so a restart neither loses nor doubles an
-    increment.
+    increment. When no arriving row beats a current one (a replayed
+    increment, for instance) the final table is not rewritten at all.
+    Returns whether the table changed.
     """
     recover_staged(spark, final_table, "merge")
     incoming = etl.final_rows(increment, source_system, environment, as_of)
     spark.catalog.refreshTable(final_table)
-    overwrite_through_staging(merge_survivors(spark.table(final_table), incoming), final_table, "merge")
+    merged = merge_survivors(spark.table(final_table), incoming, flag="__changed")
+    return overwrite_through_staging(merged, final_table, "merge", changed="__changed")

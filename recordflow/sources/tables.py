@@ -129,7 +129,7 @@ def recover_staged(spark: SparkSession, target: str, purpose: str) -> bool:
 
 
 def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced: bool = False,
-                              fmt: str = "parquet") -> None:
+                              fmt: str = "parquet", changed: str | None = None) -> bool:
     """Replace ``target``'s rows with ``df``, which may read ``target`` itself.
 
     ``df`` is written to a staging table (a table cannot be overwritten while
@@ -137,12 +137,21 @@ def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced
     from that copy and the staging table dropped. A stop during the final
     overwrite is repaired by :func:`recover_staged` on the next call, which
     every caller makes first.
+
+    With ``changed`` naming a boolean column of ``df``, the target is left
+    alone when no staged row is flagged (the rewrite would change nothing);
+    the column itself is not published. Returns whether the target was
+    rewritten.
     """
     spark = df.sparkSession
     staging = staging_name(target, purpose)
     (write_balanced if balanced else replace_table)(df, staging, fmt)
+    if changed is not None and not spark.table(staging).where(F.col(changed)).limit(1).collect():
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        return False
     spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_READY}' = 'true')")
     _publish(spark, staging, target)
+    return True
 
 
 def compact_table(spark: SparkSession, name: str, fmt: str = "parquet") -> None:

@@ -81,8 +81,10 @@ def test_merge_in_slices_equals_full_run_and_replay_is_noop(spark, odd_dir):
     full = final_rows(records, as_of="2026-08-01")
     assert canonical(_data_columns(spark.table(table)).collect()) == canonical(_data_columns(full).collect())
     before = canonical(spark.table(table).collect())
-    merge_increment(spark, table, records.where(F.col("ingested_at") >= F.lit(cuts[-1]).cast("timestamp")),
-                    as_of="2026-08-03")
+    files = sorted(spark.table(table).inputFiles())
+    rewritten = merge_increment(spark, table, records.where(F.col("ingested_at") >= F.lit(cuts[-1]).cast("timestamp")),
+                                as_of="2026-08-03")
+    assert rewritten is False and sorted(spark.table(table).inputFiles()) == files
     assert canonical(spark.table(table).collect()) == before
     assert customer_survivor_order()  # the order the merge and the batch job share
 
