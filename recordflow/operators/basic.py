@@ -1,0 +1,39 @@
+"""Small named forms of everyday projections, filters and orderings.
+
+They exist so pipelines read as a list of named steps; each is one Spark
+call that Catalyst plans like the direct call (filters still reach the
+Parquet scan, projections still prune columns).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] | None = None) -> DataFrame:
+    """Keep the listed columns (in that order), then drop the listed ones."""
+    out = df.select(*keep) if keep else df
+    return out.drop(*drop) if drop else out
+
+
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL."""
+    return df.where(F.col(column).isNull())
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where ``predicate`` is true (NULL counts as false)."""
+    return df.where(predicate)
+
+
+def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
+    """A total sort (a range-partitioned shuffle); prefer top-k when only the head is needed."""
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows: in ``order_by`` order when given, else any ``n`` rows."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
