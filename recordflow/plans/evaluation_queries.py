@@ -64,7 +64,7 @@ def run_accuracy_gate(pred: DataFrame, log_table: str, minimum: float = GATE_THR
             failed = gate.where(F.col("status") == "FAILED")
             count = failed.count()
             if count:
-                sample = [r["run_id"] for r in failed.select("run_id").limit(5).collect()]
+                sample = [r["run_id"] for r in failed.select("run_id").take(5)]
                 raise DataQualityError(f"{count} run(s) below accuracy {minimum}, e.g. {', '.join(sample)}")
     finally:
         gate.unpersist()

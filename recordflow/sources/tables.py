@@ -146,7 +146,7 @@ def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced
     spark = df.sparkSession
     staging = staging_name(target, purpose)
     (write_balanced if balanced else replace_table)(df, staging, fmt)
-    if changed is not None and not spark.table(staging).where(F.col(changed)).limit(1).collect():
+    if changed is not None and spark.table(staging).where(F.col(changed)).isEmpty():
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         return False
     spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_READY}' = 'true')")

@@ -53,7 +53,7 @@ def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
     if not spark.catalog.tableExists(table):
-        rows.limit(0).write.format("parquet").partitionBy(BATCH).saveAsTable(table)
+        spark.createDataFrame([], rows.schema).write.format("parquet").partitionBy(BATCH).saveAsTable(table)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
