@@ -109,3 +109,16 @@ def test_run_gate_logs_statuses_before_raising(spark):
         eq.run_accuracy_gate(pred, "gate_ns.gate_log")
     logged = {r["run_id"]: r["status"] for r in spark.table("gate_ns.gate_log").collect()}
     assert logged == {"good": "PASSED", "bad": "FAILED"}
+
+
+def test_confusion_cells_sum_to_counted_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+    pred = eq.test_predictions(spark, odd_dir)
+    cells = ev.confusion_matrix(pred).groupBy("run_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("cells"))
+    counted = pred.where(F.col("label").isNotNull()).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    joined = cells.join(counted, "run_id", "full").collect()
+    assert joined and all(r["n"] == r["rows"] for r in joined)
+    classes = pred.where(F.col("label").isNotNull()).select("run_id", F.explode(F.array("label", "prediction")).alias("c")) \
+        .groupBy("run_id").agg(F.count_distinct("c").alias("k"))
+    for r in cells.join(classes, "run_id").collect():
+        assert r["cells"] == r["k"] * r["k"]

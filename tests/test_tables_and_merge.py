@@ -107,3 +107,11 @@ def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
     assert canonical(spark.table(table).collect()) == expected
     assert not spark.catalog.tableExists(staging)
     assert recover_staged(spark, table, "merge") is False
+
+
+def test_transform_is_idempotent_on_its_own_output(spark, odd_dir):
+    from recordflow.plans import customer_etl as etl
+    raw = etl.extract(cq.customer_records(spark, odd_dir), as_of="2026-08-01")
+    once = etl.transform(raw, as_of="2026-08-01")
+    twice = etl.transform(once, as_of="2026-08-01")
+    assert canonical(twice.collect()) == canonical(once.collect())
