@@ -38,3 +38,17 @@ def test_cli_query_and_etl(spark, sf0001, capsys):
     code = main(["etl", sf0001, "--namespace", "cli_etl_ns"])
     out = capsys.readouterr().out
     assert "key_not_null" in out and code == 1  # the sample has NULL keys, so nothing is published
+
+
+def test_utc_days_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from recordflow.plans import registry_queries as rq
+    from recordflow.plans import result_sql
+    from tests.oracle import assert_same_rows
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name, module in (("late_arrival_report", cq), ("registrations_by_week", rq),
+                             ("quality_by_created_day", cq)):
+            assert_same_rows(getattr(module, name)(spark, sf001), result_sql(name), sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
