@@ -192,3 +192,24 @@ def training_activity_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("run_status") == "FAILED").alias("failed_runs"),
         F.count_if(F.col("run_status") == "RUNNING").alias("running_runs"),
         F.max("test_accuracy").alias("max_test_accuracy"))
+
+
+def reevaluation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run evaluated more than once: first and latest evaluation, accuracy change, status change.
+
+    First is the earliest ``evaluated_at`` (lowest accuracy on ties), latest
+    the greatest (highest accuracy on ties); both come from one hash
+    aggregate per run.
+    """
+    evals = _evals(spark, data_dir)
+    payload = F.struct("evaluated_at", "eval_accuracy", "evaluation_status")
+    first = F.min_by(payload, F.struct("evaluated_at", "eval_accuracy"))
+    latest = F.max_by(payload, F.struct("evaluated_at", "eval_accuracy"))
+    per_run = evals.groupBy("run_id").agg(F.count(F.lit(1)).alias("evaluations"), first.alias("f"),
+                                          latest.alias("l"))
+    return per_run.where(F.col("evaluations") >= 2).select(
+        "run_id", "evaluations",
+        F.col("f.evaluated_at").alias("first_evaluated_at"), F.col("l.evaluated_at").alias("latest_evaluated_at"),
+        F.col("f.eval_accuracy").alias("first_accuracy"), F.col("l.eval_accuracy").alias("latest_accuracy"),
+        (F.col("l.eval_accuracy") - F.col("f.eval_accuracy")).alias("accuracy_change"),
+        (~F.col("f.evaluation_status").eqNullSafe(F.col("l.evaluation_status"))).alias("status_changed"))
