@@ -7,8 +7,6 @@ queries reuse its logged runs and saved models instead of refitting.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import features as fx
@@ -19,8 +17,6 @@ from recordflow.plans.customer_etl import final_rows
 from recordflow.session import new_namespace
 from recordflow.sources.tables import ensure_namespace, read_source, replace_table
 
-log = logging.getLogger(__name__)
-
 TEST_SIZE = 0.2
 DEFAULT_TRIAL = Trial(1, 50, 5, 2)
 
