@@ -89,29 +89,45 @@ def stream_quality_monitor(spark: SparkSession, source: str, table: str, checkpo
                            max_files: int | None = None, available_now: bool = True):
     """Count arriving records per UTC arrival hour, by row score and missing key.
 
-    Each batch's counts land in the batch's own partition of ``table``; the
-    monitor view (:func:`hourly_quality`) sums them. No window state is
-    held, so arbitrarily late rows are still counted.
+    ``table`` holds one row per hour. Each micro-batch's counts are added to
+    it and the table is rewritten through a staging copy, together with the
+    id of the last batch folded in; a replayed batch (id not above that one)
+    is skipped, so every row is counted exactly once. No window state is
+    held, so arbitrarily late rows are still counted, and the table grows
+    with the number of hours, not with the number of batches.
     """
+    counts_cols = ("rows", "null_key_rows", "score_0_rows", "score_half_rows", "score_1_rows")
+
     def count_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         score = raw_customer_score()
         counts = batch.groupBy(utc_hour_start("ingested_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("customer_id").isNull()).alias("null_key_rows"),
             F.count_if(score == 0.0).alias("score_0_rows"),
             F.count_if(score == 0.5).alias("score_half_rows"),
-            F.count_if(score == 1.0).alias("score_1_rows"))
-        _write_batch_partition(counts, table, batch_id)
+            F.count_if(score == 1.0).alias("score_1_rows"),
+        ).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if not session.catalog.tableExists(table):
+            replace_table(counts, table)
+            return
+        recover_staged(session, table, "monitor")
+        session.catalog.refreshTable(table)
+        current = session.table(table)
+        last = current.agg(F.max(BATCH)).first()[0]
+        if last is not None and last >= batch_id:
+            return
+        folded = current.unionByName(counts).groupBy("window_start").agg(
+            *[F.sum(c).cast("long").alias(c) for c in counts_cols], F.max(BATCH).alias(BATCH))
+        overwrite_through_staging(folded, table, "monitor")
 
     return run_to_completion(read_stream(spark, source, CUSTOMER_RECORDS, max_files), count_batch, checkpoint,
                              available_now, (table,))
 
 
 def hourly_quality(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly counts: the per-batch partial counts summed per hour."""
-    return spark.table(table).groupBy("window_start").agg(
-        *[F.sum(c).cast("long").alias(c) for c in
-          ("rows", "null_key_rows", "score_0_rows", "score_half_rows", "score_1_rows")])
+    """Current hourly counts of the monitor."""
+    return spark.table(table).drop(BATCH)
 
 
 # -- accuracy-gate alerts ------------------------------------------------------------------
