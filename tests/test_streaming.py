@@ -96,3 +96,17 @@ def test_gate_alerts_exactly_once_across_restarts(spark, sf001):
     jobs.stream_gate_failures(spark, src, "stream_gate.alerts", checkpoint)
     want = jobs.gate_alerts(evals)
     assert canonical(jobs.alerts(spark, "stream_gate.alerts").collect()) == canonical(want.collect())
+
+
+def test_monitor_skips_a_replayed_batch(spark, sf0001):
+    """A batch id already folded into the monitor (as after a lost commit) is not counted again."""
+    from recordflow.plans.streaming_queries import _source
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_mon")
+    table = "stream_mon.hourly"
+    src = _source(sf0001, "customer_records")
+    jobs.stream_quality_monitor(spark, src, table, tempfile.mkdtemp(prefix="ckpt-mon-"))
+    first = canonical(jobs.hourly_quality(spark, table).collect())
+    jobs.stream_quality_monitor(spark, src, table, tempfile.mkdtemp(prefix="ckpt-mon-"))  # batch 0 again
+    assert canonical(jobs.hourly_quality(spark, table).collect()) == first
+    total = jobs.hourly_quality(spark, table).agg(F.sum("rows")).first()[0]
+    assert total == customer_records(spark, sf0001).count()
