@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.ranking import bucket_of, fine_bucket_of, range_edges
+from recordflow.operators.ranking import range_edges, with_bucket, with_fine_bucket
 
 
 def confusion_counts(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
@@ -163,9 +163,8 @@ def exact_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str =
     """
     counted = _counted(pred, label, score)
     edges = range_edges(counted, by, score, buckets)
-    per_score = _score_counts(counted, by, label, score).join(edges, list(by), "left") \
-        .withColumn("bucket", bucket_of("score", F.coalesce("__edges", F.array().cast("array<double>")))) \
-        .drop("__edges")
+    per_score = with_bucket(_score_counts(counted, by, label, score).join(edges, list(by), "left"),
+                            "score", "__edges", "bucket", buckets).drop("__edges")
     inside = Window.partitionBy(*by, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_score.withColumn("below", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
     ranges = ranked.groupBy(*by, "bucket").agg(
@@ -188,8 +187,8 @@ def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str
     """
     counted = _counted(pred, label, score)
     edges = range_edges(counted.where(F.col(label) == 0), by, score, buckets, accuracy)
-    ranges = _score_counts(counted, by, label, score).join(edges, list(by), "left") \
-        .withColumn("bucket", fine_bucket_of("score", F.coalesce("__edges", F.array().cast("array<double>")))) \
+    ranges = with_fine_bucket(_score_counts(counted, by, label, score).join(edges, list(by), "left"),
+                              "score", "__edges", "bucket", buckets) \
         .groupBy(*by, "bucket").agg(F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")) \
         .withColumn("inside", F.col("pos") * F.col("neg") / 2.0)
     return _area(ranges, by, "approx_auc").select(*by, "rows", "approx_auc")

@@ -65,18 +65,31 @@ def range_edges(df: DataFrame, by: Sequence[str], value: str, buckets: int = 64,
             F.array().cast("array<double>"))).alias(edges_col))
 
 
-def bucket_of(value: Column | str, edges: Column | str) -> Column:
-    """Index of the range of ``value`` among sorted ``edges``: the number of edges below it."""
-    value = F.col(value) if isinstance(value, str) else value
-    edges = F.col(edges) if isinstance(edges, str) else edges
-    return F.size(F.filter(edges, lambda e: e < value))
+def with_bucket(df: DataFrame, value: str, edges: str, out: str, max_edges: int,
+                inclusive: bool = False) -> DataFrame:
+    """Add ``out``: how many of the sorted ``edges`` are below ``value`` (``<=`` when ``inclusive``).
+
+    A binary search of ``log2(max_edges)`` steps, each one projection of
+    built-in ``get``/``when`` expressions, so it stays in generated code and
+    costs a handful of comparisons per row instead of one per cut point.
+    """
+    pos = f"__{out}_pos"
+    df = df.withColumn(pos, F.lit(0))
+    step = 1 << max(0, max_edges.bit_length())
+    while step >= 1:
+        candidate = F.col(pos) + F.lit(step)
+        edge = F.get(F.col(edges), candidate - F.lit(1))
+        hit = edge <= F.col(value) if inclusive else edge < F.col(value)
+        df = df.withColumn(pos, F.when(hit, candidate).otherwise(F.col(pos)))
+        step //= 2
+    return df.withColumnRenamed(pos, out)
 
 
-def fine_bucket_of(value: Column | str, edges: Column | str) -> Column:
-    """Like :func:`bucket_of`, but a value equal to an edge gets its own bucket between the two ranges."""
-    value = F.col(value) if isinstance(value, str) else value
-    edges = F.col(edges) if isinstance(edges, str) else edges
-    return F.size(F.filter(edges, lambda e: e < value)) + F.size(F.filter(edges, lambda e: e <= value))
+def with_fine_bucket(df: DataFrame, value: str, edges: str, out: str, max_edges: int) -> DataFrame:
+    """Like :func:`with_bucket`, but a value equal to an edge gets its own bucket between two ranges."""
+    df = with_bucket(df, value, edges, f"{out}_lt", max_edges)
+    df = with_bucket(df, value, edges, f"{out}_le", max_edges, inclusive=True)
+    return df.withColumn(out, F.col(f"{out}_lt") + F.col(f"{out}_le")).drop(f"{out}_lt", f"{out}_le")
 
 
 def sequence_numbers(df: DataFrame, by: Sequence[str], order: str, out: str, buckets: int = 64) -> DataFrame:
@@ -88,8 +101,8 @@ def sequence_numbers(df: DataFrame, by: Sequence[str], order: str, out: str, buc
     whole group.
     """
     edges = range_edges(df, by, order, buckets)
-    tagged = df.join(edges, list(by), "left") \
-        .withColumn("__bucket", bucket_of(F.col(order).cast("double"), "__edges")).drop("__edges")
+    joined = df.join(edges, list(by), "left").withColumn("__order_value", F.col(order).cast("double"))
+    tagged = with_bucket(joined, "__order_value", "__edges", "__bucket", buckets).drop("__edges", "__order_value")
     sizes = tagged.groupBy(*by, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     below = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(below), F.lit(0))).drop("__n")
