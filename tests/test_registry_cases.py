@@ -53,3 +53,20 @@ def test_top_k_with_and_without_groups(spark):
     assert sorted((r["g"], r["v"], r["rank"]) for r in per_group) == [("a", 2, 2), ("a", 3, 1), ("b", 4, 2), ("b", 5, 1)]
     overall = top_k(df, [], [F.col("v").desc()], 3, "rank").collect()
     assert sorted((r["v"], r["rank"]) for r in overall) == [(3, 3), (4, 2), (5, 1)]
+
+
+def test_range_lookup_matches_a_brute_force_count(spark):
+    import bisect
+    from recordflow.operators.ranking import with_bucket, with_fine_bucket
+    rnd = random.Random(9)
+    rows = []
+    for _ in range(400):
+        edges = sorted({round(rnd.random(), 2) for _ in range(rnd.randint(0, 70))})
+        value = rnd.choice(edges) if edges and rnd.random() < 0.3 else round(rnd.random(), 3)
+        rows.append((value, edges if rnd.random() > 0.05 else None))
+    df = spark.createDataFrame(rows, "v double, e array<double>")
+    out = with_fine_bucket(with_bucket(df, "v", "e", "lt", 70), "v", "e", "fine", 70).collect()
+    for r in out:
+        edges = r["e"] or []
+        lt, le = bisect.bisect_left(edges, r["v"]), bisect.bisect_right(edges, r["v"])
+        assert (r["lt"], r["fine"]) == (lt, lt + le)
