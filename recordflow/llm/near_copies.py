@@ -118,8 +118,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * SIMILARITY_PERCENT).select("a", "b"))
 
 
-def _across(crowd: pa.Table) -> pa.Table:
-    """Pairs of one band between different components whose sketches agree well enough."""
+def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
+    """Pairs of one band between different components whose sketches agree well enough.
+
+    With ``best_only``, each member outside the largest component names only the
+    other member that its sketch agrees with most.
+    """
     doc, group = crowd["doc"].to_numpy(), crowd["component"].to_numpy()
     part = crowd["part"].to_numpy()
     marks = np.frombuffer(b"".join(crowd["marks"].to_pylist()), np.uint8).reshape(len(doc), BINS)
@@ -129,17 +133,36 @@ def _across(crowd: pa.Table) -> pa.Table:
     a, b = [], []
     for i in minor:
         # a pair of two minor members is met twice and kept once; one within a part belongs to that part's own task
-        other = (group != group[i]) & ((group == names[size.argmax()]) | (doc > doc[i]))
+        other = (group != group[i]) & (best_only | (group == names[size.argmax()]) | (doc > doc[i]))
         if len(set(part.tolist())) > 1:
             other &= part != part[i]
         other = np.flatnonzero(other)
-        near = other[(marks[other] == marks[i]).sum(axis=1) >= LEAST_AGREEING_BINS]
+        agreeing = (marks[other] == marks[i]).sum(axis=1)
+        near = other[agreeing >= LEAST_AGREEING_BINS]
+        if best_only and len(near):
+            near = other[[agreeing.argmax()]]
         a.append(np.minimum(doc[near], doc[i]))
         b.append(np.maximum(doc[near], doc[i]))
     return pa.table({"a": np.concatenate(a) if a else np.zeros(0, np.int64),
                      "b": np.concatenate(b) if b else np.zeros(0, np.int64)})
 
 
+def _between(members: DataFrame, nodes: DataFrame, found: DataFrame, best_only: bool) -> DataFrame:
+    """Distinct candidates (a, b) of a common band that ``found`` has in different components."""
+    placed = (members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+              .withColumn("component", F.coalesce("component", "doc")))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # a crowd in several parts meets itself in every pair of parts
+    parts = F.ceil(F.col("crowd") / CROWD).cast("int")
+    crowds = (placed.join(mixed, "band").join(nodes.select("doc", "marks"), "doc")
+              .withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .select("band", F.least("part", "with").alias("x"), F.greatest("part", "with").alias("y"),
+                      "doc", "component", "marks", "part"))
+    return crowds.groupBy("band", "x", "y").applyInArrow(
+        lambda crowd: _across(crowd, best_only), "a long, b long").distinct()
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a similarity of 0.75 or more over five-word shingles.
 
@@ -174,19 +197,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     links = checkpointed(_confirmed(leads, sets))
     found = connected_components(links, "a", "b")
 
-    placed = (members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
-              .withColumn("component", F.coalesce("component", "doc")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    # a crowd in several parts meets itself in every pair of parts
-    parts = F.ceil(F.col("crowd") / CROWD).cast("int")
-    crowds = (placed.join(mixed, "band").join(nodes.select("doc", "marks"), "doc")
-              .withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("band", F.least("part", "with").alias("x"), F.greatest("part", "with").alias("y"),
-                      "doc", "component", "marks", "part"))
-    more = crowds.groupBy("band", "x", "y").applyInArrow(_across, "a long, b long").distinct()
-    links = links.unionByName(_confirmed(more.join(leads, ["a", "b"], "left_anti"), sets))
-    found = connected_components(links, "a", "b")
+    tested, best_only = leads, True
+    while True:
+        pairs = checkpointed(_between(members, nodes, found, best_only).join(tested, ["a", "b"], "left_anti"))
+        more = checkpointed(_confirmed(pairs, sets))
+        progress = not more.isEmpty()
+        if progress:
+            links = links.unionByName(more)
+            found = connected_components(links, "a", "b")
+        if not best_only:
+            break
+        tested, best_only = tested.unionByName(pairs), progress  # at last, all pairs still between components
 
     component = (nodes.join(found.withColumnRenamed("node", "doc"), "doc", "left")
                  .select("set_key", F.coalesce("component", "doc").alias("component")))
