@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from recordflow.llm.frames import SLICE_BYTES, id_and_text, text_groups
 from recordflow.llm.packed import pack, pack_sorted, range_cuts, unpack, unpack_sorted
-from recordflow.llm.words import Words, read_words, sequence_digests, word_digests
+from recordflow.llm.words import SPACE, Words, read_words, sequence_digests, word_digests
 
 _NO_ID = (1 << 63) - 1
 
@@ -79,7 +79,7 @@ def factor_spans(known: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 def kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
     """Each text's words with ``keep``, joined by one space."""
     text = np.concatenate([words.text, np.zeros(1, np.uint8)])
-    text[words.end[words.end < len(words.text)]] = 32  # the separator after a word; a following text has none to lose
+    text[SPACE[text]] = 32
     mark = np.zeros(len(words.text) + 2, np.int8)
     kept = np.flatnonzero(keep)
     doc = words.document[kept]
