@@ -87,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
         run.evaluation.show(truncate=False)
         if run.registration is not None:
             run.registration.show(truncate=False)
-        return 0
+        return 0 if run.registration is not None else 1
     _find_query(args.name)(spark, args.data_dir).show(args.rows, truncate=False)
     return 0
 

@@ -145,7 +145,7 @@ def _area(ranges: DataFrame, by: Sequence[str], out: str) -> DataFrame:
         F.sum("cnt").cast("long").alias("rows"),
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
-        F.sum(F.col("pos") * F.col("neg_before") + F.col("inside")).alias("__wins"))
+        F.sum(F.col("pos").cast("double") * F.col("neg_before") + F.col("inside")).alias("__wins"))
     value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                    F.col("__wins") / (F.col("positives").cast("double") * F.col("negatives")))
     return wins.select(*by, "rows", "positives", "negatives", value.alias(out))

@@ -49,8 +49,8 @@ def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame,
     increment, for instance) the final table is not rewritten at all.
     Returns whether the table changed.
     """
-    recover_staged(spark, final_table, "merge")
+    recover_staged(spark, final_table)
     incoming = etl.final_rows(increment, source_system, environment, as_of)
     spark.catalog.refreshTable(final_table)
     merged = merge_survivors(spark.table(final_table), incoming, flag="__changed")
-    return overwrite_through_staging(merged, final_table, "merge", changed="__changed")
+    return overwrite_through_staging(merged, final_table, changed="__changed")

@@ -230,9 +230,9 @@ def run_training(final: DataFrame, namespace: str, runs_table: str, evaluations_
     Features and split tables -> grid of ``max_trials`` forests, each run
     logged with its model -> evaluation of the best trial's RELOADED model,
     logged before the gate -> registration of the experiment's best PASSED
-    run. With ``raise_on_failure`` a failed gate raises after logging and
-    nothing is registered; otherwise registration still looks for the best
-    passed run of the experiment, and finding none leaves it empty.
+    run. After a failed gate nothing is registered: with ``raise_on_failure``
+    the job raises once the evaluation is logged, otherwise the result has no
+    registration.
     """
     spark = final.sparkSession
     tables = FeatureTables(namespace)
@@ -242,11 +242,8 @@ def run_training(final: DataFrame, namespace: str, runs_table: str, evaluations_
     evaluation = evaluate_run(grid_run.model_paths[grid_run.best], spark.table(tables.test),
                               grid_run.run_ids[grid_run.best], grid_run.best, evaluations_table, environment,
                               min_accuracy, namespace, raise_on_failure)
-    try:
+    registration = None
+    if not evaluation.where("evaluation_status = 'PASSED'").isEmpty():
         registration = register_best_passed(spark, spark.table(runs_table), spark.table(evaluations_table),
                                             registry_table, model_name, experiment, environment)
-    except DataQualityError:
-        if raise_on_failure:
-            raise
-        registration = None
     return TrainingRun(grid_run, evaluation, registration)

@@ -6,6 +6,9 @@ rerun after a failure leaves exactly one copy of its output.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,21 +18,21 @@ from recordflow.sources.schemas import SOURCE_SCHEMAS
 
 def read_source(spark: SparkSession, folder: str, name: str,
                 schema: StructType | None = None) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet`` with its declared schema.
+    """Scan ``<folder>/<name>.parquet`` with the declared types of its known columns.
 
-    Declaring the schema skips inference, and a file whose columns cannot
-    take the declared types fails the scan instead of being coerced.
+    A declared column that the file lacks is an error, and so is one that
+    cannot take its declared type. Columns beyond the declared ones pass through.
     """
     schema = schema if schema is not None else SOURCE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full scan of a catalog table."""
-    return spark.table(name)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if schema is None:
+        return spark.read.parquet(path)
+    stored = spark.read.parquet(path).schema
+    missing = [c for c in schema.names if c not in stored.names]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    more = [f for f in stored.fields if f.name not in schema.names]
+    return spark.read.schema(StructType([*schema.fields, *more])).parquet(path)
 
 
 def ensure_namespace(spark: SparkSession, name: str, make_current: bool = False) -> None:
@@ -40,8 +43,28 @@ def ensure_namespace(spark: SparkSession, name: str, make_current: bool = False)
 
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Overwrite a catalog table's rows and schema with ``df``."""
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    """Overwrite a catalog table's rows and schema with ``df``.
+
+    A rewrite of the old rows that is still pending in a staging table is
+    discarded, so it can never come back over the new ones.
+    """
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {staging_name(name)}")
+    _save(df, name, fmt)
+
+
+def _save(df: DataFrame, name: str, fmt: str) -> None:
+    """Write a table; files that a killed write left at its usual place are kept out of it."""
+    try:
+        df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        spark = df.sparkSession
+        namespace, _, table = name.rpartition(".")
+        described = spark.sql(f"DESCRIBE NAMESPACE {namespace or spark.catalog.currentDatabase()}")
+        folder = described.where("info_name = 'Location'").first()["info_value"]
+        place = f"{folder.rstrip('/')}/{table.strip('`')}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").format(fmt).option("path", place).saveAsTable(name)
 
 
 def append_rows(df: DataFrame, name: str, fmt: str = "parquet") -> None:
@@ -79,30 +102,12 @@ def file_count(spark: SparkSession, name: str) -> int:
     return len(spark.table(name).inputFiles())
 
 
-def _size_setting(spark: SparkSession, key: str, default: int) -> int:
-    """A byte-size setting such as ``64MB`` or ``67108864b`` as an int."""
-    text = (spark.conf.get(key, None) or "").strip().lower()
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    digits = text.rstrip("b")
-    scale = units.get(digits[-1:], 1) if digits else 1
-    digits = digits[:-1] if digits[-1:] in units else digits
-    return int(digits) * scale if digits.isdigit() else default
-
-
-def stored_bytes(spark: SparkSession, name: str) -> int:
-    """Stored size of a table from a metadata-only ``ANALYZE ... NOSCAN``."""
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-    stats = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Statistics") \
-        .select(F.regexp_extract("data_type", r"(\d+) bytes", 1).cast("long")).first()
-    return int(stats[0]) if stats and stats[0] is not None else 0
-
-
 _READY = "recordflow.staging_ready"
 
 
-def staging_name(target: str, purpose: str) -> str:
-    """The staging table a job uses to rewrite ``target`` (one writer per target)."""
-    return f"{target}__{purpose}_staging"
+def staging_name(target: str) -> str:
+    """The one staging table through which every job rewrites ``target``."""
+    return f"{target}__staging"
 
 
 def _publish(spark: SparkSession, staging: str, target: str) -> None:
@@ -112,13 +117,13 @@ def _publish(spark: SparkSession, staging: str, target: str) -> None:
     spark.catalog.refreshTable(target)
 
 
-def recover_staged(spark: SparkSession, target: str, purpose: str) -> bool:
+def recover_staged(spark: SparkSession, target: str) -> bool:
     """Redo the publish of a rewrite that stopped while overwriting ``target``.
 
     A staging table marked ready holds the complete new content; copying it
     into the target again is harmless. Returns whether anything was redone.
     """
-    staging = staging_name(target, purpose)
+    staging = staging_name(target)
     if not spark.catalog.tableExists(staging):
         return False
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}
@@ -128,7 +133,7 @@ def recover_staged(spark: SparkSession, target: str, purpose: str) -> bool:
     return True
 
 
-def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced: bool = False,
+def overwrite_through_staging(df: DataFrame, target: str, balanced: bool = False,
                               fmt: str = "parquet", changed: str | None = None) -> bool:
     """Replace ``target``'s rows with ``df``, which may read ``target`` itself.
 
@@ -144,8 +149,8 @@ def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced
     rewritten.
     """
     spark = df.sparkSession
-    staging = staging_name(target, purpose)
-    (write_balanced if balanced else replace_table)(df, staging, fmt)
+    staging = staging_name(target)
+    _save(df.hint("rebalance") if balanced else df, staging, fmt)
     if changed is not None and spark.table(staging).where(F.col(changed)).isEmpty():
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         return False
@@ -157,17 +162,11 @@ def overwrite_through_staging(df: DataFrame, target: str, purpose: str, balanced
 def compact_table(spark: SparkSession, name: str, fmt: str = "parquet") -> None:
     """Rewrite a table into fewer, larger files without changing its rows.
 
-    Nothing is rewritten when the table already has no more files than its
-    size calls for (one per advisory partition size, from metadata only).
-    Otherwise the rows are rewritten through a staging table in balanced
-    files (:func:`overwrite_through_staging`).
+    A rewrite that stopped earlier is completed first. The rows then pass
+    through a staging table in balanced files (:func:`overwrite_through_staging`).
     """
-    recover_staged(spark, name, "compact")
-    before = file_count(spark, name)
-    target = _size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
-    if before <= max(1, -(-stored_bytes(spark, name) // target)):
-        return
-    overwrite_through_staging(spark.table(name), name, "compact", balanced=True, fmt=fmt)
+    recover_staged(spark, name)
+    overwrite_through_staging(spark.table(name), name, balanced=True, fmt=fmt)
 
 
 def analyze_table(spark: SparkSession, name: str) -> DataFrame:

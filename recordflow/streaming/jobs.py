@@ -18,6 +18,12 @@ from recordflow.sources.tables import overwrite_through_staging, recover_staged,
 
 BATCH = "stream_batch"
 
+#: The stream a batch belongs to, by its checkpoint: every stream numbers its own batches from 0.
+STREAM = "stream_checkpoint"
+
+#: What the quality monitor counts per hour.
+COUNTS = ("rows", "null_key_rows", "score_0_rows", "score_half_rows", "score_1_rows")
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream with a declared schema."""
@@ -96,8 +102,6 @@ def stream_quality_monitor(spark: SparkSession, source: str, table: str, checkpo
     held, so arbitrarily late rows are still counted, and the table grows
     with the number of hours, not with the number of batches.
     """
-    counts_cols = ("rows", "null_key_rows", "score_0_rows", "score_half_rows", "score_1_rows")
-
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         score = raw_customer_score()
@@ -107,27 +111,27 @@ def stream_quality_monitor(spark: SparkSession, source: str, table: str, checkpo
             F.count_if(score == 0.0).alias("score_0_rows"),
             F.count_if(score == 0.5).alias("score_half_rows"),
             F.count_if(score == 1.0).alias("score_1_rows"),
-        ).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        ).withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(STREAM, F.lit(checkpoint))
         if not session.catalog.tableExists(table):
             replace_table(counts, table)
             return
-        recover_staged(session, table, "monitor")
+        recover_staged(session, table)
         session.catalog.refreshTable(table)
         current = session.table(table)
-        last = current.agg(F.max(BATCH)).first()[0]
+        last = current.where(F.col(STREAM) == checkpoint).agg(F.max(BATCH)).first()[0]
         if last is not None and last >= batch_id:
             return
-        folded = current.unionByName(counts).groupBy("window_start").agg(
-            *[F.sum(c).cast("long").alias(c) for c in counts_cols], F.max(BATCH).alias(BATCH))
-        overwrite_through_staging(folded, table, "monitor")
+        folded = current.unionByName(counts).groupBy("window_start", STREAM).agg(
+            *[F.sum(c).cast("long").alias(c) for c in COUNTS], F.max(BATCH).alias(BATCH)).select(*current.columns)
+        overwrite_through_staging(folded, table)
 
     return run_to_completion(read_stream(spark, source, CUSTOMER_RECORDS, max_files), count_batch, checkpoint,
                              available_now, (table,))
 
 
 def hourly_quality(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly counts of the monitor."""
-    return spark.table(table).drop(BATCH)
+    """Current hourly counts of the monitor over all its streams."""
+    return spark.table(table).groupBy("window_start").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS])
 
 
 # -- accuracy-gate alerts ------------------------------------------------------------------
@@ -178,9 +182,9 @@ def stream_registry_stages(spark: SparkSession, source: str, log_table: str, sta
         if not session.catalog.tableExists(stages_table):
             replace_table(fresh, stages_table)
             return
-        recover_staged(session, stages_table, "stages")
+        recover_staged(session, stages_table)
         kept = session.table(stages_table).join(touched, "model_name", "left_anti")
-        overwrite_through_staging(kept.unionByName(fresh), stages_table, "stages")
+        overwrite_through_staging(kept.unionByName(fresh), stages_table)
 
     return run_to_completion(read_stream(spark, source, MODEL_REGISTRATIONS, max_files), apply, checkpoint,
                              available_now, (log_table, stages_table))

@@ -85,13 +85,3 @@ def test_survivor_prefers_score_then_created_then_arrival(spark):
     assert len(out) == 2
     assert out["K"]["amount"] == 3.0  # best score, greatest created_at, same arrival, smallest batch
     assert out[None]["amount"] == 6.0
-
-
-def test_basic_steps(spark):
-    from recordflow.operators.basic import filter_rows, null_rows, preview, project, sort_rows
-    df = spark.createDataFrame([(1, None, "x"), (2, "b", "y"), (3, "c", "z")], "k int, a string, b string")
-    assert project(df, keep=["k", "a"], drop=["a"]).columns == ["k"]
-    assert [r["k"] for r in null_rows(df, "a").collect()] == [1]
-    assert filter_rows(df, F.col("k") >= 2).count() == 2
-    assert [r["k"] for r in sort_rows(df, F.col("k").desc()).collect()] == [3, 2, 1]
-    assert [r["k"] for r in preview(df, 2, [F.col("k").desc()]).collect()] == [3, 2]

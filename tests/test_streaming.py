@@ -104,9 +104,15 @@ def test_monitor_skips_a_replayed_batch(spark, sf0001):
     spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_mon")
     table = "stream_mon.hourly"
     src = _source(sf0001, "customer_records")
-    jobs.stream_quality_monitor(spark, src, table, tempfile.mkdtemp(prefix="ckpt-mon-"))
-    first = canonical(jobs.hourly_quality(spark, table).collect())
-    jobs.stream_quality_monitor(spark, src, table, tempfile.mkdtemp(prefix="ckpt-mon-"))  # batch 0 again
-    assert canonical(jobs.hourly_quality(spark, table).collect()) == first
-    total = jobs.hourly_quality(spark, table).agg(F.sum("rows")).first()[0]
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-mon-")
+    jobs.stream_quality_monitor(spark, src, table, checkpoint)
+    first = jobs.hourly_quality(spark, table).orderBy("window_start").collect()
+    for lost in ("0", ".0.crc"):  # the batch was folded in, but its commit got lost
+        os.unlink(os.path.join(checkpoint, "commits", lost))
+    jobs.stream_quality_monitor(spark, src, table, checkpoint)
+    assert jobs.hourly_quality(spark, table).orderBy("window_start").collect() == first
+    jobs.stream_quality_monitor(spark, src, table, tempfile.mkdtemp(prefix="ckpt-mon-"))  # another stream's batch 0
+    both = jobs.hourly_quality(spark, table).orderBy("window_start").collect()
+    assert [r["rows"] for r in both] == [2 * r["rows"] for r in first]
+    total = sum(r["rows"] for r in first)
     assert total == customer_records(spark, sf0001).count()

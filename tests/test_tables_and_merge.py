@@ -98,7 +98,7 @@ def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
     replace_table(full, table)
     expected = canonical(spark.table(table).collect())
     # a stop after the ready staging copy was written and while the final table was being replaced
-    staging = staging_name(table, "merge")
+    staging = staging_name(table)
     replace_table(spark.table(table), staging)
     spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('recordflow.staging_ready' = 'true')")
     spark.table(staging).limit(0).write.insertInto(table, overwrite=True)
@@ -106,7 +106,7 @@ def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
     merge_increment(spark, table, records.limit(0), as_of="2026-08-01")
     assert canonical(spark.table(table).collect()) == expected
     assert not spark.catalog.tableExists(staging)
-    assert recover_staged(spark, table, "merge") is False
+    assert recover_staged(spark, table) is False
 
 
 def test_transform_is_idempotent_on_its_own_output(spark, odd_dir):
@@ -115,3 +115,43 @@ def test_transform_is_idempotent_on_its_own_output(spark, odd_dir):
     once = etl.transform(raw, as_of="2026-08-01")
     twice = etl.transform(once, as_of="2026-08-01")
     assert canonical(twice.collect()) == canonical(once.collect())
+
+
+def _stop_rewrite_during_publish(spark, table):
+    """Leave what a rewrite leaves when it stops while overwriting the table: a ready copy and no rows."""
+    from recordflow.sources.tables import staging_name
+    replace_table(spark.table(table), staging_name(table))
+    spark.sql(f"ALTER TABLE {staging_name(table)} SET TBLPROPERTIES ('recordflow.staging_ready' = 'true')")
+    spark.table(staging_name(table)).limit(0).write.insertInto(table, overwrite=True)
+
+
+def test_a_stopped_rewrite_is_completed_by_compaction_and_discarded_by_replacement(spark):
+    ensure_namespace(spark, "stopped_ns")
+    table = "stopped_ns.t"
+    replace_table(spark.range(3), table)
+    _stop_rewrite_during_publish(spark, table)
+    compact_table(spark, table)
+    assert spark.table(table).count() == 3
+    _stop_rewrite_during_publish(spark, table)
+    replace_table(spark.range(100, 110), table)
+    compact_table(spark, table)
+    assert sorted(r["id"] for r in spark.table(table).collect()) == list(range(100, 110))
+
+
+def test_files_of_a_killed_write_do_not_block_a_table(spark):
+    ensure_namespace(spark, "killed_ns")
+    folder = spark.sql("DESCRIBE NAMESPACE killed_ns").where("info_name = 'Location'").first()["info_value"]
+    spark.range(5).write.parquet(f"{folder}/t")
+    for n in (2, 3):
+        replace_table(spark.range(n), "killed_ns.t")
+        assert spark.table("killed_ns.t").count() == n
+
+
+def test_sources_pass_extra_columns_and_refuse_missing_ones(spark, tmp_path):
+    from recordflow.sources.tables import read_source
+    runs = spark.createDataFrame([(1, "r", "now")], "scoring_id long, run_id string, more string")
+    runs.write.parquet(f"{tmp_path}/runs.parquet")
+    schema = spark.createDataFrame([], "scoring_id long, run_id string").schema
+    assert read_source(spark, str(tmp_path), "runs", schema).first()["more"] == "now"
+    with pytest.raises(ValueError, match="absent"):
+        read_source(spark, str(tmp_path), "runs", schema.add("absent", "string"))
