@@ -86,7 +86,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = ("email", "ip", "card", "phone")
     written = lambda spans: F.concat_ws(",", F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
-    counts = [F.size(F.filter("findings", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    number = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts,
                         F.sha2(written(F.filter("findings", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
                         written(F.col("findings")).alias("spans"),
