@@ -1,6 +1,6 @@
 """Command line: run the daily ETL, the weekly training job, or any named query.
 
-    python -m recordflow etl DATA_DIR [--namespace NS] [--environment dev]
+    python -m recordflow etl DATA_DIR|--table NS.RAW_TABLE [--namespace NS] [--environment dev]
     python -m recordflow train DATA_DIR [--namespace NS] [--max-trials 10]
     python -m recordflow query NAME DATA_DIR [--rows 20]
     python -m recordflow setup NAMESPACE [--rows 1000] [--seed 0]
@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
     etl = sub.add_parser("etl", help="run the customer ETL and publish final_data when every check passes")
-    etl.add_argument("data_dir")
+    source = etl.add_mutually_exclusive_group(required=True)
+    source.add_argument("data_dir", nargs="?")
+    source.add_argument("--table", help="read a raw catalog table, such as setup writes, instead of a folder")
     etl.add_argument("--namespace", default=None)
     etl.add_argument("--environment", default="dev")
     train = sub.add_parser("train", help="run the weekly training job over a fresh ETL result")
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     from recordflow.plans import customer_etl, customer_queries
     if args.command == "etl":
-        records = customer_queries.customer_records(spark, args.data_dir)
+        records = (customer_etl.catalog_records(spark, args.table) if args.table
+                   else customer_queries.customer_records(spark, args.data_dir))
         run = customer_etl.run_customer_etl(records, args.namespace, args.environment, raise_on_failure=False)
         for check in run.checks:
             print("%-14s observed=%-12s threshold=%-8s passed=%s" % check)

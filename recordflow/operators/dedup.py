@@ -41,3 +41,13 @@ def customer_survivor_order(score: str = "data_quality_score") -> list[Column]:
         F.col("phone").asc_nulls_first(),
         F.col("amount").asc_nulls_first(),
     ]
+
+
+def catalog_survivor_order(score: str = "data_quality_score") -> list[Column]:
+    """Survivor order of customer rows that carry no arrival time or batch.
+
+    Highest score, then the greatest ``created_at`` text, cleaned name, email,
+    phone and amount; NULL is lowest and NaN highest.
+    """
+    return [F.col(c).desc_nulls_last()
+            for c in (score, "created_at", "customer_name", "email", "phone", "amount")]

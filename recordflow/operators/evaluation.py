@@ -6,21 +6,19 @@ cost one scan and one small shuffle. A run's classes are the values that
 occur as label or prediction among its counted rows (NULL labels are not
 counted). A class never predicted has precision 0, never labelled recall 0.
 
-ROC areas work on ``(group, score) -> positives, negatives``. The exact
-area needs, for every score, the negatives scoring below it: each run's
-scores are cut into quantile ranges, negatives below a range come from a
-small running sum over range totals, and only the scores inside one range
-are ordered together, so one huge run never lands on a single task.
+The exact ROC area counts labels per ``(group, score)`` and needs, for every
+score, the negatives below it: a running sum that splits a large group over
+many tasks. The approximate area needs one aggregate of quantile sketches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.ranking import range_edges, with_bucket, with_fine_bucket
+from recordflow.operators.ranking import running_sums
 
 
 def confusion_counts(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
@@ -127,71 +125,52 @@ def _counted(pred: DataFrame, label: str, score: str) -> DataFrame:
     return pred.where(F.col(label).isNotNull() & F.col(score).isNotNull())
 
 
-def _score_counts(counted: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
-    """``(group, score) -> rows, positives, negatives``."""
-    return counted.groupBy(*by, F.col(score).alias("score")).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-
-
-def _area(ranges: DataFrame, by: Sequence[str], out: str) -> DataFrame:
-    """Finish an area from per-range sums ``P_b, N_b, W_b`` (W_b: wins inside the range).
-
-    ``area = (sum_b P_b * negatives in lower ranges + W_b) / (P * N)``; the
-    running sum spans only the ranges of one group.
-    """
-    lower = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wins = ranges.withColumn("neg_before", F.coalesce(F.sum("neg").over(lower), F.lit(0))).groupBy(*by).agg(
-        F.sum("cnt").cast("long").alias("rows"),
-        F.sum("pos").cast("long").alias("positives"),
-        F.sum("neg").cast("long").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * F.col("neg_before") + F.col("inside")).alias("__wins"))
-    value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                   F.col("__wins") / (F.col("positives").cast("double") * F.col("negatives")))
-    return wins.select(*by, "rows", "positives", "negatives", value.alias(out))
-
-
 def exact_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
-                  score: str = "score", buckets: int = 64) -> DataFrame:
+                  score: str = "score", ranges: int | None = None) -> DataFrame:
     """Exact ROC area per group with tied scores counted half; NULL with one class only.
 
     ``sum over distinct s of pos(s) * (neg below s + neg(s) / 2) / (P * N)``.
-    Two reads of the input: quantile cut points of each group's scores, then
-    per-score counts tagged with their range. Inside a range the distinct
-    scores are ordered (a window over one range, a bounded share of a group);
-    across ranges only per-range totals are summed in order.
+    One read of the input gives counts per score; the negatives up to a score
+    are a running sum that splits large groups into score ranges.
     """
-    counted = _counted(pred, label, score)
-    edges = range_edges(counted, by, score, buckets)
-    per_score = with_bucket(_score_counts(counted, by, label, score).join(edges, list(by), "left"),
-                            "score", "__edges", "bucket", buckets).drop("__edges")
-    inside = Window.partitionBy(*by, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("below", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-    ranges = ranked.groupBy(*by, "bucket").agg(
-        F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
-        F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2.0)).alias("inside"))
-    return _area(ranges, by, "auc").select(*by, "positives", "negatives", "auc")
+    per_score = _counted(pred, label, score).groupBy(*by, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    ranked = running_sums(per_score, by, "score", {"upto": "neg"}, ranges)
+    totals = ranked.groupBy(*by).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+        F.sum(F.col("pos") * (F.col("upto") - F.col("neg") / 2.0)).alias("wins"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return totals.select(*by, "positives", "negatives", F.when(pairs > 0, F.col("wins") / pairs).alias("auc"))
 
 
 def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
-                   score: str = "score", buckets: int = 400, accuracy: int = 20_000) -> DataFrame:
+                   score: str = "score", points: int = 400, accuracy: int = 20_000) -> DataFrame:
     """Approximate ROC area per group, within 0.005 of the exact area.
 
-    Scores are grouped into ranges cut at ``buckets`` quantiles of the
-    NEGATIVE scores (a score equal to a cut point keeps its own range), and
-    pairs inside one range count as ties. The error is at most half the
-    largest share of negatives in one open range: about ``1/(2*buckets)``
-    plus the quantile sketch's rank error ``1/accuracy``, i.e. 0.0013 +
-    0.00005 with the defaults. Only aggregates and a running sum over at most
-    ``2*buckets`` ranges per group are needed -- no ordering of the scores.
+    One aggregate sketches the positive and the negative scores; each class is
+    then stood for by its quantiles at ``(i - 0.5) / points``. The share of
+    those at or below any value differs from the class's true share by at most
+    ``1 / (2 * points)`` plus the sketch's rank error ``1 / accuracy``, ties
+    included, and the area by at most the sum of both classes' differences:
+    0.0026 with the defaults.
     """
-    counted = _counted(pred, label, score)
-    edges = range_edges(counted.where(F.col(label) == 0), by, score, buckets, accuracy)
-    ranges = with_fine_bucket(_score_counts(counted, by, label, score).join(edges, list(by), "left"),
-                              "score", "__edges", "bucket", buckets) \
-        .groupBy(*by, "bucket").agg(F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")) \
-        .withColumn("inside", F.col("pos") * F.col("neg") / 2.0)
-    return _area(ranges, by, "approx_auc").select(*by, "rows", "approx_auc")
+    at = [(i + 0.5) / points for i in range(points)]
+    quantiles = lambda cls: F.percentile_approx(F.when(F.col(label) == cls, F.col(score).cast("double")), at, accuracy)
+    sketched = _counted(pred, label, score).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), quantiles(1).alias("pos"), quantiles(0).alias("neg"))
+
+    def wins(positive_rank: int, negative_rank: int) -> Column:
+        """Pairs won by the positive; of tied scores the smaller rank comes first."""
+        side = lambda scores, rank, positive: F.transform(
+            scores, lambda s: F.struct(s.alias("s"), F.lit(rank).alias("rank"), F.lit(positive).alias("positive")))
+        both = F.array_sort(F.concat(side(F.col("pos"), positive_rank, True), side(F.col("neg"), negative_rank, False)))
+        start = F.struct(F.lit(0).cast("long").alias("below"), F.lit(0).cast("long").alias("wins"))
+        return F.aggregate(both, start, lambda sums, x: F.struct(
+            (sums["below"] + F.when(x["positive"], 0).otherwise(1)).alias("below"),
+            (sums["wins"] + F.when(x["positive"], sums["below"]).otherwise(0)).alias("wins")))["wins"]
+
+    area = (wins(0, 1) + wins(1, 0)) / F.lit(2.0 * points * points)
+    return sketched.select(*by, "rows", area.alias("approx_auc"))
 
 
 def calibration_table(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",

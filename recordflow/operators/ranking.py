@@ -5,18 +5,20 @@
   ``k`` rows per group however large the group.
 * :func:`best_per_group` uses ``min_by`` over an ordering struct: a plain
   hash aggregate with map-side partial aggregation, no sort at all.
-* :func:`range_buckets` cuts each group's value range at approximate
-  quantiles, so ordered work inside a group (running sums, sequence numbers)
-  can be split into bounded pieces and stitched with per-bucket offsets.
+* :func:`running_sums` and :func:`sequence_numbers` order rows inside a group
+  by cutting all groups into value ranges, whose number follows the size of
+  the data, and starting each range at the sum of the lower ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import checkpoint_root
+
 _RN = "__rank"
 
 
@@ -55,58 +57,43 @@ def best_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], ke
     return out.select(*by, *[F.col(f"__best.{c}").alias(c) for c in keep], *others)
 
 
-def range_edges(df: DataFrame, by: Sequence[str], value: str, buckets: int = 64,
-                accuracy: int = 10_000, edges_col: str = "__edges") -> DataFrame:
-    """Per group, the distinct approximate quantiles cutting ``value`` into ``buckets`` ranges."""
-    fractions = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(*by).agg(
-        F.array_distinct(F.coalesce(
-            F.percentile_approx(F.col(value).cast("double"), fractions, accuracy),
-            F.array().cast("array<double>"))).alias(edges_col))
+def _value_ranges(df: DataFrame, by: Sequence[str], order: str, out: str, ranges: int | None) -> DataFrame:
+    """Number the value range of every row; within a group the numbers rise with ``order``.
+
+    One range partitioning over group and value cuts all groups at once, so a
+    large group covers many ranges. The checkpoint fixes the cut points,
+    however often the rows are read or recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    count = [ranges] if ranges else []
+    return df.repartitionByRange(*count, *by, order).withColumn(out, F.spark_partition_id()).checkpoint()
 
 
-def with_bucket(df: DataFrame, value: str, edges: str, out: str, max_edges: int,
-                inclusive: bool = False) -> DataFrame:
-    """Add ``out``: how many of the sorted ``edges`` are below ``value`` (``<=`` when ``inclusive``).
+def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str],
+                 ranges: int | None = None) -> DataFrame:
+    """Add running sums within each group in ascending ``order`` (unique within a group).
 
-    A binary search of ``log2(max_edges)`` steps, each one projection of
-    built-in ``get``/``when`` expressions, so it stays in generated code and
-    costs a handful of comparisons per row instead of one per cut point.
+    ``sums`` maps each new column to the column it adds up, the row itself
+    included. Rows are summed within their value range, after one row that
+    holds the total of the group's lower ranges, so no task sorts a whole
+    group and nothing is joined. ``ranges`` defaults to the session's shuffle
+    partitions.
     """
-    pos = f"__{out}_pos"
-    df = df.withColumn(pos, F.lit(0))
-    step = 1 << max(0, max_edges.bit_length())
-    while step >= 1:
-        candidate = F.col(pos) + F.lit(step)
-        edge = F.get(F.col(edges), candidate - F.lit(1))
-        hit = edge <= F.col(value) if inclusive else edge < F.col(value)
-        df = df.withColumn(pos, F.when(hit, candidate).otherwise(F.col(pos)))
-        step //= 2
-    return df.withColumnRenamed(pos, out)
-
-
-def with_fine_bucket(df: DataFrame, value: str, edges: str, out: str, max_edges: int) -> DataFrame:
-    """Like :func:`with_bucket`, but a value equal to an edge gets its own bucket between two ranges."""
-    df = with_bucket(df, value, edges, f"{out}_lt", max_edges)
-    df = with_bucket(df, value, edges, f"{out}_le", max_edges, inclusive=True)
-    return df.withColumn(out, F.col(f"{out}_lt") + F.col(f"{out}_le")).drop(f"{out}_lt", f"{out}_le")
-
-
-def sequence_numbers(df: DataFrame, by: Sequence[str], order: str, out: str, buckets: int = 64) -> DataFrame:
+    tagged = _value_ranges(df, by, order, "__range", ranges)
+    totals = tagged.groupBy(*by, "__range").agg(*[F.sum(c).alias(out) for out, c in sums.items()])
+    lower = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*by, "__range", F.lit(False).alias("__row"),
+                           *[F.sum(out).over(lower).alias(out) for out in sums])
+    rows = tagged.withColumns({"__row": F.lit(True), **{out: F.col(c) for out, c in sums.items()}})
+    upto = Window.partitionBy(*by, "__range").orderBy("__row", order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.unionByName(starts, allowMissingColumns=True) \
+        .withColumns({out: F.sum(out).over(upto) for out in sums}).where("__row").drop("__row", "__range")
+
+
+def sequence_numbers(df: DataFrame, by: Sequence[str], order: str, out: str, ranges: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3 ... within each group in ascending ``order`` (unique within a group).
 
-    Equivalent to ``row_number()`` over the group, but a group is split into
-    ``buckets`` value ranges: rows are numbered within their range and the
-    counts of the lower ranges are added, so no single task has to sort a
-    whole group.
+    Equal to ``row_number()`` over the group, without one task per group.
     """
-    edges = range_edges(df, by, order, buckets)
-    joined = df.join(edges, list(by), "left").withColumn("__order_value", F.col(order).cast("double"))
-    tagged = with_bucket(joined, "__order_value", "__edges", "__bucket", buckets).drop("__edges", "__order_value")
-    sizes = tagged.groupBy(*by, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    below = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(below), F.lit(0))).drop("__n")
-    within = Window.partitionBy(*by, "__bucket").orderBy(F.col(order).asc())
-    return tagged.join(offsets, [*by, "__bucket"], "left") \
-        .withColumn(out, (F.row_number().over(within) + F.col("__offset")).cast("int")) \
-        .drop("__bucket", "__offset")
+    return running_sums(df.withColumn("__one", F.lit(1)), by, order, {out: "__one"}, ranges) \
+        .withColumn(out, F.col(out).cast("int")).drop("__one")

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.timeparts import AsOf
 from recordflow.operators.cleansing import clean_and_score
-from recordflow.operators.dedup import customer_survivor_order, deduplicate
+from recordflow.operators.dedup import catalog_survivor_order, customer_survivor_order, deduplicate
 from recordflow.operators.lineage import add_lineage, stamp_load, stamp_stage
-from recordflow.operators.profiling import quality_stats, share_true
+from recordflow.operators.profiling import quality_stats, row_counts, share_true
 from recordflow.operators.quality import (DataQualityError, raise_on_failed, require_not_empty,
                                           validation_checks)
 from recordflow.session import new_namespace
@@ -31,6 +31,8 @@ from recordflow.sources.tables import (analyze_table, compact_table, ensure_name
 log = logging.getLogger(__name__)
 
 KEY = "customer_id"
+#: What a raw catalog table must have; further columns pass through.
+CATALOG_COLUMNS = ["customer_id", "customer_name", "email", "phone", "amount", "created_at"]
 SCORE = "data_quality_score"
 
 
@@ -41,10 +43,16 @@ def extract(records: DataFrame, source_system: str = "sample_dataset", environme
 
 
 def transform(raw: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Clean, score, keep one survivor per key, stamp the transformation time."""
+    """Clean, score, keep one survivor per key, stamp the transformation time.
+
+    Rows without the landing columns ``ingested_at`` and ``batch_id`` are
+    ranked by their contact fields alone.
+    """
     columns = [c for c in raw.columns if c not in ("transformation_timestamp", SCORE)]
     scored = clean_and_score(raw.select(*columns))
-    survivors = deduplicate(scored, [KEY], customer_survivor_order(SCORE))
+    landed = {"ingested_at", "batch_id"} <= set(columns)
+    order = customer_survivor_order(SCORE) if landed else catalog_survivor_order(SCORE)
+    survivors = deduplicate(scored, [KEY], order)
     return stamp_stage(survivors, "transformation_timestamp", as_of) \
         .select(*columns, "transformation_timestamp", SCORE)
 
@@ -158,18 +166,20 @@ def run_customer_etl(records: DataFrame, namespace: str | None = None, environme
     return EtlRun(tables, final, checks, passed, passed, statistics)
 
 
-def stage_row_counts(records: DataFrame) -> DataFrame:
-    """Rows entering and leaving extract, transform and load, from one aggregate.
+def catalog_records(spark: SparkSession, table: str) -> DataFrame:
+    """Raw customer rows of a catalog table; a missing column is named in the error."""
+    records = spark.table(table)
+    missing = [c for c in CATALOG_COLUMNS if c not in records.columns]
+    if missing:
+        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    return records
 
-    Extract and load keep every row; transform leaves one row per distinct
-    key (NULL counting as one), which ``count(DISTINCT)`` cannot express, so
-    distinct keys are counted over a keyed partial aggregate instead.
-    """
-    per_key = records.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("raw"),
-                         F.count(F.lit(1)).cast("long").alias("keys"))
-    return totals.select(F.inline(F.array(
-        F.struct(F.lit("extract").alias("stage"), F.col("raw").alias("rows_in"), F.col("raw").alias("rows_out")),
-        F.struct(F.lit("transform").alias("stage"), F.col("raw").alias("rows_in"), F.col("keys").alias("rows_out")),
-        F.struct(F.lit("load").alias("stage"), F.col("keys").alias("rows_in"), F.col("keys").alias("rows_out")),
-    )))
+
+def stage_row_counts(records: DataFrame, tables: EtlTables, as_of: AsOf = None) -> DataFrame:
+    """Run extract, transform and load, and count the rows that each read and wrote."""
+    spark = records.sparkSession
+    raw = run_extract(records, tables, as_of=as_of)
+    transformed = run_transform(spark, tables, as_of)
+    final = run_load(spark, tables, as_of)
+    stages = [("extract", records, raw), ("transform", raw, transformed), ("load", transformed, final)]
+    return row_counts(stages).select("stage", "rows_in", "rows_out")

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.cleaning import raw_customer_score
 from recordflow.functions.timeparts import AsOf, instant, leading_date, parse_iso_utc, utc_date
 from recordflow.operators.cleansing import clean_and_score
+from recordflow.operators.components import connected_components
+from recordflow.operators.dedup import deduplicate
 from recordflow.operators.profiling import (approx_distinct_keys, duplicate_keys, key_variants, null_profile,
                                             quality_stats as _quality_stats, share_true,
                                             value_distribution)
@@ -23,7 +25,7 @@ from recordflow.operators.quality import (require_not_empty, validation_checks,
                                           validation_summary as _summary)
 from recordflow.plans import customer_etl as etl
 from recordflow.plans.customer_merge import merge_increment
-from recordflow.session import new_namespace
+from recordflow.session import checkpoint_root, new_namespace
 from recordflow.sources.schemas import CUSTOMER_RECORDS
 from recordflow.sources.tables import (analyze_table, compact_table, ensure_namespace,
                                        file_count, read_source, replace_table, table_schema)
@@ -81,9 +83,10 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(customer_records(spark, data_dir))
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in and out of extract, transform and load."""
-    return etl.stage_row_counts(customer_records(spark, data_dir))
+def stage_row_counts(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Rows in and out of extract, transform and load, counted on a run of these stages."""
+    return etl.stage_row_counts(customer_records(spark, data_dir), etl.EtlTables(namespace or new_namespace()),
+                                REPORT_AS_OF)
 
 
 def validation_summary(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
@@ -161,6 +164,17 @@ def customer_etl(spark: SparkSession, data_dir: str, namespace: str | None = Non
     return run.final
 
 
+def catalog_customer_etl(spark: SparkSession, data_dir: str, namespace: str | None = None,
+                         as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Run the ETL from a raw catalog table that has only the six contact and amount columns."""
+    namespace = namespace or new_namespace()
+    ensure_namespace(spark, namespace)
+    table = f"{namespace}.raw_customer_data"
+    replace_table(customer_records(spark, data_dir).select(*etl.CATALOG_COLUMNS), table)
+    run = etl.run_customer_etl(etl.catalog_records(spark, table), namespace, as_of=as_of, raise_on_failure=False)
+    return run.final
+
+
 def etl_extract(spark: SparkSession, data_dir: str, namespace: str | None = None,
                 as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Extract stage: replace ``raw_data`` with the stamped records and read it back."""
@@ -277,3 +291,51 @@ def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(raw_customer_score()).alias("best_score"),
     )
 
+
+def customer_survivor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, every record version that survived a daily merge, and when a later merge replaced it.
+
+    Each day is first reduced to its best record per key. A day's best is a
+    survivor when it beats all earlier days; those differ in arrival time, so
+    score, creation text and arrival decide. The windows hold one row per key
+    and day.
+    """
+    scored = customer_records(spark, data_dir).select(
+        "customer_id", utc_date("ingested_at").alias("merged_on"), raw_customer_score().alias("data_quality_score"),
+        "created_at", "ingested_at", "batch_id")
+    daily = deduplicate(scored, ["customer_id", "merged_on"], [
+        F.col("data_quality_score").desc(), F.col("created_at").desc_nulls_last(), F.col("ingested_at").desc(),
+        F.col("batch_id").asc()])
+    in_order = Window.partitionBy("customer_id").orderBy("merged_on")
+    rank = F.struct("data_quality_score", F.col("created_at").isNotNull().alias("dated"),
+                    F.coalesce("created_at", F.lit("")).alias("created"), "ingested_at")
+    best_before = F.max("rank").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    survivors = daily.withColumn("rank", rank).withColumn("before", best_before) \
+        .where(F.col("before").isNull() | (F.col("rank") > F.col("before")))
+    return survivors.select(
+        "customer_id", F.row_number().over(in_order).alias("survivor_no"), "merged_on",
+        F.lead("merged_on").over(in_order).alias("replaced_on"), "data_quality_score", "created_at", "ingested_at",
+        "batch_id")
+
+
+def linked_customer_groups(spark: SparkSession, data_dir: str, min_phone_digits: int = 7) -> DataFrame:
+    """Groups of customers connected by shared emails or phones, however long the chain.
+
+    Everyone with the same email or phone is linked to the smallest key that
+    has it, so a widely shared value gives one link per customer, not pairs.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    checkpoint_root(spark)
+    customers = _final(spark, data_dir, REPORT_AS_OF).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.translate("email", upper, upper.lower()).alias("email"), "phone").checkpoint()
+    email = F.when(F.col("email") != "", F.concat(F.lit("email "), "email"))
+    phone = F.when(F.length("phone") >= min_phone_digits, F.concat(F.lit("phone "), "phone"))
+    contacts = customers.select("customer_id", F.explode(F.array_compact(F.array(email, phone))).alias("contact"))
+    first = contacts.groupBy("contact").agg(F.min("customer_id").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("contact", "first")
+    groups = connected_components(contacts.join(first, "contact"), "customer_id", "first")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    linked = groups.join(sizes, "component").withColumnRenamed("node", "customer_id")
+    return customers.join(linked, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"))

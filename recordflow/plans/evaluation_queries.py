@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +57,13 @@ def run_accuracy_gate(pred: DataFrame, log_table: str, minimum: float = GATE_THR
     The statuses are written first; only then, with ``raise_on_failure``, a
     :class:`DataQualityError` names how many runs of THIS gate failed (and a
     few of them). The per-run statuses are cached between the write and the
-    check, so the predictions are scanned once. Returns the whole log.
+    check, so the predictions are scanned once. Returns the rows of this gate, read
+    back from the log, where ``gate_id`` marks them.
     """
+    gate_id = uuid.uuid4().hex
     gate = ev.accuracy_gate(pred, minimum).persist()
     try:
-        append_rows(gate, log_table)
+        append_rows(gate.withColumn("gate_id", F.lit(gate_id)), log_table)
         if raise_on_failure:
             failed = gate.where(F.col("status") == "FAILED")
             count = failed.count()
@@ -68,7 +72,7 @@ def run_accuracy_gate(pred: DataFrame, log_table: str, minimum: float = GATE_THR
                 raise DataQualityError(f"{count} run(s) below accuracy {minimum}, e.g. {', '.join(sample)}")
     finally:
         gate.unpersist()
-    return pred.sparkSession.table(log_table)
+    return pred.sparkSession.table(log_table).where(F.col("gate_id") == gate_id).drop("gate_id")
 
 
 def accuracy_gate(spark: SparkSession, data_dir: str, namespace: str | None = None,

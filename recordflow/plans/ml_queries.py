@@ -100,12 +100,32 @@ def score_test_customers(spark: SparkSession, data_dir: str, namespace: str | No
 def batch_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the best trial's saved model and score every feature row; the scores are written to a table."""
     tables, run = _grid(spark, data_dir, 10)
-    model = load_model(run.model_paths[run.best])
+    model = ml.load_run_model(spark, run.runs_table, run.run_ids[run.best])
     scored = predict(model, spark.table(tables.all), keep=["customer_id"])
     replace_table(scored, f"{tables.namespace}.scored_customers")
     return spark.table(f"{tables.namespace}.scored_customers")
 
 
+def champion_batch_scoring(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Register three forests for dev, prod and dev, then score all customers by each champion alias.
+
+    Scoring runs in a session of its own, which knows the models only from the
+    run and registry logs; the scores are written to a table.
+    """
+    tables = ml.FeatureTables(namespace or new_namespace())
+    final = final_rows(customer_records(spark, data_dir), as_of=REPORT_AS_OF)
+    ml.prepare_training_data(final, tables, TEST_SIZE)
+    runs, registry = f"{tables.namespace}.training_runs", f"{tables.namespace}.model_registrations"
+    run = ml.run_grid(spark.table(tables.train), spark.table(tables.test), runs, ml.experiment_path("dev"), 3)
+    accuracy = {r["trial"]: r["test_accuracy"] for r in run.result.metrics.collect()}
+    for trial, environment in ((1, "dev"), (2, "prod"), (3, "dev")):
+        ml.register_run(spark, registry, run.run_ids[trial], accuracy[trial], environment)
+    scorer = spark.newSession()
+    scored = f"{tables.namespace}.champion_scores"
+    replace_table(ml.score_champions(scorer, scorer.table(tables.all), runs, registry), scored)
+    return spark.table(scored)
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance and rank of each feature of the best trial's forest."""
     _, run = _grid(spark, data_dir, 10)

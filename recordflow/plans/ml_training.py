@@ -14,8 +14,10 @@ import datetime as dt
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,31 @@ def prepare_training_data(final: DataFrame, tables: FeatureTables, test_size: fl
     return features
 
 
+def _locations(runs_table: str) -> str:
+    """The table beside a run log that tells where each run's model is stored."""
+    return f"{runs_table}_models"
+
+
+def load_run_model(spark: SparkSession, runs_table: str, run_id: str) -> PipelineModel:
+    """The saved model of a logged run, found through the stored records alone."""
+    stored = spark.table(_locations(runs_table)).where(F.col("run_id") == run_id).first()
+    if stored is None:
+        raise LookupError(f"no model is stored for run {run_id} of {runs_table}")
+    return load_model(stored["path"])
+
+
+def score_champions(spark: SparkSession, features: DataFrame, runs_table: str, registry_table: str,
+                    model_name: str = MODEL_NAME) -> DataFrame:
+    """Every feature row scored with the saved model behind each alias of ``model_name``."""
+    versions = h.model_versions(spark.table(registry_table).where(F.col("model_name") == model_name))
+    parts = [predict(load_run_model(spark, runs_table, champion["run_id"]), features, keep=["customer_id"]).select(
+        F.lit(champion["alias"]).alias("alias"), F.lit(champion["version"]).alias("version"),
+        "customer_id", "prediction", "score") for champion in h.champion_aliases(versions).collect()]
+    if not parts:
+        raise LookupError(f"{model_name} has no registered version in {registry_table}")
+    return reduce(DataFrame.unionByName, parts)
+
+
 @dataclass
 class GridRun:
     """A logged grid search: run ids and model paths per trial, and the winner."""
@@ -115,6 +142,8 @@ def log_trials(result: SearchResult, experiment: str, runs_table: str, model_roo
                      m["train_accuracy"], m["test_accuracy"], m["precision"], m["recall"], m["f1_score"],
                      list(features), importances, f"runs:/{run_id}/model"))
         paths[t.trial] = path
+    stored = [(run_ids[trial], path) for trial, path in paths.items()]
+    append_rows(spark.createDataFrame(stored, "run_id string, path string"), _locations(runs_table))
     append_rows(spark.createDataFrame(rows, TRAINING_RUNS), runs_table)
     best = best_trial(list(metrics.values()))
     log.info("best trial %s (run %s)", best, run_ids[best])
@@ -178,6 +207,18 @@ def evaluate_run(model_path: str, test: DataFrame, run_id: str, trial: int, eval
     return result
 
 
+def register_run(spark: SparkSession, registry_table: str, run_id: str, accuracy: float, environment: str = "dev",
+                 model_name: str = MODEL_NAME, description: str | None = None) -> int:
+    """Append a registration of ``run_id`` to the registry log; returns its version number."""
+    seq, version = 0, 0
+    if spark.catalog.tableExists(registry_table):
+        seq, version = spark.table(registry_table).agg(
+            F.coalesce(F.max("seq"), F.lit(0)), F.count_if(F.col("model_name") == model_name)).first()
+    row = (int(seq) + 1, model_name, run_id, environment, float(accuracy), f"runs:/{run_id}/model", description, _now())
+    append_rows(spark.createDataFrame([row], MODEL_REGISTRATIONS), registry_table)
+    return int(version) + 1
+
+
 def register_best_passed(spark: SparkSession, runs: DataFrame, evaluations: DataFrame, registry_table: str,
                          model_name: str = MODEL_NAME, experiment: str = "/experiments/customer-quality/dev",
                          environment: str = "dev", description: str | None = None) -> DataFrame:
@@ -193,15 +234,10 @@ def register_best_passed(spark: SparkSession, runs: DataFrame, evaluations: Data
     if not best:
         raise DataQualityError(f"no PASSED run in {experiment}; nothing registered")
     run_id, accuracy = best[0]["run_id"], best[0]["test_accuracy"]
-    registry = spark.table(registry_table)
-    seq, version = registry.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("s"),
-                                F.count_if(F.col("model_name") == model_name).alias("v")).first()
-    row = [(int(seq) + 1, model_name, run_id, environment, float(accuracy), f"runs:/{run_id}/model",
-            description, _now())]
-    append_rows(spark.createDataFrame(row, MODEL_REGISTRATIONS), registry_table)
+    version = register_run(spark, registry_table, run_id, accuracy, environment, model_name, description)
     stage = "Production" if environment == "prod" else "Staging"
     return spark.createDataFrame(
-        [(model_name, int(version) + 1, run_id, float(accuracy), stage, f"{environment}_champion",
+        [(model_name, version, run_id, float(accuracy), stage, f"{environment}_champion",
           f"runs:/{run_id}/model")],
         "model_name string, version int, run_id string, accuracy double, stage string, alias string, source string")
 

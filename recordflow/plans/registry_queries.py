@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.timeparts import utc_date, week_monday
 from recordflow.operators import history as h
-from recordflow.operators.ranking import best_per_group, top_k
+from recordflow.operators.ranking import best_per_group, running_sums, top_k
 from recordflow.sources.tables import read_source
 
 
@@ -213,3 +213,42 @@ def reevaluation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("f.eval_accuracy").alias("first_accuracy"), F.col("l.eval_accuracy").alias("latest_accuracy"),
         (F.col("l.eval_accuracy") - F.col("f.eval_accuracy")).alias("accuracy_change"),
         (~F.col("f.evaluation_status").eqNullSafe(F.col("l.evaluation_status"))).alias("status_changed"))
+
+
+def run_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and UTC Monday-week: finished runs, their accuracy, and its change from the week before."""
+    accuracy = F.col("test_accuracy")
+    runs = _runs(spark, data_dir).where((F.col("run_status") == "FINISHED") & accuracy.isNotNull() & ~F.isnan(accuracy))
+    weekly = runs.groupBy("experiment", week_monday(utc_date("started_at")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg(accuracy).alias("mean_accuracy"), F.max(accuracy).alias("best_accuracy"))
+    weeks = Window.partitionBy("experiment").orderBy("week_start")
+    follows = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    change = lambda c: F.when(follows, F.round(F.col(c) - F.lag(c).over(weeks), 9))
+    return weekly.select("*", change("mean_accuracy").alias("mean_change"), change("best_accuracy").alias("best_change"))
+
+
+def batch_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, how far its scores moved between consecutive scoring runs.
+
+    ``max_gap`` is the greatest distance between the two runs' cumulative
+    score distributions (the Kolmogorov-Smirnov statistic).
+    """
+    scores = read_source(spark, data_dir, "batch_scores").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    totals = scores.groupBy("scoring_id").agg(F.count(F.lit(1)).alias("scores"), F.avg("score").alias("mean_score"))
+    in_order = Window.partitionBy("run_id").orderBy("scored_at", "scoring_id")
+    before = lambda c: F.lag(c).over(in_order).alias(f"previous_{c}")
+    pairs = read_source(spark, data_dir, "scoring_runs").join(totals, "scoring_id").select(
+        "run_id", "scoring_id", before("scoring_id"), "scored_at", "scores", before("scores"), "mean_score",
+        before("mean_score")).where(F.col("previous_scoring_id").isNotNull())
+    # each run's scores count for its own comparison and for the one with the next run
+    sides = pairs.select(F.col("scoring_id").alias("pair"), F.inline(F.array(
+        F.struct(F.col("scoring_id"), F.lit(True).alias("later")),
+        F.struct(F.col("previous_scoring_id").alias("scoring_id"), F.lit(False).alias("later")))))
+    counts = scores.groupBy("scoring_id", "score").agg(F.count(F.lit(1)).alias("n")).join(sides, "scoring_id") \
+        .groupBy("pair", "score").agg(F.sum(F.when(F.col("later"), F.col("n")).otherwise(0)).alias("now"),
+                                      F.sum(F.when(F.col("later"), 0).otherwise(F.col("n"))).alias("then"))
+    upto = running_sums(counts, ["pair"], "score", {"now_upto": "now", "then_upto": "then"})
+    gap = F.abs(F.col("now_upto") / F.col("scores") - F.col("then_upto") / F.col("previous_scores"))
+    gaps = upto.join(pairs.select(F.col("scoring_id").alias("pair"), "scores", "previous_scores"), "pair") \
+        .groupBy("pair").agg(F.max(gap).alias("max_gap"))
+    return pairs.join(gaps.withColumnRenamed("pair", "scoring_id"), "scoring_id").select(*pairs.columns, "max_gap")

@@ -78,12 +78,27 @@ TEST_PREDICTIONS = _schema(
     ("prediction", IntegerType()),
 )
 
+# Log of batch scoring runs, and the customers each of them scored.
+SCORING_RUNS = _schema(
+    ("scoring_id", LongType()),
+    ("run_id", StringType()),
+    ("scored_at", TimestampType()),
+)
+BATCH_SCORES = _schema(
+    ("scoring_id", LongType()),
+    ("customer_id", StringType()),
+    ("score", DoubleType()),
+    ("prediction", IntegerType()),
+)
+
 SOURCE_SCHEMAS = {
     "customer_records": CUSTOMER_RECORDS,
     "training_runs": TRAINING_RUNS,
     "run_evaluations": RUN_EVALUATIONS,
     "model_registrations": MODEL_REGISTRATIONS,
     "test_predictions": TEST_PREDICTIONS,
+    "scoring_runs": SCORING_RUNS,
+    "batch_scores": BATCH_SCORES,
 }
 
 # Columns added by the ETL stages, in order.

@@ -14,7 +14,7 @@ import os
 import duckdb
 
 TABLES = ["customer_records", "training_runs", "run_evaluations", "model_registrations",
-          "test_predictions", "customer", "orders", "events"]
+          "test_predictions", "scoring_runs", "batch_scores", "customer", "orders", "events"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

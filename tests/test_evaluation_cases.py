@@ -72,8 +72,8 @@ def test_exact_area_against_all_pairs(spark):
         rows += [(f"r{run}", 1, s) for s in pos] + [(f"r{run}", 0, s) for s in neg]
         truth[f"r{run}"] = _brute_force(pos, neg)
     df = spark.createDataFrame(rows, "run_id string, label int, score double")
-    for buckets in (1, 4, 64):
-        got = {r["run_id"]: r["auc"] for r in ev.exact_roc_auc(df, buckets=buckets).collect()}
+    for ranges in (None, 1, 4, 64):
+        got = {r["run_id"]: r["auc"] for r in ev.exact_roc_auc(df, ranges=ranges).collect()}
         for run, want in truth.items():
             assert got[run] == pytest.approx(want, abs=1e-12)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.evaluation import classification_metrics
 from recordflow.operators.training import grid, load_model, predict
 from recordflow.plans import ml_queries as mq
+from recordflow.plans import ml_training as ml
 from recordflow.plans import registry_queries as rq
 from recordflow.sources.tables import read_source
 
@@ -58,3 +59,13 @@ def test_feature_importances_rank(spark, sf0001):
     ranked = sorted(rows, key=lambda r: r["rank"])
     assert [r["rank"] for r in ranked] == [1, 2, 3, 4, 5]
     assert all(a["importance"] >= b["importance"] for a, b in zip(ranked, ranked[1:]))
+
+
+def test_champions_are_scored_in_another_session(spark, sf0001):
+    scored = mq.champion_batch_scoring(spark, sf0001, "champions_ns")
+    rows = scored.collect()
+    assert {(r["alias"], r["version"]) for r in rows} == {("dev_champion", 3), ("prod_champion", 2)}
+    assert len(rows) == 2 * spark.table("champions_ns.ml_features").count()
+    assert all(0 <= r["score"] <= 1 and r["prediction"] == int(r["score"] > 0.5) for r in rows if r["score"] != 0.5)
+    with pytest.raises(LookupError):
+        ml.load_run_model(spark, "champions_ns.training_runs", "no such run")

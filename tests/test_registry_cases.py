@@ -41,8 +41,8 @@ def test_sequence_numbers_equal_row_number(spark):
     rows = [(rnd.choice("abc"), v) for v in rnd.sample(range(100000), 3000)]
     df = spark.createDataFrame(rows, "g string, seq long")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("seq")))
-    for buckets in (1, 8, 64):
-        got = sequence_numbers(df, ["g"], "seq", "n", buckets)
+    for ranges in (1, 8, 64):
+        got = sequence_numbers(df, ["g"], "seq", "n", ranges)
         assert sorted(got.collect()) == sorted(want.collect())
 
 
@@ -55,18 +55,27 @@ def test_top_k_with_and_without_groups(spark):
     assert sorted((r["v"], r["rank"]) for r in overall) == [(3, 3), (4, 2), (5, 1)]
 
 
-def test_range_lookup_matches_a_brute_force_count(spark):
-    import bisect
-    from recordflow.operators.ranking import with_bucket, with_fine_bucket
+def test_running_sums_match_a_window_over_the_group(spark):
+    from recordflow.operators.ranking import running_sums
     rnd = random.Random(9)
-    rows = []
-    for _ in range(400):
-        edges = sorted({round(rnd.random(), 2) for _ in range(rnd.randint(0, 70))})
-        value = rnd.choice(edges) if edges and rnd.random() < 0.3 else round(rnd.random(), 3)
-        rows.append((value, edges if rnd.random() > 0.05 else None))
-    df = spark.createDataFrame(rows, "v double, e array<double>")
-    out = with_fine_bucket(with_bucket(df, "v", "e", "lt", 70), "v", "e", "fine", 70).collect()
-    for r in out:
-        edges = r["e"] or []
-        lt, le = bisect.bisect_left(edges, r["v"]), bisect.bisect_right(edges, r["v"])
-        assert (r["lt"], r["fine"]) == (lt, lt + le)
+    rows = [(rnd.choice(["big"] * 8 + ["small", None]), v / 7, rnd.randint(0, 9)) for v in rnd.sample(range(9999), 2000)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    want = df.withColumn("sum", F.sum("w").over(Window.partitionBy("g").orderBy("v"))).collect()
+    for ranges in (None, 1, 40):
+        assert sorted(map(str, running_sums(df, ["g"], "v", {"sum": "w"}, ranges).collect())) == sorted(map(str, want))
+
+
+def test_no_task_sorts_a_whole_group_without_broadcasts(spark):
+    """One run with nearly all scores: its rows end up in many tasks, each with a share."""
+    from recordflow.operators.ranking import running_sums
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.range(20000).select(F.lit("hot").alias("g"), "id", F.lit(1).alias("one"))
+        summed = running_sums(df, ["g"], "id", {"n": "one"}, 64)
+        shares = summed.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(shares) > 4 and max(r["count"] for r in shares) < 10000
