@@ -19,7 +19,7 @@ from recordflow.llm.packing import pack_documents, read_ranks
 from recordflow.llm.personal_data import personal_data
 from recordflow.llm.repeated_passages import repeated_passages
 from recordflow.llm.token_counts import read_pieces, token_counts
-from recordflow.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
+from recordflow.llm.toxicity import ToxicityModel, labelled_sample, toxicity_scores, train_toxicity
 
 #: Scores from here on count as toxic.
 TOXIC_SCORE = 0.7
@@ -53,8 +53,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learned from the labelled documents outside fold 1 of 3."""
-    known = labels.where(fold(F.col("doc_id"), 3) != 1).select(F.col("doc_id").alias("labelled"), "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled")))
+    return train_toxicity(labelled_sample(docs, labels.where(fold(F.col("doc_id"), 3) != 1)))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

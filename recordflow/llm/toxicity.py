@@ -17,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from recordflow.llm.frames import id_and_text, small_batches
+from recordflow.llm.frames import checkpointed, id_and_text, small_batches
 from recordflow.llm.words import LOWER, PLAIN, read_words, sequence_digests, word_digests
 
 #: Words per window, and the compression levels of the first and the second look.
@@ -28,6 +28,8 @@ SAVINGS = (2, 3, 4, 6)
 COMMON_BYTES = 8000
 #: Bytes of a word's beginning that are compared between the classes.
 STEM_BYTES = 4
+#: Texts of each label to learn from, and the bytes none of them exceeds.
+PER_CLASS, TEXT_LIMIT = 4000, 20_000
 
 
 @dataclass
@@ -122,8 +124,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     return w
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    label_col: str = "toxic", per_class: int = PER_CLASS, text_limit: int = TEXT_LIMIT) -> DataFrame:
+    """``text`` and ``toxic`` of up to ``per_class`` documents of each label, none over ``text_limit`` bytes.
+
+    All labelled documents take part in the choice, by digests of their texts.
+    Only ids and digests are joined and shuffled; texts are read for the chosen
+    documents, which are few enough to broadcast. Rows with a NULL id, text or
+    label are not chosen, and repeated rows count once.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.where(F.octet_length("text") <= text_limit).withColumn("digest", F.xxhash64("text"))
+    known = labels.select(F.col(id_col).cast("long").alias("doc"), F.col(label_col).cast("int").alias("toxic"))
+    found = checkpointed(texts.select("doc", "digest").join(known.where(F.col("toxic").isin(0, 1)), "doc").distinct())
+    ordinary, toxic = (found.where(F.col("toxic") == label).orderBy("digest", "doc").limit(per_class) for label in (0, 1))
+    return (texts.join(F.broadcast(ordinary.unionByName(toxic)), ["doc", "digest"])
+            .dropDuplicates(["doc", "digest", "toxic"]).select("text", "toxic"))
+
+
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   per_class: int = 4000, text_limit: int = 20_000) -> ToxicityModel:
+                   per_class: int = PER_CLASS, text_limit: int = TEXT_LIMIT) -> ToxicityModel:
     """Learn from a bounded sample: up to ``per_class`` texts of each label, none over ``text_limit`` bytes.
 
     Half of the sample makes the dictionaries, the other half calibrates the

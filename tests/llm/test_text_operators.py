@@ -20,7 +20,7 @@ from recordflow.llm.packing import CorpusTokenizer, fill_windows, pack_documents
 from recordflow.llm.personal_data import personal_data
 from recordflow.llm.templates import TemplateError, compile_template
 from recordflow.llm.token_counts import WORD_START, UnigramCounter, read_pieces, token_counts
-from recordflow.llm.toxicity import toxicity_scores, train_toxicity, without_toxic
+from recordflow.llm.toxicity import labelled_sample, toxicity_scores, train_toxicity, without_toxic
 from tests.llm.cases import ODD, frame, random_documents, words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -185,3 +185,15 @@ def test_language_scores_count_exactly_and_beat_word_frequencies(spark):
     assert sum(r["score"] for r in fresh) > sum(r["base_score"] for r in fresh)
     assert language_scores(frame(spark, ODD), F.lit(None).cast("boolean")).count() == len(ODD)
     assert language_scores(frame(spark, ODD).limit(0), held).count() == 0
+
+
+def test_labelled_sample_takes_bounded_texts_of_both_labels(spark):
+    docs = spark.createDataFrame(
+        [(i, f"text {i}", "x") for i in range(20)] + [(3, "text 3", "x"), (20, None, "x"), (21, "long " * 20, "x"), (None, "no id", "x")],
+        "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(22)] + [(None, 1), (5, None)], "doc_id long, toxic int")
+    every = labelled_sample(docs, labels, text_limit=50)
+    assert sorted(map(tuple, every.collect())) == sorted((f"text {i}", i % 2) for i in range(20))
+    few = labelled_sample(docs, labels, per_class=3, text_limit=50).groupBy("toxic").count()
+    assert {r["toxic"]: r["count"] for r in few.collect()} == {0: 3, 1: 3}
+    assert labelled_sample(docs.limit(0), labels).isEmpty()
