@@ -27,9 +27,14 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
 
-#: Candidates of a crowded band whose sketches agree in fewer bins are given up:
-#: over four standard deviations below the least similarity.
-LEAST_AGREEING_BINS = 76
+#: Members of a crowded band are compared by longer sketches, one byte a bin: first in
+#: their first bins, then in all. A pair that agrees in fewer bins is given up; each
+#: bound lies over four standard deviations below the least similarity.
+FIRST_BINS, FIRST_AGREEING = 128, 76
+CROWD_BINS, CROWD_AGREEING = 1024, 707
+
+#: Sets that are sketched at a time.
+SKETCHED_SETS = 1000
 
 #: Members of one band that are compared in one task.
 CROWD = 3000
@@ -64,18 +69,22 @@ def similarity_sketches(members: np.ndarray, first: np.ndarray, bins: int = BINS
     In the first ``bins`` rounds a hash picks each member's bin, in the next
     ``bins`` rounds all members go to the round's own bin, so every bin fills.
     Values of later rounds are larger. A set leaves after the round that fills it.
+    ``bins`` is a power of two up to 1024.
     """
-    sketch = np.full((len(first) - 1, bins), np.iinfo(np.uint64).max)
-    flat, open_row = sketch.reshape(-1), np.diff(first) > 0
+    empty = np.iinfo(np.uint64).max
+    sketch = np.full((len(first) - 1, bins), empty)
+    flat, open_bins = sketch.reshape(-1), np.full(len(first) - 1, bins)
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     for turn in range(2 * bins):
         if not len(row):
             break
         value = _mixed(members + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
         into = (value % np.uint64(bins)).astype(np.int64) if turn < bins else turn - bins
-        np.minimum.at(flat, row * bins + into, (value >> np.uint64(9)) + np.uint64(turn << 55))
-        open_row = open_row & (sketch == np.iinfo(np.uint64).max).any(axis=1)
-        left = open_row[row]
+        at = row * bins + into
+        filled = np.unique(at[flat[at] == empty]) // bins
+        np.minimum.at(flat, at, (value >> np.uint64(12)) + np.uint64(turn << 52))
+        open_bins -= np.bincount(filled, minlength=len(open_bins))
+        left = open_bins[row] > 0
         members, row = members[left], row[left]
     return sketch
 
@@ -95,9 +104,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column("doc"), pa.array(np.diff(first), pa.int64()),
             pa.array([k.tobytes() for k in key], pa.binary()),
             pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * BANDS, pa.int32()),
-                                     pa.array(bands.ravel().view(np.int64))),
-            pa.array([s.tobytes() for s in sketch.astype(np.uint8)], pa.binary())],
-            ["doc", "n_shingles", "set_key", "bands", "marks"])
+                                     pa.array(bands.ravel().view(np.int64)))],
+            ["doc", "n_shingles", "set_key", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +116,17 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc", "members"])
 
 
+def _crowd_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte for each bin of the longer sketches of full sets."""
+    for batch in batches:
+        for part in (batch.slice(i, SKETCHED_SETS) for i in range(0, batch.num_rows, SKETCHED_SETS)):
+            sets = part.column("members")
+            first = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))])
+            sketch = similarity_sketches(sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64), first, CROWD_BINS)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc"), pa.array([s.tobytes() for s in sketch.astype(np.uint8)], pa.binary())], ["doc", "marks"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("doc").alias("a"), F.col("members").alias("of_a"))
@@ -126,7 +145,9 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
     """
     doc, group = crowd["doc"].to_numpy(), crowd["component"].to_numpy()
     part = crowd["part"].to_numpy()
-    marks = np.frombuffer(b"".join(crowd["marks"].to_pylist()), np.uint8).reshape(len(doc), BINS)
+    two_parts = part.min() < part.max()
+    marks = np.frombuffer(b"".join(crowd["marks"].to_pylist()), np.uint8).reshape(len(doc), CROWD_BINS)
+    early = np.ascontiguousarray(marks[:, :FIRST_BINS])
     names, size = np.unique(group, return_counts=True)
     # every pair has a member outside the largest component
     minor = np.flatnonzero(group != names[size.argmax()])
@@ -134,11 +155,12 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
     for i in minor:
         # a pair of two minor members is met twice and kept once; one within a part belongs to that part's own task
         other = (group != group[i]) & (best_only | (group == names[size.argmax()]) | (doc > doc[i]))
-        if len(set(part.tolist())) > 1:
+        if two_parts:
             other &= part != part[i]
         other = np.flatnonzero(other)
+        other = other[(early[other] == early[i]).sum(axis=1) >= FIRST_AGREEING]
         agreeing = (marks[other] == marks[i]).sum(axis=1)
-        near = other[agreeing >= LEAST_AGREEING_BINS]
+        near = other[agreeing >= CROWD_AGREEING]
         if best_only and len(near):
             near = other[[agreeing.argmax()]]
         a.append(np.minimum(doc[near], doc[i]))
@@ -147,14 +169,16 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
                      "b": np.concatenate(b) if b else np.zeros(0, np.int64)})
 
 
-def _between(members: DataFrame, nodes: DataFrame, found: DataFrame, best_only: bool) -> DataFrame:
+def _between(members: DataFrame, sets: DataFrame, found: DataFrame, best_only: bool) -> DataFrame:
     """Distinct candidates (a, b) of a common band that ``found`` has in different components."""
     placed = (members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = checkpointed(placed.join(mixed, "band").select("band", "doc", "crowd", "component"))
+    marks = sets.join(placed.select("doc").distinct(), "doc", "left_semi").mapInArrow(_crowd_marks, "doc long, marks binary")
     # a crowd in several parts meets itself in every pair of parts
     parts = F.ceil(F.col("crowd") / CROWD).cast("int")
-    crowds = (placed.join(mixed, "band").join(nodes.select("doc", "marks"), "doc")
+    crowds = (placed.join(marks, "doc")
               .withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
               .select("band", F.least("part", "with").alias("x"), F.greatest("part", "with").alias("y"),
@@ -181,9 +205,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     texts = id_and_text(docs, id_col, text_col)
     rows = checkpointed(texts.mapInArrow(
-        _sketched, "doc long, n_shingles long, set_key binary, bands array<long>, marks binary"))
+        _sketched, "doc long, n_shingles long, set_key binary, bands array<long>"))
     nodes = (rows.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("set_key")
-             .agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks")))
+             .agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")))
     nodes = checkpointed(nodes)
     banded = nodes.select("doc", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.count("*").alias("crowd"), F.min("doc").alias("first"),
@@ -199,7 +223,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     tested, best_only = leads, True
     while True:
-        pairs = checkpointed(_between(members, nodes, found, best_only).join(tested, ["a", "b"], "left_anti"))
+        pairs = checkpointed(_between(members, sets, found, best_only).join(tested, ["a", "b"], "left_anti"))
         more = checkpointed(_confirmed(pairs, sets))
         progress = not more.isEmpty()
         if progress:
