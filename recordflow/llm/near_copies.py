@@ -27,11 +27,11 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
 
-#: Members of a crowded band are compared by longer sketches, one byte a bin: first in
-#: their first bins, then in all. A pair that agrees in fewer bins is given up; each
-#: bound lies over four standard deviations below the least similarity.
-FIRST_BINS, FIRST_AGREEING = 128, 76
-CROWD_BINS, CROWD_AGREEING = 1024, 707
+#: Members of a crowded band are compared by sketches of one byte a bin: short ones to find
+#: best partners, long ones to find all pairs. A pair that agrees in fewer bins is given up;
+#: each bound lies over four standard deviations below the least similarity.
+SHORT_BINS, SHORT_AGREEING = 128, 76
+LONG_BINS, LONG_AGREEING = 1024, 707
 
 #: Sets that are sketched at a time.
 SKETCHED_SETS = 1000
@@ -116,13 +116,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc", "members"])
 
 
-def _crowd_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One byte for each bin of the longer sketches of full sets."""
+def _crowd_marks(batches: Iterator[pa.RecordBatch], bins: int) -> Iterator[pa.RecordBatch]:
+    """Sketches of full sets, one byte a bin."""
     for batch in batches:
         for part in (batch.slice(i, SKETCHED_SETS) for i in range(0, batch.num_rows, SKETCHED_SETS)):
             sets = part.column("members")
             first = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))])
-            sketch = similarity_sketches(sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64), first, CROWD_BINS)
+            sketch = similarity_sketches(sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64), first, bins)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc"), pa.array([s.tobytes() for s in sketch.astype(np.uint8)], pa.binary())], ["doc", "marks"])
 
@@ -146,8 +146,8 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
     doc, group = crowd["doc"].to_numpy(), crowd["component"].to_numpy()
     part = crowd["part"].to_numpy()
     two_parts = part.min() < part.max()
-    marks = np.frombuffer(b"".join(crowd["marks"].to_pylist()), np.uint8).reshape(len(doc), CROWD_BINS)
-    early = np.ascontiguousarray(marks[:, :FIRST_BINS])
+    marks = np.frombuffer(b"".join(crowd["marks"].to_pylist()), np.uint8).reshape(len(doc), -1)
+    early = np.ascontiguousarray(marks[:, :SHORT_BINS])  # a fair share of a long sketch's bins
     names, size = np.unique(group, return_counts=True)
     # every pair has a member outside the largest component
     minor = np.flatnonzero(group != names[size.argmax()])
@@ -158,9 +158,9 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
         if two_parts:
             other &= part != part[i]
         other = np.flatnonzero(other)
-        other = other[(early[other] == early[i]).sum(axis=1) >= FIRST_AGREEING]
+        other = other[(early[other] == early[i]).sum(axis=1) >= SHORT_AGREEING]
         agreeing = (marks[other] == marks[i]).sum(axis=1)
-        near = other[agreeing >= CROWD_AGREEING]
+        near = other[agreeing >= (SHORT_AGREEING if best_only else LONG_AGREEING)]
         if best_only and len(near):
             near = other[[agreeing.argmax()]]
         a.append(np.minimum(doc[near], doc[i]))
@@ -175,7 +175,8 @@ def _between(members: DataFrame, sets: DataFrame, found: DataFrame, best_only: b
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = checkpointed(placed.join(mixed, "band").select("band", "doc", "crowd", "component"))
-    marks = sets.join(placed.select("doc").distinct(), "doc", "left_semi").mapInArrow(_crowd_marks, "doc long, marks binary")
+    marks = sets.join(placed.select("doc").distinct(), "doc", "left_semi").mapInArrow(
+        lambda batches: _crowd_marks(batches, SHORT_BINS if best_only else LONG_BINS), "doc long, marks binary")
     # a crowd in several parts meets itself in every pair of parts
     parts = F.ceil(F.col("crowd") / CROWD).cast("int")
     crowds = (placed.join(marks, "doc")
@@ -218,20 +219,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     leads = leads.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sets = checkpointed(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
                         .mapInArrow(_full_sets, "doc long, members array<long>"))
-    links = checkpointed(_confirmed(leads, sets))
-    found = connected_components(links, "a", "b")
+    found = connected_components(checkpointed(_confirmed(leads, sets)), "a", "b")
 
-    tested, best_only = leads, True
-    while True:
+    tested = leads
+    for best_only in (True, False):  # crowds merge by best partners before all pairs left between components are tried
         pairs = checkpointed(_between(members, sets, found, best_only).join(tested, ["a", "b"], "left_anti"))
         more = checkpointed(_confirmed(pairs, sets))
-        progress = not more.isEmpty()
-        if progress:
-            links = links.unionByName(more)
-            found = connected_components(links, "a", "b")
-        if not best_only:
-            break
-        tested, best_only = tested.unionByName(pairs), progress  # at last, all pairs still between components
+        tested = tested.unionByName(pairs)
+        if not more.isEmpty():
+            stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            found = connected_components(stars.unionByName(more), "a", "b")
 
     component = (nodes.join(found.withColumnRenamed("node", "doc"), "doc", "left")
                  .select("set_key", F.coalesce("component", "doc").alias("component")))
