@@ -141,13 +141,17 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
     """Pairs of one band between different components whose sketches agree well enough.
 
     With ``best_only``, each member outside the largest component names only the
-    other member that its sketch agrees with most.
+    other member that its sketch agrees with most. Otherwise a pair that meets in
+    several bands is named in the first of them alone.
     """
     doc, group = crowd["doc"].to_numpy(), crowd["component"].to_numpy()
     part = crowd["part"].to_numpy()
     two_parts = part.min() < part.max()
     marks = np.frombuffer(b"".join(crowd["marks"].to_pylist()), np.uint8).reshape(len(doc), -1)
     early = np.ascontiguousarray(marks[:, :SHORT_BINS])  # a fair share of a long sketch's bins
+    band, bands = crowd["band"][0].as_py(), None
+    if not best_only:
+        bands = crowd["bands"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(doc), BANDS)
     names, size = np.unique(group, return_counts=True)
     # every pair has a member outside the largest component
     minor = np.flatnonzero(group != names[size.argmax()])
@@ -163,13 +167,15 @@ def _across(crowd: pa.Table, best_only: bool) -> pa.Table:
         near = other[agreeing >= (SHORT_AGREEING if best_only else LONG_AGREEING)]
         if best_only and len(near):
             near = other[[agreeing.argmax()]]
+        elif len(near):
+            near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band]
         a.append(np.minimum(doc[near], doc[i]))
         b.append(np.maximum(doc[near], doc[i]))
     return pa.table({"a": np.concatenate(a) if a else np.zeros(0, np.int64),
                      "b": np.concatenate(b) if b else np.zeros(0, np.int64)})
 
 
-def _between(members: DataFrame, sets: DataFrame, found: DataFrame, best_only: bool) -> DataFrame:
+def _between(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataFrame, best_only: bool) -> DataFrame:
     """Distinct candidates (a, b) of a common band that ``found`` has in different components."""
     placed = (members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
@@ -177,13 +183,15 @@ def _between(members: DataFrame, sets: DataFrame, found: DataFrame, best_only: b
     placed = checkpointed(placed.join(mixed, "band").select("band", "doc", "crowd", "component"))
     marks = sets.join(placed.select("doc").distinct(), "doc", "left_semi").mapInArrow(
         lambda batches: _crowd_marks(batches, SHORT_BINS if best_only else LONG_BINS), "doc long, marks binary")
+    if not best_only:
+        marks = marks.join(nodes.select("doc", "bands"), "doc")
     # a crowd in several parts meets itself in every pair of parts
     parts = F.ceil(F.col("crowd") / CROWD).cast("int")
     crowds = (placed.join(marks, "doc")
               .withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
               .select("band", F.least("part", "with").alias("x"), F.greatest("part", "with").alias("y"),
-                      "doc", "component", "marks", "part"))
+                      *marks.columns, "component", "part"))
     return crowds.groupBy("band", "x", "y").applyInArrow(
         lambda crowd: _across(crowd, best_only), "a long, b long").distinct()
 
@@ -223,7 +231,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     tested = leads
     for best_only in (True, False):  # crowds merge by best partners before all pairs left between components are tried
-        pairs = checkpointed(_between(members, sets, found, best_only).join(tested, ["a", "b"], "left_anti"))
+        pairs = checkpointed(_between(members, nodes, sets, found, best_only).join(tested, ["a", "b"], "left_anti"))
         more = checkpointed(_confirmed(pairs, sets))
         tested = tested.unionByName(pairs)
         if not more.isEmpty():
