@@ -15,15 +15,26 @@ from recordflow.llm.frames import id_and_text
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 
+#: Characters of an account number, by the country it begins with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_LENGTHS.items())
+
 #: Possessive quantifiers match the same as greedy ones here, since nothing that
 #: they could give back would let the rest match; they keep long runs linear.
 #: An address can only start where its run of local characters starts.
+#: An account number is matched by its first four characters and read ahead as
+#: group 1, so that one which begins inside a wrong candidate is tried as well.
 PATTERNS = {
     "email": f"(?:\\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++",
     "ip": "[0-9]++\\.[0-9]++\\.[0-9]++\\.[0-9]++",
     "card": "[0-9](?:[ -]?+[0-9])++",
     "phone": "\\+[0-9][ ().0-9-]+[0-9]",
-    "iban": "\\b[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+\\b",
+    "iban": f"\\b(?=({_IBAN})\\b)[A-Z]{{2}}[0-9]{{2}}",
 }
 #: A text without a match of its kind's hint has no match of the pattern either.
 HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": "\\+[0-9]", "iban": "[A-Z]{2}[0-9]{2}"}
@@ -83,22 +94,26 @@ def _findings(kind: str, text: Column, near: int) -> Column:
     pattern = F.lit(PATTERNS[kind])
 
     def spans(parts):
-        found, between = parts["found"], parts["between"]
+        found, between, whole = parts["found"], parts["between"], parts["whole"]
         ends = F.aggregate(
             F.transform(found, lambda m, i: F.length(F.get(between, i)) + F.length(m)), F.array(F.lit(0)),
             lambda ends, n: F.concat(ends, F.array(F.element_at(ends, -1) + n)))
 
-        def span(m, i, end):
+        def span(m, i, matched):
+            text = F.get(whole, i)
+            ahead = F.length(text) - F.length(m)
+            end = matched + ahead
             beside = F.concat_ws(" ", F.right(F.get(between, i), F.lit(near)),
-                                 F.left(F.get(between, i + 1), F.lit(near)))
+                                 F.substr(F.get(between, i + 1), ahead + 1, F.lit(near)))
             likelier = F.when(F.lower(beside).rlike(CONTEXT[kind]), 0.1).otherwise(0.0)
-            return F.struct((end - F.length(m)).alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
+            return F.struct((matched - F.length(m)).alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                             end.alias("end"), (F.lit(BASE_SCORE[kind]) + likelier).alias("score"),
-                            _valid(kind, m).alias("valid"))
+                            _valid(kind, text).alias("valid"))
 
         return _let(ends, lambda e: F.transform(found, lambda m, i: span(m, i, F.get(e, i + 1))))
 
     some = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+                    F.regexp_extract_all(text, pattern, F.lit(1 if kind == "iban" else 0)).alias("whole"),
                     F.split(text, PATTERNS[kind], -1).alias("between"))
     checked = F.filter(_let(some, spans), lambda s: s["valid"])
     return F.when(text.rlike(HINTS[kind]), checked)
@@ -110,9 +125,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Positions count code points, end exclusive. Kinds: ``email``, ``ip`` (parts
     up to 255), ``card`` (12 to 19 digits that pass Luhn's check), ``phone`` (9
-    to 15 digits) and ``iban`` (remainder 1 modulo 97). A span that fails its
-    check is dropped without a second try inside it. Spans of different kinds
-    may overlap. ``score`` rises by 0.1 when a context word lies within ``near``
+    to 15 digits) and ``iban`` (its country's length and remainder 1 modulo 97).
+    A span that fails its check is dropped; only for ``iban`` are others inside
+    it tried. Spans of different kinds may overlap. ``score`` rises by 0.1 when a context word lies within ``near``
     characters. NULL and empty texts have no findings; repeated rows and NULL
     ids give a row each.
     """

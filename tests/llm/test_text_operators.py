@@ -62,6 +62,17 @@ def test_personal_data_spans_and_checks(spark):
     assert not any(v for k, v in found.items() if k != 1)
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # published example numbers in made-up sentences
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    texts = [f"{british} BIC WESTGB2L", f"{british} The bank", f"{british} 2024 7", f"{british} {german} {german}",
+             f"London SE12 {british}", f"{british}X", f"é {german}. BIC"]
+    rows = [(i, text, "s") for i, text in enumerate(texts)]
+    found = {r["doc_id"]: [texts[r["doc_id"]][f["start"]:f["end"]] for f in r["findings"] if f["kind"] == "iban"]
+             for r in personal_data(frame(spark, rows)).collect()}
+    assert [found[i] for i in range(7)] == [[british]] * 3 + [[british, german, german], [british], [], [german]]
+
+
 def test_token_counts_match_a_search_per_word(spark):
     pieces = read_pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
     counter = UnigramCounter(pieces)
