@@ -3,7 +3,8 @@
 The distinct words of a slice of texts go into a trie. For every node, from the
 root down, the best segmentation of its prefix is computed once from those of
 its ancestors, so words share the work of their common beginnings. A word's last
-node then holds its token count, and a text has the sum over its words.
+node then holds its token count, and a text has the sum over its words. Long
+words share little, so they are searched one after another instead.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from recordflow.llm.words import read_words, word_digests
 #: Marks the start of a word in the vocabulary.
 WORD_START = "▁".encode()
 
-#: Longer words count as several, cut after so many bytes.
-LONGEST_WORD = 96
+#: Words of more bytes stay out of the trie.
+TRIE_BYTES = 96
+
+#: Bytes of long words whose pieces are looked up at a time.
+BLOCK_BYTES = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,8 +75,65 @@ class UnigramCounter:
     def _slot(keys: np.ndarray) -> np.ndarray:
         return ((keys ^ (keys >> np.uint64(29))) * _BASE) >> np.uint64(42)
 
+    def _known(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which digests are those of pieces, and of which."""
+        maybe = np.flatnonzero(self.hint[self._slot(digests)])
+        at = np.minimum(np.searchsorted(self.keys, digests[maybe]), len(self.keys) - 1)
+        real = self.keys[at] == digests[maybe]
+        return maybe[real], at[real]
+
     def count(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Tokens of the distinct words text[start:end], none longer than LONGEST_WORD."""
+        """Tokens of the distinct words text[start:end]."""
+        tokens, long = np.zeros(len(start), np.int64), end - start > TRIE_BYTES
+        tokens[~long] = self._count_short(text, start[~long], end[~long])
+        if long.any():
+            tokens[long] = self._count_long(text, start[long], end[long])
+        return tokens
+
+    def _pieces_within(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """End, size and score of every piece in ``part``, by end and size."""
+        values = part.astype(np.uint64) + np.uint64(1)
+        digests, found = np.zeros(len(part) + 1, np.uint64), []
+        for size in range(1, min(self.longest, len(part)) + 1):
+            digests = digests[:-1] * _BASE + values[size - 1:]
+            start, piece = self._known(digests)
+            found.append((start + size, np.full(len(start), size), self.scores[piece]))
+        end, size, score = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(end, kind="stable")
+        return end[order], size[order], score[order]
+
+    def _count_long(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[int]:
+        """Tokens of each word; the time grows with the bytes, however long a word is."""
+        head = np.array([256, *WORD_START], np.uint16)  # no piece has the value 256, so none spans two words
+        stream = np.concatenate([x for a, b in zip(start, end) for x in (head, text[a:b])])
+        after = np.cumsum(end - start + len(head))
+        begins, tokens = set((after - (end - start) - len(head) + 1).tolist()), []
+        ends = set(after.tolist())
+        scores, tallies = [0.0], [0]  # of the best segmentation up to each byte, from ``low`` on
+        low = 0
+        for a in range(0, len(stream), BLOCK_BYTES):
+            keep = min(self.longest, a)
+            scores, tallies, low = scores[a - keep - low:], tallies[a - keep - low:], a - keep
+            found = self._pieces_within(stream[low:a + BLOCK_BYTES])
+            new = np.searchsorted(found[0], keep, "right")
+            pieces = zip(*(x[new:].tolist() for x in found))
+            at, size, value = next(pieces, (0, 0, 0.0))
+            for i in range(keep + 1, min(len(stream) - low, keep + BLOCK_BYTES) + 1):
+                score, tally = scores[-1] + self.byte_score, tallies[-1] + 1
+                while at == i:
+                    other, fewer = scores[i - size] + value, tallies[i - size] + 1
+                    if other > score or other == score and fewer < tally:
+                        score, tally = other, fewer
+                    at, size, value = next(pieces, (0, 0, 0.0))
+                if low + i in begins:
+                    score, tally = 0.0, 0
+                elif low + i in ends:
+                    tokens.append(tally)
+                scores.append(score)
+                tallies.append(tally)
+        return tokens
+
+    def _count_short(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         tokens = np.full(len(start), self.root[-1][1], np.int64)
         # for each depth: score, tokens, digest and parent of its nodes
         levels = [(np.array([s]), np.array([t]), np.array([d], np.uint64), np.zeros(1, np.int64)) for s, t, d in self.root]
@@ -94,10 +155,7 @@ class UnigramCounter:
             for size in range(1, min(self.longest, len(levels)) + 1):
                 level = levels[-size]
                 piece = digest - level[2][above] * power[size]
-                maybe = np.flatnonzero(self.hint[self._slot(piece)])
-                at = np.minimum(np.searchsorted(self.keys, piece[maybe]), len(self.keys) - 1)
-                real = self.keys[at] == piece[maybe]
-                maybe, at = maybe[real], at[real]
+                maybe, at = self._known(piece)
                 other, fewer = level[0][above[maybe]] + self.scores[at], level[1][above[maybe]] + 1
                 better = (other > score[maybe]) | ((other == score[maybe]) & (fewer < tally[maybe]))
                 score[maybe[better]], tally[maybe[better]] = other[better], fewer[better]
@@ -107,31 +165,20 @@ class UnigramCounter:
             depth += 1
 
 
-def _parted(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words cut after every LONGEST_WORD bytes, and the word each part is of."""
-    parts = (end - start + LONGEST_WORD - 1) // LONGEST_WORD
-    of = np.repeat(np.arange(len(start)), parts)
-    start = start[of] + (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_WORD
-    return start, np.minimum(start + LONGEST_WORD, end[of]), of
-
-
 def token_counts(docs: DataFrame, pieces: dict[bytes, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` of every row.
 
     Words are separated by ASCII white space, and each begins with the
-    vocabulary's word mark. A word of over 96 bytes counts as several. NULL and
-    empty texts have no tokens.
+    vocabulary's word mark. NULL and empty texts have no tokens.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = UnigramCounter(pieces)
         for batch in small_batches(batches, limit=32 << 20):  # larger slices share more words
             words = read_words(batch.column("text"))
-            document = words.document
             counts = words.counts
-            words.start, words.end, of = _parted(words.start, words.end)
             _, first, which = np.unique(word_digests(words), return_index=True, return_inverse=True)
             tokens = counter.count(words.text, words.start[first], words.end[first])[which]
-            total = np.bincount(document[of], tokens, minlength=len(counts)).astype(np.int64)
+            total = np.bincount(words.document, tokens, minlength=len(counts)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(total)], ["doc_id", "n_words", "n_tokens"])
 

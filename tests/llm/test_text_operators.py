@@ -73,7 +73,7 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert [found[i] for i in range(7)] == [[british]] * 3 + [[british, german, german], [british], [], [german]]
 
 
-def test_token_counts_match_a_search_per_word(spark):
+def test_token_counts_match_a_search_per_word(spark, monkeypatch):
     pieces = read_pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
     counter = UnigramCounter(pieces)
 
@@ -86,12 +86,22 @@ def test_token_counts_match_a_search_per_word(spark):
             states.append(max(options, key=lambda o: (o[0], -o[1])))
         return states[-1][1]
 
+    rng = random.Random(9)  # long words are made up
+    long = ["https://example.org/" + "/".join(rng.choices(["internationalization", "of", "the-words", "%20"], k=60)),
+            "".join(rng.choices("漢字仮名交じり文の例です。", k=300)), "é" + "-" * 700, "a" * 96, "b" * 97,
+            "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", k=900))]
     rows = random_documents(4, 40) + [(500, "internationalization straße 漢字 😀 the", "s")]
+    rows += [(501 + i, f"the {word} end", "s") for i, word in enumerate(long)] + [(520, " ".join(long), "s")]
     got = {r["doc_id"]: r for r in token_counts(frame(spark, rows), pieces).collect()}
     for doc, text, _ in rows:
         assert got[doc]["n_tokens"] == sum(best(w.encode()) for w in words(text))
     assert token_counts(frame(spark, ODD), pieces).count() == len(ODD)
 
+    monkeypatch.setattr("recordflow.llm.token_counts.BLOCK_BYTES", 50)  # words go on over many blocks
+    texts = [np.frombuffer(word.encode(), np.uint8) for word in long]
+    end = np.cumsum([len(t) for t in texts])
+    assert counter.count(np.concatenate(texts), np.append(0, end[:-1]), end).tolist() == [best(w.encode()) for w in long]
+
 
 def test_corpus_tokenizer_gives_the_tokenizers_own_ids(ranks):
     tokenizer = Tokenizer.from_file(BPE)
