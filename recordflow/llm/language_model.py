@@ -1,12 +1,15 @@
 """Log probabilities of whole texts under a hashed maximum-entropy model.
 
-A token's probability is that of its class given the tokens before it, times its
-share within the class. Classes follow word endings. The first factor is a
+A token's probability is that of its class given the tokens before it, times that
+of the token given its class and the tokens before it. Classes follow word endings. The first factor is a
 softmax over the classes whose features are the previous word, the classes of
 the two previous tokens and the word before the previous one, hashed into a
 table of weights. Tasks take gradient steps on their own documents from common
 weights, the results are averaged, and the next round goes on from there. The
-second factor comes from exact word counts over all training documents.
+second factor comes from counts over all training documents: how often each token
+follows the previous word, how often it follows the word before that, and how
+often it occurs at all. These counts lie in blocks, and their number grows with
+the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from recordflow.llm.frames import SLICE_BYTES, checkpointed, id_and_text, small_batches, text_groups
 from recordflow.llm.packed import pack, pack_sorted, range_cuts, unpack, unpack_sorted
-from recordflow.llm.words import LOWER, read_words, word_digests
+from recordflow.llm.words import LOWER, _mixed, read_words, word_digests
 
 #: The last class holds the end of a text alone.
 CLASSES = 32
@@ -29,6 +32,13 @@ _END = np.uint64(0x5851F42D4C957F00 | CLASSES - 1)
 PREVIOUS, PAIRS, SKIPPED = 4096, CLASSES * CLASSES, 2048
 FEATURES = PREVIOUS + PAIRS + SKIPPED
 
+#: Bits for the token in the key of a token with its context. The context has as many as the
+#: number of blocks asks for, so that few contexts share a key at any size.
+TOKEN_BITS, CONTEXT_BITS = 20, 23
+
+#: What the shares without a context weigh against the counts after a skipped and after a previous word.
+SKIPPED_PRIOR, PREVIOUS_PRIOR = 1000.0, 200.0
+
 #: Tokens per gradient step, and rounds of averaging. Each round reads its own share of the documents.
 STEP_TOKENS, ROUNDS = 1 << 16, 3
 
@@ -46,14 +56,45 @@ def read_tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(digests, words.first[1:], _END), words.first + np.arange(len(words.first))
 
 
-def _features(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Three rows of the weight table for each token, and its class."""
-    kind = (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
+def _before(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each token, and the one before that."""
     one, two = np.zeros_like(tokens), np.zeros_like(tokens)  # 0 before the start of a text
     one[1:], two[2:] = tokens[:-1], tokens[:-2]
     starts = first[:-1]
     one[starts] = two[starts] = 0
-    two[np.minimum(starts + 1, len(tokens) - 1)] = 0
+    second = starts + 1
+    two[second[second < len(tokens)]] = 0
+    return one, two
+
+
+def _context_keys(tokens: np.ndarray, first: np.ndarray, blocks: int) -> np.ndarray:
+    """Keys of all tokens after their skipped words, then of all after their previous words.
+
+    The context and the token's class make the high bits, the token itself the low ones.
+    """
+    free = np.uint64(64 - min(64 - TOKEN_BITS, CONTEXT_BITS + (blocks - 1).bit_length()))
+    one, two = _before(tokens, first)
+    kind, token = tokens & np.uint64(CLASSES - 1), tokens >> np.uint64(64 - TOKEN_BITS)
+    return np.concatenate([_mixed((word & ~np.uint64(2 * CLASSES - 1)) + kind + np.uint64(which * CLASSES)) >> free
+                           << np.uint64(TOKEN_BITS) | token for which, word in enumerate((two, one))])
+
+
+def _context_cuts(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """As :func:`range_cuts` for ascending keys, with all keys of a context in one block."""
+    free = np.uint64(64 - min(64 - TOKEN_BITS, CONTEXT_BITS + (blocks - 1).bit_length()))
+    return range_cuts(keys >> np.uint64(TOKEN_BITS) << free, blocks)
+
+
+def _context_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each context begins in ascending keys."""
+    context = keys >> np.uint64(TOKEN_BITS)
+    return np.flatnonzero(np.diff(context, prepend=~context[:1]))
+
+
+def _features(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Three rows of the weight table for each token, and its class."""
+    kind = (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
+    one, two = _before(tokens, first)
     low = np.uint64(CLASSES - 1)
     rows = np.stack([(one >> np.uint64(20)) % np.uint64(PREVIOUS),
                      PREVIOUS + (one & low) * np.uint64(CLASSES) + (two & low),
@@ -115,33 +156,45 @@ def _trained(texts: DataFrame) -> np.ndarray:
 
 def _counted(blocks: int):
     def count(texts: pa.Table) -> pa.Table:
-        """Distinct tokens of a group and how often its training texts have them."""
+        """Distinct tokens of a group, alone and with their contexts, and how often its training texts have them."""
         tokens, first = read_tokens(texts["text"])
         learned = np.repeat(~texts["held_out"].to_numpy(), np.diff(first))
-        distinct, which = np.unique(tokens, return_inverse=True)
-        counts = np.bincount(which[learned], minlength=len(distinct)).astype(np.uint64)
-        cuts = range_cuts(distinct, blocks)
-        parts = [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-        return pa.table({
-            "block": pa.array([b for b, _, _ in parts], pa.int32()),
-            "sender": pa.array([texts["group"][0].as_py()] * len(parts), pa.int32()),
-            "tokens": pa.array([pack_sorted(distinct[x:y]) for _, x, y in parts], pa.binary()),
-            "counts": pa.array([pack(counts[x:y]) for _, x, y in parts], pa.binary())})
+        sent = {"block": pa.array(range(blocks), pa.int32()),
+                "sender": pa.array([texts["group"][0].as_py()] * blocks, pa.int32())}
+        for name, values, mask, cut in (("tokens", tokens, learned, range_cuts),
+                                        ("keys", _context_keys(tokens, first, blocks), np.tile(learned, 2), _context_cuts)):
+            distinct, which = np.unique(values, return_inverse=True)
+            counts = np.bincount(which[mask], minlength=len(distinct)).astype(np.uint64)
+            cuts = cut(distinct, blocks)
+            sent[name] = pa.array([pack_sorted(distinct[x:y]) for x, y in zip(cuts, cuts[1:])], pa.binary())
+            sent[f"{name}_counts"] = pa.array([pack(counts[x:y]) for x, y in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table(sent)
     return count
 
 
-def _summed(sent: pa.Table) -> pa.Table:
-    """For one block of tokens: counts over all groups, for each sender, and totals by class on one row."""
-    tokens = [unpack_sorted(x.as_py()) for x in sent["tokens"]]
-    counts = np.concatenate([unpack(x.as_py()) for x in sent["counts"]])
-    distinct, which = np.unique(np.concatenate(tokens), return_inverse=True)
+def _totals(sent: pa.Table, name: str) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, list[np.ndarray]]:
+    """What each sender has, all distinct values, their counts over all senders, and these for each sender."""
+    values = [unpack_sorted(x.as_py()) for x in sent[name]]
+    counts = np.concatenate([unpack(x.as_py()) for x in sent[f"{name}_counts"]])
+    distinct, which = np.unique(np.concatenate(values), return_inverse=True)
     total = np.bincount(which, counts, minlength=len(distinct)).astype(np.uint64)
+    return values, distinct, total, np.split(total[which], np.cumsum([len(v) for v in values])[:-1])
+
+
+def _summed(sent: pa.Table) -> pa.Table:
+    """For one block: counts over all groups, for each sender, and totals by class on one row."""
+    keys, every, total, after = _totals(sent, "keys")
+    start = _context_starts(every)
+    context, size = every[start] >> np.uint64(TOKEN_BITS), np.add.reduceat(total, start) if len(start) else total
+    sizes = [size[np.searchsorted(context, k[_context_starts(k)] >> np.uint64(TOKEN_BITS))] for k in keys]
+    tokens, distinct, total, counts = _totals(sent, "tokens")
     kind = (distinct & np.uint64(CLASSES - 1)).astype(np.int64)
     stats = [np.bincount(kind, x, minlength=CLASSES).astype(np.int64).tolist() for x in (total, total > 0)]
     rest = [None] * (len(tokens) - 1)
     return pa.table({
         "group": sent["sender"], "block": sent["block"],
-        "counts": pa.array([pack(c) for c in np.split(total[which], np.cumsum([len(t) for t in tokens])[:-1])], pa.binary()),
+        **{name: pa.array([pack(x) for x in parts], pa.binary())
+           for name, parts in (("counts", counts), ("after", after), ("contexts", sizes))},
         "used": pa.array([stats[0], *rest], pa.list_(pa.int64())), "known": pa.array([stats[1], *rest], pa.list_(pa.int64()))})
 
 
@@ -155,15 +208,16 @@ def language_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     with 0.5 added to each count) and ``score`` (log10 probability under the model).
 
     NULL and empty texts are an end alone. A NULL ``held_out`` counts as false.
-    Repeated rows are learned from and scored each.
+    Repeated rows are learned from and scored each. A token that was learned from
+    does not count as its own evidence after its context.
     """
     texts = id_and_text(docs, id_col, text_col, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     groups = text_groups(texts, group_bytes)
     weights = _trained(texts.where("NOT held_out"))
     texts = texts.withColumn("group", F.pmod(F.xxhash64("doc", "text"), F.lit(groups)).cast("int"))
     answers = checkpointed(
-        texts.groupBy("group").applyInArrow(_counted(groups), "block int, sender int, tokens binary, counts binary")
-        .groupBy("block").applyInArrow(_summed, "group int, block int, counts binary, used array<long>, known array<long>"))
+        texts.groupBy("group").applyInArrow(_counted(groups), "block int, sender int, tokens binary, tokens_counts binary, keys binary, keys_counts binary")
+        .groupBy("block").applyInArrow(_summed, "group int, block int, counts binary, after binary, contexts binary, used array<long>, known array<long>"))
     totals = (answers.where("used IS NOT NULL").select(F.posexplode(F.arrays_zip("used", "known")).alias("kind", "n"))
               .groupBy("kind").agg(F.sum("n.used").alias("used"), F.sum("n.known").alias("known")).collect())
     used, known = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -173,9 +227,11 @@ def language_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, first = read_tokens(texts["text"])
         distinct, which = np.unique(tokens, return_inverse=True)
-        count, cuts = np.zeros(len(distinct)), range_cuts(distinct, groups)
-        for block, values in zip(answers["block"].to_pylist(), answers["counts"].to_pylist()):
-            count[cuts[block]:cuts[block + 1]] = unpack(values)
+        keys, at = np.unique(_context_keys(tokens, first, groups), return_inverse=True)
+        answers = answers.sort_by("block")
+        count, after, size = (np.concatenate([unpack(x.as_py()) for x in answers[name]]).astype(np.float64)
+                              for name in ("counts", "after", "contexts"))
+        size = np.repeat(size, np.diff(_context_starts(keys), append=len(keys)))
         rows, kind = _features(tokens, first)
         of_class = np.concatenate([
             _class_logs(weights, rows[:, a:a + STEP_TOKENS])[np.arange(len(kind[a:a + STEP_TOKENS])), kind[a:a + STEP_TOKENS]]
@@ -184,13 +240,17 @@ def language_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         within = share - np.log10(used + 0.5 * (known + 1))[(distinct & np.uint64(CLASSES - 1)).astype(np.int64)]
         base = share - np.log10(used.sum() + 0.5 * (known.sum() + 1))
         n, rows = np.diff(first), len(texts)
+        own = np.repeat(~texts["held_out"].to_numpy(), n)
+        chance = 10 ** within[which]
+        for prior, key in zip((SKIPPED_PRIOR, PREVIOUS_PRIOR), np.split(at, 2)):
+            chance = (after[key] - own + prior * chance) / (size[key] - own + prior)
         add = lambda x: np.add.reduceat(x.astype(np.float64), first[:-1])
         return pa.table({
             "doc_id": texts["doc"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()),
             "n_known": pa.array(add((count > 0)[which]).astype(np.int64)),
             "train_tokens": pa.array(np.full(rows, int(used.sum()), np.int64)),
-            "base_score": pa.array(add(base[which])), "score": pa.array(add(within[which]) + add(of_class) / np.log(10))})
+            "base_score": pa.array(add(base[which])), "score": pa.array(add(np.log10(chance)) + add(of_class) / np.log(10))})
 
-    answers = answers.select(F.col("group").alias("to_group"), "block", "counts")
+    answers = answers.select(F.col("group").alias("to_group"), "block", "counts", "after", "contexts")
     return texts.groupBy("group").cogroup(answers.groupBy("to_group")).applyInArrow(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -208,6 +208,15 @@ def test_language_scores_count_exactly_and_beat_word_frequencies(spark):
     assert language_scores(frame(spark, ODD).limit(0), held).count() == 0
 
 
+def test_context_tells_words_of_one_ending_apart(spark):
+    rng = random.Random(10)
+    pairs = [("red", "cat"), ("blue", "rat"), ("old", "bat"), ("new", "hat")]
+    rows = [(i, " ".join(w for _ in range(50) for w in rng.choice(pairs)), "s") for i in range(200)]
+    scores = language_scores(frame(spark, rows), F.col("doc_id") % 5 == 1, group_bytes=20000).where("held_out").collect()
+    # the first word of a pair is one of four, the second follows from it
+    assert sum(r["score"] for r in scores) / len(scores) > 50 * 1.5 * math.log10(1 / 4)
+
+
 def test_labelled_sample_takes_bounded_texts_of_both_labels(spark):
     docs = spark.createDataFrame(
         [(i, f"text {i}", "x") for i in range(20)] + [(3, "text 3", "x"), (20, None, "x"), (21, "long " * 20, "x"), (None, "no id", "x")],
