@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from recordflow.llm.frames import checkpointed, id_and_text
+from recordflow.llm.frames import checkpointed, id_and_text, one_row_each
 
 #: Removed before texts are compared.
 BLANKS = "[\\x20\\x09-\\x0D]+"
@@ -57,8 +57,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that :func:`exact_copies` keeps."""
-    kept = exact_copies(docs, id_col, text_col).where("kept").select("doc_id", "text_sha256")
-    digest = F.sha2(without_blanks(F.coalesce(docs[text_col].cast("string"), F.lit(""))), 256)
-    same = docs[id_col].cast("long").eqNullSafe(kept["doc_id"]) & (digest == kept["text_sha256"])
-    return docs.join(kept, same, "left_semi")
+    """The rows of ``docs``, all columns unchanged, that :func:`exact_copies` keeps: one of each group.
+
+    Of rows repeated under one id, or without any, the longest original text stays.
+    """
+    def key(doc, digest):
+        return F.concat_ws(" ", digest, doc.cast("string"))
+
+    kept = exact_copies(docs, id_col, text_col).where("kept").select(key(F.col("doc_id"), F.col("text_sha256")).alias("key"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return one_row_each(docs, key(F.col(id_col).cast("long"), F.sha2(without_blanks(text), 256)),
+                        F.struct(F.char_length(text), F.xxhash64(text)), kept)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from recordflow.session import checkpoint_root
 
@@ -29,6 +29,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def one_row_each(docs: DataFrame, key: Column, rank: Column, kept: DataFrame) -> DataFrame:
+    """Of the rows of ``docs`` with each ``key`` in ``kept``, the one of the highest ``rank``, all columns unchanged.
+
+    Keys are never NULL. The join leaves rows of a key together, so choosing needs no shuffle of its own.
+    """
+    rows = docs.select(key.alias("key"), rank.alias("rank"), F.struct("*").alias("row"))
+    return rows.join(kept, "key", "left_semi").groupBy("key").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+
+
 def text_groups(texts: DataFrame, group_bytes: int) -> int:
     """How many groups of about ``group_bytes`` the whole texts make."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from recordflow.llm.frames import checkpointed, id_and_text, small_batches
+from recordflow.llm.frames import checkpointed, id_and_text, one_row_each, small_batches
 from recordflow.llm.words import LOWER, _mixed, read_words, sequence_digests, word_digests
 from recordflow.operators.components import connected_components
 
@@ -101,11 +101,11 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = _mixed(bands ^ sketch[:, i::BAND_BINS])
         rows = len(first) - 1
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc"), pa.array(np.diff(first), pa.int64()),
+            batch.column("doc"), batch.column("id"), pa.array(np.diff(first), pa.int64()),
             pa.array([k.tobytes() for k in key], pa.binary()),
             pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * BANDS, pa.int32()),
                                      pa.array(bands.ravel().view(np.int64)))],
-            ["doc", "n_shingles", "set_key", "bands"])
+            ["doc", "id", "n_shingles", "set_key", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +196,11 @@ def _between(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataF
         lambda crowd: _across(crowd, best_only), "a long, b long").distinct()
 
 
+def _node(doc: Column, text: Column) -> Column:
+    """Names a document by its id and text, so that those without an id or under a common one differ."""
+    return F.xxhash64(doc.cast("long"), F.coalesce(text.cast("string"), F.lit("")))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a similarity of 0.75 or more over five-word shingles.
 
@@ -204,19 +209,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     that one. ASCII letters compare in lower case.
 
     Equal sets are one node from the start. In every band each document is first
-    compared with two leaders of the band, the smallest id and the smallest hash,
+    compared with two leaders of the band, the smallest by either of two hashes,
     which links large groups without listing their pairs. Bands that then still
     hold several components are searched for links between these, in blocks.
 
     NULL, empty and blank texts have no shingles and are linked with nothing. A
-    NULL id never leads its group; a text that only rows with a NULL id have is
-    linked with nothing. Rows repeated under one id share one result.
+    NULL id leads a group only when no other id is in it; of several texts under
+    the leading id one is kept. Rows repeated under one id and text share one result.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    return _grouped(docs, id_col, text_col).drop("doc")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The result of :func:`near_copies` with ``doc``, the name of each row's document."""
+    texts = id_and_text(docs, id_col, text_col).select(
+        _node(F.col("doc"), F.col("text")).alias("doc"), F.col("doc").alias("id"), "text")
     rows = checkpointed(texts.mapInArrow(
-        _sketched, "doc long, n_shingles long, set_key binary, bands array<long>"))
-    nodes = (rows.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("set_key")
-             .agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")))
+        _sketched, "doc long, id long, n_shingles long, set_key binary, bands array<long>"))
+    nodes = (rows.where("n_shingles > 0").groupBy("set_key")
+             .agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"),
+                  F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "doc")).alias("lead")))
     nodes = checkpointed(nodes)
     banded = nodes.select("doc", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.count("*").alias("crowd"), F.min("doc").alias("first"),
@@ -239,17 +251,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             found = connected_components(stars.unionByName(more), "a", "b")
 
     component = (nodes.join(found.withColumnRenamed("node", "doc"), "doc", "left")
-                 .select("set_key", F.coalesce("component", "doc").alias("component")))
-    component_id = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc")).otherwise(F.col("doc"))
-    return (rows.select("doc", "n_shingles", "set_key").join(component, "set_key", "left")
-            .select(F.col("doc").alias("doc_id"), "n_shingles", component_id.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                 .select("set_key", "lead", F.coalesce("component", "doc").alias("component")))
+    leads = component.groupBy("component").agg(F.min("lead").alias("lead"))
+    component = component.select("set_key", "component").join(leads, "component").select("set_key", "lead")
+    alone = F.col("n_shingles") == 0
+    return (rows.select("doc", "id", "n_shingles", "set_key").join(component, "set_key", "left")
+            .select("doc", F.col("id").alias("doc_id"), "n_shingles",
+                    F.when(alone, F.col("id")).otherwise(F.col("lead.id")).alias("component_id"),
+                    (alone | (F.col("doc") == F.col("lead.doc"))).alias("kept")))
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that :func:`near_copies` keeps: one document of each group.
 
-    Rows with a NULL id stay while any of them is kept.
+    Of rows repeated under one id and text, one stays.
     """
-    kept = near_copies(docs, id_col, text_col).where("kept").select("doc_id")
-    return docs.join(kept, docs[id_col].cast("long").eqNullSafe(kept["doc_id"]), "left_semi")
+    kept = _grouped(docs, id_col, text_col).where("kept").select(F.col("doc").alias("key"))
+    return one_row_each(docs, _node(F.col(id_col), F.col(text_col)), F.lit(0), kept)

@@ -84,3 +84,20 @@ def test_filters_return_the_columns_of_their_input(spark, operator):
     kept = operator(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("operator", [without_exact_copies, without_near_copies])
+def test_filters_keep_one_of_repeated_rows(spark, operator):
+    text, other = " ".join(f"word{i}" for i in range(60)), "a text that only rows without an id have"
+    rows = [(1, text, "s"), (2, text, "s"), (3, "quite another text", "s"), (None, text, "s"), (None, other, "s")]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in operator(frame(spark, rows * 2)).collect()) == [
+        (0, other), (1, text), (3, "quite another text")]
+
+
+def test_near_copies_without_an_id_or_under_one_id_compete(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    for doc in (None, 5):
+        rows = [(doc, text, "s"), (doc, f"{text} more", "s"), (doc, "quite another text", "s")]
+        kept = [r["text"] for r in without_near_copies(frame(spark, rows)).collect()]
+        assert len(kept) == 2 and "quite another text" in kept
+    assert [r["doc_id"] for r in without_near_copies(frame(spark, [(None, text, "s"), (7, f"{text} more", "s")])).collect()] == [7]
