@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.llm.exact_copies import exact_copies, without_exact_copies
 from recordflow.llm.near_copies import near_copies, without_near_copies
@@ -72,6 +73,17 @@ def test_repeated_passages_match_a_scan_of_all_phrases(spark):
     assert removed > 0
 
 
+def test_texts_without_an_id_are_dealt_over_many_groups(spark):
+    rows = [(None, text, source) for _, text, source in random_documents(3)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions would be merged
+    try:
+        found = repeated_passages(frame(spark, rows), group_bytes=3000).select(F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(found) == len(rows) and len({r["part"] for r in found}) > 1
+
+
 @pytest.mark.parametrize("operator", [exact_copies, near_copies, repeated_passages])
 def test_odd_rows_keep_one_result_each_and_empty_tables_stay_empty(spark, operator):
     assert operator(frame(spark, ODD)).count() == len(ODD)
