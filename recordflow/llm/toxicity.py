@@ -26,7 +26,7 @@ WINDOW_WORDS, FIRST_LEVEL, SECOND_LEVEL = 8, 5, 19
 SAVINGS = (2, 3, 4, 6)
 #: Bytes of common words in either dictionary.
 COMMON_BYTES = 8000
-#: Bytes of a word's beginning that are compared between the classes.
+#: Bytes of a word's beginning that are compared between the classes; shorter words are compared whole.
 STEM_BYTES = 4
 #: Texts of each label to learn from, and the bytes none of them exceeds.
 PER_CLASS, TEXT_LIMIT = 4000, 20_000
@@ -83,9 +83,9 @@ def _in_context(texts):
     digests = word_digests(words)
     pairs, at = sequence_digests(digests, words.first, 2)
     word = at[np.unique(pairs, return_index=True)[1]] + 1
-    word = word[(words.end - words.start)[word] >= STEM_BYTES]
     text = np.concatenate([words.text, np.zeros(8, np.uint8)])
-    stem = sum(text[words.start[word] + i].astype(np.int64) << 8 * i for i in range(STEM_BYTES))
+    inside = lambda i: words.start[word] + i < words.end[word]  # a shorter word is its own stem
+    stem = sum(np.where(inside(i), text[words.start[word] + i], 0).astype(np.int64) << 8 * i for i in range(STEM_BYTES))
     return words, digests, word, stem
 
 

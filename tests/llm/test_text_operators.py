@@ -169,10 +169,10 @@ def test_templates_fold_branch_and_refuse():
             compile_template(wrong, {})
 
 
-def test_toxic_words_are_learned_and_found_in_held_out_texts(spark):
-    rng = random.Random(7)  # both vocabularies are made up
+@pytest.mark.parametrize("rude", [["grumblefax", "snorkwit", "blatherpod", "vexmonger"], ["zqk", "vxg", "kqz", "wjx"]])
+def test_toxic_words_are_learned_and_found_in_held_out_texts(spark, rude):
+    rng = random.Random(7)  # all vocabularies are made up
     usual = ["".join(rng.choices("aeiounrst", k=rng.randint(2, 8))) for _ in range(400)]
-    rude = ["grumblefax", "snorkwit", "blatherpod", "vexmonger"]
 
     def text(toxic):
         w = rng.choices(usual, k=80)
