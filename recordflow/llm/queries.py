@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from recordflow.llm.archives import marked_revisits, read_archives, write_archives
 from recordflow.llm.benchmark_leaks import benchmark_leaks
 from recordflow.llm.chat_format import format_conversations, read_conversations
 from recordflow.llm.exact_copies import exact_copies
@@ -17,9 +18,12 @@ from recordflow.llm.language_model import language_scores
 from recordflow.llm.near_copies import near_copies
 from recordflow.llm.packing import pack_documents, read_ranks
 from recordflow.llm.personal_data import personal_data
+from recordflow.llm.phrases import collocations
 from recordflow.llm.repeated_passages import repeated_passages
 from recordflow.llm.token_counts import read_pieces, token_counts
 from recordflow.llm.toxicity import ToxicityModel, labelled_sample, toxicity_scores, train_toxicity
+from recordflow.llm.whitening import whitened_embeddings
+from recordflow.session import new_work_folder
 
 #: Scores from here on count as toxic.
 TOXIC_SCORE = 0.7
@@ -117,3 +121,24 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group it belongs to by links of similarity 0.75 or more."""
     return near_copies(table(spark, data_dir, "documents"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its first eight uncorrelated components of equal variance."""
+    return whitened_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two or three words whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, what its record says after all pages are written to archives and read again."""
+    folder = new_work_folder(spark, "archives")
+    write_archives(marked_revisits(table(spark, data_dir, "pages")), folder)
+    page = lambda record: F.regexp_extract(record, "^<urn:page:(-?[0-9]+)>$", 1)
+    number = lambda record: F.when(page(record) != "", page(record).cast("long"))
+    return read_archives(spark, folder).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"), "problem")
