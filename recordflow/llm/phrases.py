@@ -4,8 +4,12 @@ Texts are parsed prefix-free: a chunk begins where the digest of the next words
 hits a trigger, so equal passages give equal chunks wherever they stand. A chunk
 runs on into the next one by one word less than the longest phrase, and only
 phrases that begin in its own words count, so each occurrence is counted once.
-Spark groups equal chunks into a dictionary with their frequencies; phrases are
-then read once per distinct chunk and weighted by its frequency.
+Each block of texts has a dictionary of its distinct chunks with their frequencies;
+phrases are read once per distinct chunk, weighted, and added up by Spark.
+
+Phrases of three words or more are counted only if the two phrases inside them that
+are one word shorter may be frequent. That is looked up in a bitmap of fixed size,
+which may let rare phrases pass but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -16,12 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from recordflow.llm.frames import checkpointed, gathered_batches, small_batches
+from recordflow.llm.frames import checkpointed, small_batches
 from recordflow.llm.words import LOWER, read_words, word_digests
 
 #: One of so many word sequences begins a new chunk.
 TRIGGER = 8
 
+#: The bitmap of frequent phrases has two to this power bits, or 8 MB.
+FILTER_BITS = 26
+
 _BREAK = 10  # a line feed stands for every byte that ends a piece
 PIECES = LOWER.copy()
 PIECES[[ord(c) for c in ".,;:!?\n\v\f\r"]] = _BREAK
@@ -30,12 +37,30 @@ PIECES[[ord(c) for c in ".,;:!?\n\v\f\r"]] = _BREAK
 def _slices(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """``text[start:end]`` for each pair, as strings."""
     offsets = np.concatenate([[0], np.cumsum(end - start)])
-    at = np.repeat(start - offsets[:-1], end - start) + np.arange(offsets[-1])
-    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text[at])])
+    out = np.empty(offsets[-1], np.uint8)
+    for a in range(0, len(start), 1 << 16):
+        part = slice(a, a + (1 << 16))
+        shift = np.repeat(start[part] - offsets[:-1][part], (end - start)[part])
+        low = offsets[a]
+        out[low:low + len(shift)] = text[shift + np.arange(low, low + len(shift))]
+    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(out)])
+
+
+def _sequences(digests: np.ndarray, size: int) -> np.ndarray:
+    """A digest of the ``size`` words from each word on. The last ones lack words."""
+    out = np.zeros(len(digests), np.uint64)
+    for i in range(size):
+        out[:len(digests) - i] = out[:len(digests) - i] * np.uint64(0x9E3779B97F4A7C15) + digests[i:]
+    return out ^ out >> np.uint64(29)
+
 
+def _bits(sequences: np.ndarray) -> np.ndarray:
+    """The bit of the filter that stands for each digest."""
+    return (sequences * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
-def _chunks(batch: pa.RecordBatch, overlap: int) -> pa.RecordBatch:
-    """The chunks of a batch of texts: language, words of their own, and the text with single spaces."""
+
+def _chunks(batch: pa.RecordBatch, overlap: int) -> pa.Table:
+    """The distinct chunks of a batch of texts: language, words of their own, the text with single spaces, frequency."""
     words = read_words(batch.column("text"), PIECES)
     count = len(words.start)
     # every word followed by one space
@@ -49,60 +74,73 @@ def _chunks(batch: pa.RecordBatch, overlap: int) -> pa.RecordBatch:
     begins[words.first[:-1][words.counts > 0]] = True
     piece_end = np.append(np.flatnonzero(begins)[1:], count)[np.cumsum(begins) - 1] if count else np.zeros(0, np.int64)
 
-    digests, window = word_digests(words), np.zeros(count, np.uint64)
-    for i in range(overlap):
-        window[:count - i] = window[:count - i] * np.uint64(0x9E3779B97F4A7C15) + digests[i:]
-    hit = (window >> np.uint64(40)) % np.uint64(TRIGGER) == 0
+    hit = (_sequences(word_digests(words), overlap) >> np.uint64(40)) % np.uint64(TRIGGER) == 0
     first = np.flatnonzero(begins | hit & (np.arange(count) + overlap < piece_end))
     following = np.append(first[1:], count)[:len(first)]
     last = np.minimum(following + overlap, piece_end[first])
-    return pa.RecordBatch.from_arrays(
-        [batch.column("lang").take(pa.array(words.document[first])), pa.array((following - first).astype(np.int32)),
-         _slices(spaced, after[first], after[last] - 1)], ["lang", "own", "chunk"])
+    found = pa.table({"lang": batch.column("lang").take(pa.array(words.document[first])), "own": following - first,
+                      "chunk": _slices(spaced, after[first], after[last] - 1)})
+    return found.group_by(["lang", "own", "chunk"]).aggregate([([], "count_all")])
 
 
-def _phrases(batch: pa.RecordBatch, longest: int) -> pa.Table:
-    """Weighted counts of all phrases that begin in the chunks' own words; an empty phrase counts the words."""
-    words = read_words(batch.column("chunk"))
+def _phrases(chunks: pa.Table, sizes: list[int], frequent: np.ndarray | None) -> pa.Table:
+    """Weighted counts of the phrases that begin in the chunks' own words; an empty phrase counts the words."""
+    words = read_words(chunks["chunk"])
     chunk, end = words.document, words.first[1:][words.document]
-    own = np.asarray(batch.column("own"))
+    own = np.asarray(chunks["own"])
     begins = np.flatnonzero(np.arange(len(chunk)) - words.first[:-1][chunk] < own[chunk])
-    starts, stops, of = [np.zeros(len(own), np.int64)], [np.zeros(len(own), np.int64)], [np.arange(len(own))]
-    for size in range(1, longest + 1):
+    tables = []
+    for size in sizes:
         at = begins[begins + size <= end[begins]]
-        starts.append(words.start[at])
-        stops.append(words.end[at + size - 1])
-        of.append(chunk[at])
-    of = np.concatenate(of)
-    times = np.asarray(batch.column("times"))[of]
-    times[:len(own)] *= own
-    found = pa.table({"lang": batch.column("lang").take(pa.array(of)), "times": times,
-                      "phrase": _slices(words.text, np.concatenate(starts), np.concatenate(stops))})
-    return found.group_by(["lang", "phrase"]).aggregate([("times", "sum")]).select(["lang", "phrase", "times_sum"])
+        if frequent is not None:
+            bit = _bits(_sequences(word_digests(words), size - 1))
+            known = frequent[bit >> 3] >> (bit & 7) & 1
+            at = at[(known[at] & known[at + 1]) == 1]
+        tables.append(pa.table({"lang": chunks["lang"].take(pa.array(chunk[at])), "times": np.asarray(chunks["count_all"])[chunk[at]],
+                                "phrase": _slices(words.text, words.start[at], words.end[at + size - 1])}))
+    if 1 in sizes:
+        tables.append(pa.table({"lang": chunks["lang"], "times": np.asarray(chunks["count_all"]) * own,
+                                "phrase": pa.array([""] * len(own), pa.string())}))
+    found = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("times", "sum")])
+    return found.select(["lang", "phrase", "times_sum"]).sort_by("phrase")
+
+
+def _counts(texts: DataFrame, sizes: list[int], frequent: np.ndarray | None = None) -> DataFrame:
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield from _phrases(_chunks(batch, max(1, sizes[-1] - 1)), sizes, frequent).to_batches(1 << 16)
 
+    return texts.mapInArrow(phrases, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
-def phrase_counts(docs: DataFrame, longest: int = 3, *, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang``, ``phrase`` and ``times``: how often each sequence of up to ``longest`` words occurs.
 
-    A to Z count as lower case. Words are separated by spaces and tabs; no phrase crosses one of ``.,;:!?`` or a
-    line break. The phrase ``''`` stands for the number of words. NULL texts count as empty, a NULL language is ``und``.
-    """
-    overlap = max(1, longest - 1)
+def _filter(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bitmap with the bits of all given phrases of ``size`` words. Spark builds it; the driver joins its parts."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = read_words(batch.column("phrase"))
+            yield pa.RecordBatch.from_arrays([pa.array(_bits(_sequences(word_digests(words), size))[words.first[:-1]])], ["bit"])
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield _chunks(batch, overlap)
+    parts = (phrases.select("phrase").where(F.size(F.split("phrase", " ")) == size).mapInArrow(bits, "bit long")
+             .groupBy(F.shiftright("bit", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")))
+    found = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for part, held in parts.collect():
+        found[part << 12:(part + 1) << 12] = np.frombuffer(held, np.uint8)
+    return found
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered_batches(batches, "chunk"):
-            yield from _phrases(batch, longest).sort_by("phrase").to_batches(1 << 16)
 
+def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, *, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``lang``, ``phrase`` and ``times`` of all sequences of up to ``longest`` words that occur ``least`` times or more.
+
+    A to Z count as lower case. Words are separated by spaces and tabs; no phrase crosses one of ``.,;:!?`` or a
+    line break. The phrase ``''`` stands for the number of words. NULL texts count as empty, a NULL language is ``und``.
+    """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    dictionary = (texts.mapInArrow(chunks, "lang string, own int, chunk string")
-                  .groupBy("lang", "own", "chunk").agg(F.count("*").alias("times")))
-    return (dictionary.mapInArrow(phrases, "lang string, phrase string, times long")
-            .groupBy("lang", "phrase").agg(F.sum("times").alias("times")))
+    often = (F.col("phrase") == "") | (F.col("times") >= least)
+    found = checkpointed(_counts(texts, [1, 2][:longest]).where(often))
+    for size in range(3, longest + 1):
+        found = found.unionByName(checkpointed(_counts(texts, [size], _filter(found, size - 1)).where(often)))
+    return found
 
 
 def _parts(phrase, size):
@@ -125,8 +163,7 @@ def collocations(docs: DataFrame, *, longest: int = 3, least: int = 10, top: int
     ranked by ``a``, then by the phrase's bytes. Texts without such phrases, and empty tables, add no rows. Counts are
     exact up to 10^15.
     """
-    counts = phrase_counts(docs, longest, text_col=text_col, lang_col=lang_col)
-    known = checkpointed(counts.where((F.col("phrase") == "") | (F.col("times") >= least)))
+    known = frequent_phrases(docs, longest, least, text_col=text_col, lang_col=lang_col)
     size = F.size(F.split("phrase", " "))
     candidates = known.select("lang", "phrase", F.col("times").alias("a"), size.alias("size")).where("size > 1")
 

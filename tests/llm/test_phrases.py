@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from recordflow.llm.phrases import collocations, phrase_counts
+from recordflow.llm.phrases import collocations, frequent_phrases
 from tests.llm.cases import ODD
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, score string, n string"
@@ -72,8 +72,8 @@ def test_collocations_match_counting_every_sequence(spark):
 def test_every_occurrence_is_counted_once(spark):
     rows = _documents(2)
     docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], SCHEMA).repartition(3)
-    got = {(r["lang"], r["phrase"]): r["times"] for r in phrase_counts(docs).where("phrase <> ''").collect()}
-    assert got == _counts(rows, 3)[0]
+    got = {(r["lang"], r["phrase"]): r["times"] for r in frequent_phrases(docs, 4, 1).where("phrase <> ''").collect()}
+    assert got == _counts(rows, 4)[0]
 
 
 def test_tables_without_phrases(spark):
