@@ -26,6 +26,9 @@ from recordflow.llm.words import LOWER, read_words, word_digests
 #: One of so many word sequences begins a new chunk.
 TRIGGER = 8
 
+#: Bytes of text that share a dictionary.
+BLOCK_BYTES = 2 << 20
+
 #: The bitmap of frequent phrases has two to this power bits, or 8 MB.
 FILTER_BITS = 26
 
@@ -107,7 +110,7 @@ def _phrases(chunks: pa.Table, sizes: list[int], frequent: np.ndarray | None) ->
 
 def _counts(texts: DataFrame, sizes: list[int], frequent: np.ndarray | None = None) -> DataFrame:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=BLOCK_BYTES):
             yield from _phrases(_chunks(batch, max(1, sizes[-1] - 1)), sizes, frequent).to_batches(1 << 16)
 
     return texts.mapInArrow(phrases, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
