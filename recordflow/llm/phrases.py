@@ -27,7 +27,7 @@ from recordflow.llm.words import LOWER, read_words, word_digests
 TRIGGER = 8
 
 #: Bytes of text that share a dictionary.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: The bitmap of frequent phrases has two to this power bits, or 8 MB.
 FILTER_BITS = 26
@@ -83,7 +83,7 @@ def _chunks(batch: pa.RecordBatch, overlap: int) -> pa.Table:
     last = np.minimum(following + overlap, piece_end[first])
     found = pa.table({"lang": batch.column("lang").take(pa.array(words.document[first])), "own": following - first,
                       "chunk": _slices(spaced, after[first], after[last] - 1)})
-    return found.group_by(["lang", "own", "chunk"]).aggregate([([], "count_all")])
+    return found.group_by(["lang", "own", "chunk"], use_threads=False).aggregate([([], "count_all")])
 
 
 def _phrases(chunks: pa.Table, sizes: list[int], frequent: np.ndarray | None) -> pa.Table:
@@ -104,7 +104,7 @@ def _phrases(chunks: pa.Table, sizes: list[int], frequent: np.ndarray | None) ->
     if 1 in sizes:
         tables.append(pa.table({"lang": chunks["lang"], "times": np.asarray(chunks["count_all"]) * own,
                                 "phrase": pa.array([""] * len(own), pa.string())}))
-    found = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("times", "sum")])
+    found = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum")])
     return found.select(["lang", "phrase", "times_sum"]).sort_by("phrase")
 
 
@@ -112,6 +112,7 @@ def _counts(texts: DataFrame, sizes: list[int], frequent: np.ndarray | None = No
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=BLOCK_BYTES):
             yield from _phrases(_chunks(batch, max(1, sizes[-1] - 1)), sizes, frequent).to_batches(1 << 16)
+            pa.default_memory_pool().release_unused()  # workers stay for later tasks, and so would what they no longer use
 
     return texts.mapInArrow(phrases, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
