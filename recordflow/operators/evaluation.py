@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,16 +67,16 @@ def confusion_matrix(pred: DataFrame, by: Sequence[str] = ("run_id",), label: st
                      prediction: str = "prediction") -> DataFrame:
     """Every ``(actual, predicted)`` pair of a group's classes, zero cells included.
 
-    The class list of a group is tiny (the distinct label values), so the
-    pairs are built per group from it and joined to the non-empty cells.
+    The non-empty cells of a group, a handful, are gathered in one row and
+    the missing pairs added there, so the predictions are read once.
     """
-    cells = confusion_counts(pred, by, label, prediction)
-    classes = cells.select(*by, F.explode(F.array("actual", "predicted")).alias("cls")) \
-        .groupBy(*by).agg(F.array_sort(F.collect_set("cls")).alias("classes"))
-    pairs = classes.select(*by, F.explode("classes").alias("actual"), "classes") \
-        .select(*by, "actual", F.explode("classes").alias("predicted"))
-    keys = [*by, "actual", "predicted"]
-    return pairs.join(cells, keys, "left").select(*keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    cells = confusion_counts(pred, by, label, prediction).groupBy(*by).agg(
+        F.collect_list(F.struct("actual", "predicted", "n")).alias("cells"))
+    classes = F.array_sort(F.array_compact(F.array_distinct(F.concat("cells.actual", "cells.predicted"))))
+    pairs = F.flatten(F.transform(classes, lambda a: F.transform(classes, lambda p: F.struct(a.alias("actual"), p.alias("predicted")))))
+    number = F.aggregate(F.filter("cells", lambda c: (c["actual"] == F.col("pair.actual")) & (c["predicted"] == F.col("pair.predicted"))),
+                         F.lit(0).cast("long"), lambda total, c: total + c["n"])
+    return cells.select(*by, "cells", F.explode(pairs).alias("pair")).select(*by, "pair.actual", "pair.predicted", number.alias("n"))
 
 
 def confusion_percent(matrix: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -143,34 +145,47 @@ def exact_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str =
     return totals.select(*by, "positives", "negatives", F.when(pairs > 0, F.col("wins") / pairs).alias("auc"))
 
 
-def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
-                   score: str = "score", points: int = 400, accuracy: int = 20_000) -> DataFrame:
-    """Approximate ROC area per group, within 0.005 of the exact area.
+def score_sketches(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label", score: str = "score",
+                   size: int = 8192) -> DataFrame:
+    """Per group the counted rows of each class and a KLL sketch of its scores: ``positives, negatives, pos, neg``.
 
-    One aggregate sketches the positive and the negative scores; each class is
-    then stood for by its quantiles at ``(i - 0.5) / points``. The share of
-    those at or below any value differs from the class's true share by at most
-    ``1 / (2 * points)`` plus the sketch's rank error ``1 / accuracy``, ties
-    included, and the area by at most the sum of both classes' differences:
-    0.0026 with the defaults.
+    Sketches of later rows can be stored beside earlier ones and merged by
+    :func:`sketched_roc_auc`, without reading the scores again. A sketch
+    misjudges a score's rank by 0.07 percent of its rows with the default size.
     """
-    at = [(i + 0.5) / points for i in range(points)]
-    quantiles = lambda cls: F.percentile_approx(F.when(F.col(label) == cls, F.col(score).cast("double")), at, accuracy)
-    sketched = _counted(pred, label, score).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"), quantiles(1).alias("pos"), quantiles(0).alias("neg"))
+    sketch = lambda cls: F.kll_sketch_agg_double(F.when(F.col(label) == cls, F.col(score).cast("double")), size)
+    return _counted(pred, label, score).groupBy(*by).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"),
+        F.count(F.lit(1)).alias("rows"), sketch(1).alias("pos"), sketch(0).alias("neg"))
 
-    def wins(positive_rank: int, negative_rank: int) -> Column:
-        """Pairs won by the positive; of tied scores the smaller rank comes first."""
-        side = lambda scores, rank, positive: F.transform(
-            scores, lambda s: F.struct(s.alias("s"), F.lit(rank).alias("rank"), F.lit(positive).alias("positive")))
-        both = F.array_sort(F.concat(side(F.col("pos"), positive_rank, True), side(F.col("neg"), negative_rank, False)))
-        start = F.struct(F.lit(0).cast("long").alias("below"), F.lit(0).cast("long").alias("wins"))
-        return F.aggregate(both, start, lambda sums, x: F.struct(
-            (sums["below"] + F.when(x["positive"], 0).otherwise(1)).alias("below"),
-            (sums["wins"] + F.when(x["positive"], sums["below"]).otherwise(0)).alias("wins")))["wins"]
 
-    area = (wins(0, 1) + wins(1, 0)) / F.lit(2.0 * points * points)
-    return sketched.select(*by, "rows", area.alias("approx_auc"))
+def _area(pos: pd.Series, neg: pd.Series) -> pd.Series:
+    """The share of pairs of sorted scores that the positive wins; ties count half."""
+    return pd.Series([None if p is None or n is None else
+                      (np.searchsorted(n, p, "left").sum() + np.searchsorted(n, p, "right").sum()) / (2 * len(p) * len(n))
+                      for p, n in zip(pos, neg)], dtype="float64")
+
+
+def sketched_roc_auc(sketches: DataFrame, by: Sequence[str] = ("run_id",), points: int = 400) -> DataFrame:
+    """Approximate ROC area per group from one or more rows of :func:`score_sketches`; NULL with one class only.
+
+    Each class is stood for by its quantiles at ``(i - 0.5) / points``. Their
+    share at or below any value differs from the class's own by at most
+    ``1 / (2 * points)`` plus the sketch's error, and the area by at most the
+    sum over both classes: 0.004 with the defaults. Only the quantiles of a
+    group, one row, go through Python.
+    """
+    merged = sketches.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("positives", "negatives", "rows")],
+                                       F.kll_merge_agg_double("pos").alias("pos"), F.kll_merge_agg_double("neg").alias("neg"))
+    at = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    quantiles = lambda rows, sketch: F.when(F.col(rows) > 0, F.kll_sketch_get_quantile_double(sketch, at))
+    area = F.pandas_udf(_area, "double")(quantiles("positives", "pos"), quantiles("negatives", "neg"))
+    return merged.select(*by, "rows", area.alias("approx_auc"))
+
+
+def binned_roc_auc(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label", score: str = "score") -> DataFrame:
+    """Approximate ROC area per group, within 0.005 of the exact area, from one aggregate and no ordering."""
+    return sketched_roc_auc(score_sketches(pred, by, label, score), by)
 
 
 def calibration_table(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str = "label",
@@ -206,9 +221,10 @@ def threshold_sweep(pred: DataFrame, by: Sequence[str] = ("run_id",), label: str
     bands = counted.groupBy(*by, band.alias("band")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     # every threshold k in 1..steps-1 needs a row even when no score falls in band k
-    grid = counted.select(*by).distinct().select(
-        *by, F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("band"))
-    full = grid.join(bands, [*by, "band"], "left").fillna(0, ["pos", "neg"])
+    found = bands.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("band", F.struct("pos", "neg")))).alias("bands"))
+    count = lambda name: F.coalesce(F.col("bands")[F.col("band")][name], F.lit(0))
+    full = found.select(*by, "bands", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("band")) \
+        .withColumns({"pos": count("pos"), "neg": count("neg")})
     above = Window.partitionBy(*by).orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, 0)
     total = Window.partitionBy(*by)
     swept = full.withColumns({

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.timeparts import AsOf
 from recordflow.operators.dedup import customer_survivor_order, deduplicate
 from recordflow.plans import customer_etl as etl
-from recordflow.sources.tables import overwrite_through_staging, recover_staged
+from recordflow.sources.tables import KEY_PART, key_part, key_parts, overwrite_through_staging, recover_staged
 
 _ORIGIN = "__arriving"
 
@@ -41,7 +41,10 @@ def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame,
                     source_system: str = "sample_dataset", environment: str = "dev") -> bool:
     """Clean, score and de-duplicate ``increment``, then upsert it into ``final_table``.
 
-    The merged rows replace the table through a staging copy
+    Of a table written by :func:`~recordflow.sources.tables.write_keyed`, only
+    the partitions that the arriving keys belong to are read and only those
+    with a new survivor are rewritten; any other table is rewritten as a whole.
+    The merged rows pass through a staging copy
     (:func:`~recordflow.sources.tables.overwrite_through_staging`). A run
     stopped during the final overwrite is completed by the next call before
     it merges anything new, so a restart neither loses nor doubles an
@@ -52,5 +55,10 @@ def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame,
     recover_staged(spark, final_table)
     incoming = etl.final_rows(increment, source_system, environment, as_of)
     spark.catalog.refreshTable(final_table)
-    merged = merge_survivors(spark.table(final_table), incoming, flag="__changed")
+    current, parts = spark.table(final_table), key_parts(spark, final_table)
+    if parts:
+        touched = [r[0] for r in increment.select(key_part(etl.KEY, parts)).distinct().collect()]
+        current = current.where(F.col(KEY_PART).isin(touched))
+        incoming = incoming.withColumn(KEY_PART, key_part(etl.KEY, parts))
+    merged = merge_survivors(current, incoming, flag="__changed")
     return overwrite_through_staging(merged, final_table, changed="__changed")

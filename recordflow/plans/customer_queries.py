@@ -27,8 +27,8 @@ from recordflow.plans import customer_etl as etl
 from recordflow.plans.customer_merge import merge_increment
 from recordflow.session import checkpoint_root, new_namespace
 from recordflow.sources.schemas import CUSTOMER_RECORDS
-from recordflow.sources.tables import (analyze_table, compact_table, ensure_namespace,
-                                       file_count, read_source, replace_table, table_schema)
+from recordflow.sources.tables import (KEY_PART, analyze_table, compact_table, ensure_namespace,
+                                       file_count, read_source, replace_table, table_schema, write_keyed)
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,9 @@ REPORT_AS_OF = "2026-08-01T00:00:00+00:00"
 # Arrival time splitting the history replayed before a merge from the increment merged after it.
 MERGE_CUTOFF = "2026-04-01T00:00:00+00:00"
 
+#: Partitions by customer key of the tables that increments are merged into.
+MERGE_PARTS = 8
+
 RAW_COLUMNS = CUSTOMER_RECORDS.fieldNames()
 
 
@@ -206,12 +209,12 @@ def incremental_customer_merge(spark: SparkSession, data_dir: str, namespace: st
     moment = instant(cutoff)
     tables = etl.EtlTables(namespace or new_namespace())
     ensure_namespace(spark, tables.namespace)
-    replace_table(etl.final_rows(records.where(F.col("ingested_at") < moment), as_of=as_of), tables.final)
+    write_keyed(etl.final_rows(records.where(F.col("ingested_at") < moment), as_of=as_of), tables.final, etl.KEY, MERGE_PARTS)
     merge_increment(spark, tables.final, records.where(F.col("ingested_at") >= moment), as_of=as_of)
     checks = validation_checks(spark.table(tables.final)).orderBy("pos").collect()
     for c in checks:
         log.info("merged %s check %s: observed %s passed %s", tables.final, c["check"], c["observed"], c["passed"])
-    return spark.table(tables.final)
+    return spark.table(tables.final).drop(KEY_PART)
 
 
 def quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

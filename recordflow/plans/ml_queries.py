@@ -88,6 +88,13 @@ def full_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid(spark, data_dir, 36)[1].result.metrics
 
 
+def cross_validated_grid_search(spark: SparkSession, data_dir: str, max_trials: int | None = None) -> DataFrame:
+    """All parameter combinations judged by cross-validation on train; only the refitted winner meets the test split."""
+    tables = ml.FeatureTables(new_namespace())
+    ml.prepare_training_data(final_rows(customer_records(spark, data_dir), as_of=REPORT_AS_OF), tables, TEST_SIZE)
+    return ml.choose_by_cross_validation(spark.table(tables.train), spark.table(tables.test), max_trials).drop("model_path")
+
+
 def score_test_customers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Fit the default forest (50 trees, depth 5, min split 2) on train; score every test row."""
     tables = ml.FeatureTables(namespace or new_namespace())

@@ -25,7 +25,7 @@ from recordflow.operators import evaluation as ev
 from recordflow.operators import history as h
 from recordflow.operators.features import FEATURES, LABEL, class_distribution, feature_table, split_sizes
 from recordflow.operators.quality import DataQualityError
-from recordflow.operators.training import (SearchResult, best_trial, feature_importances, grid,
+from recordflow.operators.training import (SearchResult, best_trial, cross_validate, feature_importances, grid,
                                            load_model, predict, save_model, search_grid)
 from recordflow.session import new_work_folder
 from recordflow.sources.schemas import MODEL_REGISTRATIONS, RUN_EVALUATIONS, TRAINING_RUNS
@@ -158,6 +158,27 @@ def run_grid(train: DataFrame, test: DataFrame, runs_table: str, experiment: str
     return log_trials(result, experiment, runs_table, model_root)
 
 
+def choose_by_cross_validation(train: DataFrame, test: DataFrame, max_trials: int | None = None, folds: int = 3,
+                               model_root: str | None = None) -> DataFrame:
+    """One row per trial with its accuracies over the folds of ``train``; the best one is refitted, saved and tested.
+
+    The test rows judge only the refitted winner (the highest mean accuracy,
+    the earliest trial on ties), so its ``test_accuracy`` is not the best of
+    many. ``model_path`` tells where it is saved; both are NULL for other trials.
+    """
+    spark = train.sparkSession
+    trials = grid(max_trials)
+    validated = {r["trial"]: r for r in cross_validate(train, trials, folds).collect()}
+    chosen = min(trials, key=lambda t: (-validated[t.trial]["mean_accuracy"], t.trial))
+    refitted = search_grid(train, test, [chosen])
+    path = save_model(refitted.models[0], f"{model_root or new_work_folder(spark, 'models')}/trial-{chosen.trial}")
+    accuracy = refitted.metrics.first()["test_accuracy"]
+    rows = [(t.trial, t.trees, t.max_depth, t.min_split, *validated[t.trial][1:], t == chosen,
+             *((accuracy, path) if t == chosen else (None, None))) for t in trials]
+    return spark.createDataFrame(rows, "trial int, trees int, max_depth int, min_split int, mean_accuracy double, lowest_accuracy double, "
+                                       "highest_accuracy double, chosen boolean, test_accuracy double, model_path string")
+
+
 def evaluate_run(model_path: str, test: DataFrame, run_id: str, trial: int, evaluations_table: str,
                  environment: str = "dev", minimum: float = GATE_THRESHOLD, namespace: str | None = None,
                  raise_on_failure: bool = True) -> DataFrame:

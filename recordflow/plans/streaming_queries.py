@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.functions.timeparts import AsOf
-from recordflow.plans.customer_queries import REPORT_AS_OF
+from recordflow.plans.customer_queries import MERGE_PARTS, REPORT_AS_OF
 from recordflow.session import new_namespace, new_work_folder
-from recordflow.sources.tables import ensure_namespace
+from recordflow.sources.tables import KEY_PART, ensure_namespace
 from recordflow.streaming import jobs
 
 
@@ -31,8 +31,8 @@ def streaming_customer_etl(spark: SparkSession, data_dir: str, as_of: AsOf = REP
     """The customer ETL as a stream; the final table once drained."""
     table = f"{_namespace(spark)}.final_data"
     jobs.stream_customer_etl(spark, _source(data_dir, "customer_records"), table,
-                             new_work_folder(spark, "customer-etl-stream"), as_of=as_of)
-    return spark.table(table)
+                             new_work_folder(spark, "customer-etl-stream"), as_of=as_of, key_parts=MERGE_PARTS)
+    return spark.table(table).drop(KEY_PART)
 
 
 def streaming_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

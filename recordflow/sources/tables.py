@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,10 +52,10 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     _save(df, name, fmt)
 
 
-def _save(df: DataFrame, name: str, fmt: str) -> None:
+def _save(df: DataFrame, name: str, fmt: str, *partitions: str) -> None:
     """Write a table; files that a killed write left at its usual place are kept out of it."""
     try:
-        df.write.mode("overwrite").format(fmt).saveAsTable(name)
+        df.write.mode("overwrite").format(fmt).partitionBy(*partitions).saveAsTable(name)
     except PySparkException as error:
         if error.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
@@ -64,7 +64,7 @@ def _save(df: DataFrame, name: str, fmt: str) -> None:
         described = spark.sql(f"DESCRIBE NAMESPACE {namespace or spark.catalog.currentDatabase()}")
         folder = described.where("info_name = 'Location'").first()["info_value"]
         place = f"{folder.rstrip('/')}/{table.strip('`')}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").format(fmt).option("path", place).saveAsTable(name)
+        df.write.mode("overwrite").format(fmt).partitionBy(*partitions).option("path", place).saveAsTable(name)
 
 
 def append_rows(df: DataFrame, name: str, fmt: str = "parquet") -> None:
@@ -102,6 +102,53 @@ def file_count(spark: SparkSession, name: str) -> int:
     return len(spark.table(name).inputFiles())
 
 
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace those partitions of a table that ``df`` has rows for; the others stay as they are.
+
+    A table without partitions is replaced as a whole.
+    """
+    spark = df.sparkSession
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, previous)
+
+
+#: Partition column of keyed tables, and the table property that holds the number of partitions.
+KEY_PART, _KEY_PARTS = "key_part", "recordflow.key_parts"
+
+
+def key_part(key: str, parts: int) -> Column:
+    """The partition of a keyed table that a key belongs to; all NULL keys share one."""
+    return F.pmod(F.hash(F.col(key)), F.lit(parts)).cast("int")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
+
+
+def write_keyed(df: DataFrame, name: str, key: str, parts: int, fmt: str = "parquet") -> None:
+    """Replace a table with ``df`` in ``parts`` partitions by a hash of ``key``, so that a merge rewrites only some.
+
+    Choose ``parts`` so that a partition fills one or a few files. The table has one more column, ``key_part``.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(KEY_PART, key_part(key, parts))
+    spark.sql(f"DROP TABLE IF EXISTS {staging_name(name)}")
+    _save(rows.limit(0), name, fmt, KEY_PART)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_KEY_PARTS}' = '{parts}')")
+    overwrite_partitions(rows.hint("rebalance", F.col(KEY_PART)), name)
+
+
+def key_parts(spark: SparkSession, name: str) -> int | None:
+    """The number of partitions of a keyed table; None for any other table."""
+    found = table_property(spark, name, _KEY_PARTS)
+    return int(found) if found else None
+
+
 _READY = "recordflow.staging_ready"
 
 
@@ -110,9 +157,9 @@ def staging_name(target: str) -> str:
     return f"{target}__staging"
 
 
-def _publish(spark: SparkSession, staging: str, target: str) -> None:
-    columns = spark.table(target).columns
-    spark.table(staging).select(*columns).write.insertInto(target, overwrite=True)
+def _publish(spark: SparkSession, staging: str, target: str, parts: list[int] | None = None) -> None:
+    rows = spark.table(staging)
+    overwrite_partitions(rows if parts is None else rows.where(F.col(KEY_PART).isin(parts)), target)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     spark.catalog.refreshTable(target)
 
@@ -126,8 +173,7 @@ def recover_staged(spark: SparkSession, target: str) -> bool:
     staging = staging_name(target)
     if not spark.catalog.tableExists(staging):
         return False
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}
-    if props.get(_READY) != "true":
+    if table_property(spark, staging, _READY) != "true":
         return False
     _publish(spark, staging, target)
     return True
@@ -145,17 +191,23 @@ def overwrite_through_staging(df: DataFrame, target: str, balanced: bool = False
 
     With ``changed`` naming a boolean column of ``df``, the target is left
     alone when no staged row is flagged (the rewrite would change nothing);
-    the column itself is not published. Returns whether the target was
-    rewritten.
+    the column itself is not published. Of a keyed table ``df`` may hold only
+    some partitions, all of their rows: the others stay, and so do those
+    without a flagged row. Returns whether the target was rewritten.
     """
     spark = df.sparkSession
     staging = staging_name(target)
-    _save(df.hint("rebalance") if balanced else df, staging, fmt)
-    if changed is not None and spark.table(staging).where(F.col(changed)).isEmpty():
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        return False
+    keyed = [KEY_PART] if key_parts(spark, target) else []
+    _save(df.hint("rebalance", *keyed) if balanced else df, staging, fmt, *keyed)
+    parts = None
+    if changed is not None:
+        flagged = spark.table(staging).where(F.col(changed))
+        if flagged.isEmpty():
+            spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            return False
+        parts = [r[0] for r in flagged.select(*keyed).distinct().collect()] if keyed else None
     spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_READY}' = 'true')")
-    _publish(spark, staging, target)
+    _publish(spark, staging, target, parts)
     return True
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.functions.cleaning import raw_customer_score
 from recordflow.functions.timeparts import AsOf, utc_hour_start
 from recordflow.operators import history as h
+from recordflow.plans.customer_etl import KEY
 from recordflow.plans.customer_merge import merge_increment
 from recordflow.sources.schemas import (CUSTOMER_RECORDS, FINAL_DATA, MODEL_REGISTRATIONS,
                                         RUN_EVALUATIONS)
-from recordflow.sources.tables import overwrite_through_staging, recover_staged, replace_table
+from recordflow.sources.tables import (overwrite_partitions, overwrite_through_staging, recover_staged, replace_table,
+                                       write_keyed)
 
 BATCH = "stream_batch"
 
@@ -52,35 +55,38 @@ def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], Non
     return query
 
 
-def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace this batch's partition of ``table`` (create the table on first use)."""
+def stream_id(checkpoint: str) -> str:
+    """A short name for the stream with this checkpoint."""
+    return hashlib.md5(checkpoint.encode()).hexdigest()
+
+
+def _write_batch_partition(df: DataFrame, table: str, checkpoint: str, batch_id: int, *by: str) -> None:
+    """Replace this stream's partitions of ``table`` for the batch (create the table on first use)."""
     spark = df.sparkSession
-    rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    rows = df.withColumns({STREAM: F.lit(stream_id(checkpoint)), BATCH: F.lit(batch_id).cast("long")})
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
     if not spark.catalog.tableExists(table):
-        spark.createDataFrame([], rows.schema).write.format("parquet").partitionBy(BATCH).saveAsTable(table)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.createDataFrame([], rows.schema).write.format("parquet").partitionBy(*by, STREAM, BATCH).saveAsTable(table)
+    overwrite_partitions(rows, table)
 
 
 # -- customer ETL ---------------------------------------------------------------------------
 
 def stream_customer_etl(spark: SparkSession, source: str, final_table: str, checkpoint: str,
-                        as_of: AsOf = None, max_files: int | None = None, available_now: bool = True):
+                        as_of: AsOf = None, max_files: int | None = None, available_now: bool = True,
+                        key_parts: int | None = None):
     """Keep one current cleaned and scored row per customer in ``final_table``.
 
     Each micro-batch is cleaned, scored and de-duplicated, then merged into
     the table by key under the ETL's survivor order; arrival order and
     repeated rows do not change the result, and no row is dropped for being
-    late.
+    late. With ``key_parts`` a new table is partitioned by key, so that a
+    micro-batch rewrites only the partitions whose customers it changes.
     """
     if not spark.catalog.tableExists(final_table):
-        replace_table(spark.createDataFrame([], FINAL_DATA), final_table)
+        empty = spark.createDataFrame([], FINAL_DATA)
+        write_keyed(empty, final_table, KEY, key_parts) if key_parts else replace_table(empty, final_table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_increment(batch.sparkSession, final_table, batch, as_of=as_of)
@@ -150,41 +156,72 @@ def stream_gate_failures(spark: SparkSession, source: str, table: str, checkpoin
                          max_files: int | None = None, available_now: bool = True):
     """Append one alert per failing evaluation as evaluations arrive (exactly once per input row)."""
     def alert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(gate_alerts(batch, minimum), table, batch_id)
+        _write_batch_partition(gate_alerts(batch, minimum), table, checkpoint, batch_id)
 
     return run_to_completion(read_stream(spark, source, RUN_EVALUATIONS, max_files), alert, checkpoint,
                              available_now, (table,))
 
 
 def alerts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).drop(BATCH)
+    return spark.table(table).drop(STREAM, BATCH)
 
 
 # -- registry stages -----------------------------------------------------------------------
 
+#: Registrations are kept in partitions of so many ``seq`` numbers.
+SEQ_RANGE, SEQS = "seq_range", 10_000
+
+_STAGES = """
+CREATE OR REPLACE VIEW {stages} AS
+WITH ranges AS (
+  SELECT model_name, seq_range, sum(sum(versions)) OVER (PARTITION BY model_name ORDER BY seq_range) - sum(versions) AS lower
+  FROM {counts} GROUP BY model_name, seq_range
+), newest AS (
+  SELECT model_name, target_stage, max(newest) AS newest FROM {counts} GROUP BY model_name, target_stage
+)
+SELECT model_name, CAST(lower + place AS INT) AS version, environment, target_stage,
+       CASE WHEN seq < newest THEN 'Archived' ELSE target_stage END AS current_stage
+FROM {places} JOIN ranges USING (model_name, seq_range) JOIN newest USING (model_name, target_stage)
+"""
+
+
+def _refresh_ranges(df: DataFrame, table: str) -> None:
+    """Replace the ranges of ``table`` that ``df`` has rows for."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], df.schema).write.format("parquet").partitionBy(SEQ_RANGE).saveAsTable(table)
+    overwrite_partitions(df, table)
+    spark.catalog.refreshTable(table)
+
+
 def stream_registry_stages(spark: SparkSession, source: str, log_table: str, stages_table: str, checkpoint: str,
                            max_files: int | None = None, available_now: bool = True):
     """Keep the current stage of every model version as registrations arrive, in any seq order.
 
-    Each batch is appended to the registry log (its own partition, so a replay
-    replaces it); the stages of the models the batch touched are recomputed
-    from the log and upserted into ``stages_table``, whose other models'
-    rows are kept.
+    The registry log is partitioned by ranges of ``seq``, then by stream and
+    batch, so a replay replaces its own rows. A batch only touches the ranges
+    of its registrations: their versions are numbered anew within the range,
+    and the range's version counts and latest registrations per stage are
+    stored beside them. ``stages_table`` is a view that adds the counts of
+    lower ranges, so an early ``seq`` that arrives late shifts all later
+    versions without rewriting them.
     """
+    places, counts = f"{stages_table}_places", f"{stages_table}_ranges"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        _write_batch_partition(batch, log_table, batch_id)
+        rows = batch.withColumn(SEQ_RANGE, F.coalesce(F.floor(F.col("seq") / SEQS), F.lit(-1)).cast("long"))
+        _write_batch_partition(rows, log_table, checkpoint, batch_id, SEQ_RANGE)
         session.catalog.refreshTable(log_table)
-        touched = batch.select("model_name").distinct()
-        log = session.table(log_table).drop(BATCH).join(touched, "model_name", "left_semi")
-        fresh = h.version_stages(h.model_versions(log)).select(
-            "model_name", "version", "environment", "target_stage", "current_stage")
-        if not session.catalog.tableExists(stages_table):
-            replace_table(fresh, stages_table)
-            return
-        recover_staged(session, stages_table)
-        kept = session.table(stages_table).join(touched, "model_name", "left_anti")
-        overwrite_through_staging(kept.unionByName(fresh), stages_table)
+        touched = [r[0] for r in rows.select(SEQ_RANGE).distinct().collect()]
+        log = session.table(log_table).where(F.col(SEQ_RANGE).isin(touched))
+        place = F.row_number().over(Window.partitionBy("model_name", SEQ_RANGE).orderBy("seq"))
+        _refresh_ranges(log.select("model_name", "seq", place.alias("place"), "environment",
+                                   h.target_stage("environment").alias("target_stage"), SEQ_RANGE), places)
+        numbered = session.table(places).where(F.col(SEQ_RANGE).isin(touched))
+        _refresh_ranges(numbered.groupBy("model_name", "target_stage", SEQ_RANGE).agg(
+            F.count("*").alias("versions"), F.max("seq").alias("newest")), counts)
+        session.sql(_STAGES.format(stages=stages_table, places=places, counts=counts))
 
     return run_to_completion(read_stream(spark, source, MODEL_REGISTRATIONS, max_files), apply, checkpoint,
-                             available_now, (log_table, stages_table))
+                             available_now, (log_table, places, counts))

@@ -56,10 +56,52 @@ def test_replayed_batch_is_not_double_counted(spark):
     spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_replay")
     table = "stream_replay.alerts"
     df = spark.createDataFrame([("r1", 0.5)], "run_id string, eval_accuracy double")
-    jobs._write_batch_partition(df, table, 7)
-    jobs._write_batch_partition(df, table, 7)
-    jobs._write_batch_partition(df, table, 8)
+    jobs._write_batch_partition(df, table, "one", 7)
+    jobs._write_batch_partition(df, table, "one", 7)
+    jobs._write_batch_partition(df, table, "one", 8)
     assert spark.table(table).count() == 2
+    jobs._write_batch_partition(df, table, "another", 7)
+    assert spark.table(table).count() == 3
+
+
+def test_two_streams_share_an_alert_table_and_a_registry(spark, sf001):
+    """Each stream numbers its batches from 0; neither replaces what the other wrote."""
+    from recordflow.operators import history as h
+    from recordflow.sources.tables import read_source
+    landing = tempfile.mkdtemp(prefix="landing-two-")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_two")
+    evals, regs = read_source(spark, sf001, "run_evaluations"), read_source(spark, sf001, "model_registrations")
+    for half in (0, 1):
+        evals.where(F.pmod(F.hash("run_id"), F.lit(2)) == half).write.parquet(os.path.join(landing, f"evals{half}/a"))
+        regs.where(F.col("seq") % 2 == half).write.parquet(os.path.join(landing, f"regs{half}/a"))
+        jobs.stream_gate_failures(spark, os.path.join(landing, f"evals{half}/*"), "stream_two.alerts", os.path.join(landing, f"c{half}"))
+        jobs.stream_registry_stages(spark, os.path.join(landing, f"regs{half}/*"), "stream_two.log", "stream_two.stages",
+                                    os.path.join(landing, f"d{half}"))
+    assert canonical(jobs.alerts(spark, "stream_two.alerts").collect()) == canonical(jobs.gate_alerts(evals).collect())
+    want = h.version_stages(h.model_versions(regs)).select("model_name", "version", "environment", "target_stage", "current_stage")
+    assert canonical(spark.table("stream_two.stages").collect()) == canonical(want.collect())
+
+
+def test_a_late_registration_rewrites_only_its_own_range(spark):
+    """A first version that arrives last shifts later ones, whose files stay as they were."""
+    from recordflow.sources.schemas import MODEL_REGISTRATIONS
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-late-"), tempfile.mkdtemp(prefix="ckpt-late-")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS stream_late")
+    row = lambda seq, environment: (seq, "m", f"r{seq}", environment, 0.9, None, None, None)
+    places = "stream_late.stages_places"
+    later = lambda: {f for f in spark.table(places).inputFiles() if "seq_range=0" not in f}
+
+    def arrive(name, *rows):
+        spark.createDataFrame(rows, MODEL_REGISTRATIONS).write.parquet(os.path.join(landing, name))
+        jobs.stream_registry_stages(spark, os.path.join(landing, "*"), "stream_late.log", "stream_late.stages", checkpoint)
+        return sorted(tuple(r)[1:] for r in spark.table("stream_late.stages").collect())
+
+    assert arrive("a", row(10_001, "prod"), row(25_000, "prod"), row(25_001, "dev")) == [
+        (1, "prod", "Production", "Archived"), (2, "prod", "Production", "Production"), (3, "dev", "Staging", "Staging")]
+    before = later()
+    assert arrive("b", row(7, "dev")) == [(1, "dev", "Staging", "Archived"), (2, "prod", "Production", "Archived"),
+                                          (3, "prod", "Production", "Production"), (4, "dev", "Staging", "Staging")]
+    assert later() == before and before
 
 
 def test_registry_stream_out_of_order_and_restarted(spark, sf001):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from recordflow.plans import customer_queries as cq
 from recordflow.plans.customer_etl import final_rows
 from recordflow.plans.customer_merge import merge_increment
 from recordflow.sources.tables import (analyze_table, compact_table, ensure_namespace, file_count,
-                                       overwrite_rows, replace_table)
+                                       overwrite_rows, replace_table, staging_name, write_keyed)
 from tests.oracle import canonical
 
 AUDIT = ["extraction_timestamp", "transformation_timestamp", "load_timestamp", "load_date"]
@@ -89,6 +92,36 @@ def test_merge_in_slices_equals_full_run_and_replay_is_noop(spark, odd_dir):
     assert customer_survivor_order()  # the order the merge and the batch job share
 
 
+def test_merge_into_a_keyed_table_rewrites_only_touched_partitions(spark, odd_dir):
+    records = cq.customer_records(spark, odd_dir)
+    ensure_namespace(spark, "keyed_ns")
+    table, cut = "keyed_ns.final_data", F.lit("2026-05-01").cast("timestamp")
+    write_keyed(final_rows(records.where(F.col("ingested_at") < cut), as_of="2026-08-01"), table, "customer_id", 16)
+    later = records.where(F.col("ingested_at") >= cut)
+    files = lambda: set(spark.table(table).inputFiles())
+    size = lambda names: sum(os.path.getsize(urlparse(n).path) for n in names)
+    before = files()
+    whole = size(before)
+    one = later.where(F.col("customer_id") == later.agg(F.max("customer_id")).first()[0])
+    assert merge_increment(spark, table, one, as_of="2026-08-02")
+    written = files() - before
+    assert written and size(written) < whole / 8
+    assert merge_increment(spark, table, later, as_of="2026-08-02")
+    full = final_rows(records, as_of="2026-08-01")
+    merged = lambda: canonical(_data_columns(spark.table(table).drop("key_part")).collect())
+    assert merged() == canonical(_data_columns(full).collect())
+    before = files()
+    assert merge_increment(spark, table, later, as_of="2026-08-03") is False and files() == before
+    # a stop after the staging copy was ready and while one partition was being replaced
+    staging = staging_name(table)
+    spark.table(table).where("key_part = 3").write.partitionBy("key_part").saveAsTable(staging)
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('recordflow.staging_ready' = 'true')")
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (key_part = 3)")
+    assert merged() != canonical(_data_columns(full).collect())
+    merge_increment(spark, table, records.limit(0), as_of="2026-08-03")
+    assert merged() == canonical(_data_columns(full).collect())
+
+
 def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
     from recordflow.sources.tables import recover_staged, staging_name
     records = cq.customer_records(spark, sf0001)

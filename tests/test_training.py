@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.operators.features import FEATURES
 from recordflow.operators.quality import DataQualityError
 from recordflow.operators.training import (feature_importances, grid, load_model, predict, save_model,
                                            search_grid, train_forest)
@@ -79,3 +80,26 @@ def test_registration_without_passed_run_fails(spark, sf0001):
         ml.register_best_passed(spark, read_source(spark, sf0001, "training_runs"),
                                 read_source(spark, sf0001, "run_evaluations"), registry,
                                 experiment="/experiments/does-not-exist")
+
+
+def test_forest_does_not_depend_on_partitioning(spark, split_tables):
+    train = spark.table(split_tables.train)
+    trees = lambda rows: train_forest(rows, grid(1)[0]).stages[-1].toDebugString.partition("\n")[2]
+    assert trees(train.repartition(7)) == trees(train.orderBy(F.desc("customer_id")).coalesce(2))
+
+
+def test_cross_validation_chooses_without_the_test_rows(spark, split_tables):
+    rows = spark.range(600).select(
+        F.concat(F.lit("c"), "id").alias("customer_id"), *[F.pmod(F.hash("id", F.lit(i)), F.lit(9)).cast("double").alias(f) for i, f in enumerate(FEATURES)])
+    noisy = (F.col(FEATURES[0]) + F.pmod(F.hash("customer_id"), F.lit(5)) > 6).cast("int")
+    train, test = rows.withColumn("target", noisy), rows.limit(50).withColumn("target", F.lit(1) - noisy)
+    found = ml.choose_by_cross_validation(train, test, 4).orderBy("trial").collect()
+    assert [r["trial"] for r in found] == [1, 2, 3, 4] and sum(r["chosen"] for r in found) == 1
+    for r in found:
+        assert 0 <= r["lowest_accuracy"] <= r["mean_accuracy"] + 1e-9 and r["mean_accuracy"] <= r["highest_accuracy"] + 1e-9 <= 1 + 1e-9
+        assert (r["test_accuracy"] is not None) == r["chosen"] == (r["model_path"] is not None)
+    best = next(r for r in found if r["chosen"])
+    assert best["mean_accuracy"] == max(r["mean_accuracy"] for r in found)
+    assert predict(load_model(best["model_path"]), test).count() == 50
+    again = ml.choose_by_cross_validation(train.repartition(5), train, 4).orderBy("trial").collect()
+    assert [tuple(r)[:8] for r in again] == [tuple(r)[:8] for r in found]
