@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from recordflow.session import checkpoint_root
 
+#: Edges that one task works on. A graph shrinks to a few edges long before its last step, and
+#: so do the tasks, whose shuffle files would otherwise outweigh the edges in them.
+EDGES_PER_TASK = 500_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -19,11 +23,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """``edges`` lead from the larger to the smaller node."""
     least = edges.groupBy("src").agg(F.min("dst").alias("m"))
     moved = edges.join(least, "src").where("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return moved.unionByName(least.select("src", F.col("m").alias("dst"))).distinct()
+    return moved.unionByName(least.select("src", F.col("m").alias("dst"))).coalesce(tasks).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -42,6 +46,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if now == state or not now[0]:
             break
         state = now
-        stars = _small_star(_large_star(stars)).checkpoint()
+        tasks = 1 + now[0] // EDGES_PER_TASK
+        stars = _small_star(_large_star(stars.coalesce(tasks)).coalesce(tasks), tasks).coalesce(tasks).checkpoint()
     roots = stars.select("dst").distinct().select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     return stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
