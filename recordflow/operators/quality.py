@@ -45,7 +45,11 @@ def validation_checks(df: DataFrame, min_rows: int = 100, min_mean: float = 0.5,
                       min_active_pct: float = 50.0, key: str = "customer_id",
                       score: str = "data_quality_score", flag: str = "is_active") -> DataFrame:
     """The five checks as rows, in order: min_rows, key_not_null, mean_score, unique_key, active_share."""
-    obs = check_observations(df, key, score, flag)
+    return checks_of(check_observations(df, key, score, flag), min_rows, min_mean, min_active_pct)
+
+
+def checks_of(obs: DataFrame, min_rows: int = 100, min_mean: float = 0.5, min_active_pct: float = 50.0) -> DataFrame:
+    """The five checks from one row of observations, however these were gathered."""
     def check(pos: int, name: str, observed: str, threshold: float, at_least: bool):
         return F.struct(F.lit(pos).alias("pos"), F.lit(name).alias("check"),
                         F.col(observed).cast("double").alias("observed"),

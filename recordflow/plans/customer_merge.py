@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.timeparts import AsOf
 from recordflow.operators.dedup import customer_survivor_order, deduplicate
+from recordflow.operators.kept_figures import refresh_figures
 from recordflow.plans import customer_etl as etl
-from recordflow.sources.tables import KEY_PART, key_part, key_parts, overwrite_through_staging, recover_staged
+from recordflow.sources.tables import (KEY_PART, figures_table, key_part, key_parts, overwrite_through_staging,
+                                       recover_staged)
 
 _ORIGIN = "__arriving"
 
@@ -50,7 +52,9 @@ def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame,
     it merges anything new, so a restart neither loses nor doubles an
     increment. When no arriving row beats a current one (a replayed
     increment, for instance) the final table is not rewritten at all.
-    Returns whether the table changed.
+    The stored figures of a keyed table (:mod:`~recordflow.operators.kept_figures`)
+    follow the partitions that the increment touched. Returns whether the
+    table changed.
     """
     recover_staged(spark, final_table)
     incoming = etl.final_rows(increment, source_system, environment, as_of)
@@ -61,4 +65,7 @@ def merge_increment(spark: SparkSession, final_table: str, increment: DataFrame,
         current = current.where(F.col(KEY_PART).isin(touched))
         incoming = incoming.withColumn(KEY_PART, key_part(etl.KEY, parts))
     merged = merge_survivors(current, incoming, flag="__changed")
-    return overwrite_through_staging(merged, final_table, changed="__changed")
+    changed = overwrite_through_staging(merged, final_table, changed="__changed")
+    if parts:
+        refresh_figures(spark, final_table, touched if spark.catalog.tableExists(figures_table(final_table)) else None)
+    return changed

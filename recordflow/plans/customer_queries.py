@@ -18,6 +18,7 @@ from recordflow.functions.timeparts import AsOf, instant, leading_date, parse_is
 from recordflow.operators.cleansing import clean_and_score
 from recordflow.operators.components import connected_components
 from recordflow.operators.dedup import deduplicate
+from recordflow.operators.kept_figures import table_checks
 from recordflow.operators.profiling import (approx_distinct_keys, duplicate_keys, key_variants, null_profile,
                                             quality_stats as _quality_stats, share_true,
                                             value_distribution)
@@ -211,8 +212,7 @@ def incremental_customer_merge(spark: SparkSession, data_dir: str, namespace: st
     ensure_namespace(spark, tables.namespace)
     write_keyed(etl.final_rows(records.where(F.col("ingested_at") < moment), as_of=as_of), tables.final, etl.KEY, MERGE_PARTS)
     merge_increment(spark, tables.final, records.where(F.col("ingested_at") >= moment), as_of=as_of)
-    checks = validation_checks(spark.table(tables.final)).orderBy("pos").collect()
-    for c in checks:
+    for c in table_checks(spark, tables.final).orderBy("pos").collect():
         log.info("merged %s check %s: observed %s passed %s", tables.final, c["check"], c["observed"], c["passed"])
     return spark.table(tables.final).drop(KEY_PART)
 
@@ -321,6 +321,39 @@ def customer_survivor_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id")
 
 
+def published_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily merge, size, quality figures and failed checks of the published customer table as it stood afterwards.
+
+    Every survivor adds one row of its score on the day it was merged and
+    takes one away on the day it was replaced; running sums of these signed
+    changes give the table of each day without building it. The last window
+    holds one row per day. Keys are unique by the merge, so that check never
+    fails.
+    """
+    days = customer_records(spark, data_dir).select(utc_date("ingested_at").alias("merged_on")).distinct()
+    change = lambda day, sign: F.struct(F.col(day).alias("merged_on"), F.lit(sign).alias("sign"))
+    changes = customer_survivor_history(spark, data_dir).select(
+        (F.col("survivor_no") == 1).alias("first"), F.isnull("customer_id").alias("no_key"), "data_quality_score",
+        F.inline(F.array(change("merged_on", 1), change("replaced_on", -1))))
+    added = lambda which: F.sum(F.when(which, F.col("sign")).otherwise(0))
+    score = F.col("data_quality_score")
+    daily = changes.where(F.col("merged_on").isNotNull()).groupBy("merged_on").agg(
+        added(F.col("first") & (F.col("sign") == 1)).alias("new_customers"), added(F.col("no_key")).alias("no_key"),
+        added(score == 0.0).alias("score_0_rows"), added(score == 0.5).alias("score_half_rows"), added(score == 1.0).alias("score_1_rows"))
+    so_far = Window.orderBy("merged_on").rowsBetween(Window.unboundedPreceding, 0)
+    levels = ("score_0_rows", "score_half_rows", "score_1_rows")
+    table = days.join(daily, "merged_on", "left").fillna(0).withColumns(
+        {c: F.sum(c).over(so_far).cast("long") for c in ("no_key", *levels)})
+    table = table.withColumn("customers", sum(F.col(c) for c in levels)).withColumns({
+        "mean_score": (F.col("score_half_rows") * 0.5 + F.col("score_1_rows")) / F.col("customers"),
+        "active_pct": (F.col("score_half_rows") + F.col("score_1_rows")) * 100.0 / F.col("customers")})
+    failed = [(F.col("customers") < 100, "min_rows"), (F.col("no_key") > 0, "key_not_null"),
+              (F.col("mean_score") < 0.5, "mean_score"), (F.col("active_pct") < 50, "active_share")]
+    return table.select("merged_on", "customers", F.col("new_customers").cast("long").alias("new_customers"), *levels,
+                        "mean_score", "active_pct",
+                        F.concat_ws(",", *[F.when(fails, F.lit(name)) for fails, name in failed]).alias("failed_checks"))
+
+
 def linked_customer_groups(spark: SparkSession, data_dir: str, min_phone_digits: int = 7) -> DataFrame:
     """Groups of customers connected by shared emails or phones, however long the chain.
 

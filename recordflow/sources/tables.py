@@ -130,6 +130,11 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
 
 
+def figures_table(name: str) -> str:
+    """The table beside a keyed one that holds its figures."""
+    return f"{name}_figures"
+
+
 def write_keyed(df: DataFrame, name: str, key: str, parts: int, fmt: str = "parquet") -> None:
     """Replace a table with ``df`` in ``parts`` partitions by a hash of ``key``, so that a merge rewrites only some.
 
@@ -137,7 +142,8 @@ def write_keyed(df: DataFrame, name: str, key: str, parts: int, fmt: str = "parq
     """
     spark = df.sparkSession
     rows = df.withColumn(KEY_PART, key_part(key, parts))
-    spark.sql(f"DROP TABLE IF EXISTS {staging_name(name)}")
+    for outdated in (staging_name(name), figures_table(name)):
+        spark.sql(f"DROP TABLE IF EXISTS {outdated}")
     _save(rows.limit(0), name, fmt, KEY_PART)
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_KEY_PARTS}' = '{parts}')")
     overwrite_partitions(rows.hint("rebalance", F.col(KEY_PART)), name)

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.dedup import customer_survivor_order
+from recordflow.operators.kept_figures import refresh_figures, score_distribution, table_checks
+from recordflow.operators.profiling import value_distribution
+from recordflow.operators.quality import validation_checks
 from recordflow.plans import customer_queries as cq
 from recordflow.plans.customer_etl import final_rows
 from recordflow.plans.customer_merge import merge_increment
@@ -110,6 +113,10 @@ def test_merge_into_a_keyed_table_rewrites_only_touched_partitions(spark, odd_di
     full = final_rows(records, as_of="2026-08-01")
     merged = lambda: canonical(_data_columns(spark.table(table).drop("key_part")).collect())
     assert merged() == canonical(_data_columns(full).collect())
+    # the figures kept beside the table equal a count of the whole table
+    assert table_checks(spark, table).collect() == validation_checks(spark.table(table)).collect()
+    assert canonical(score_distribution(spark, table).collect()) == canonical(
+        value_distribution(spark.table(table), "data_quality_score").collect())
     before = files()
     assert merge_increment(spark, table, later, as_of="2026-08-03") is False and files() == before
     # a stop after the staging copy was ready and while one partition was being replaced
@@ -122,6 +129,16 @@ def test_merge_into_a_keyed_table_rewrites_only_touched_partitions(spark, odd_di
     assert merged() == canonical(_data_columns(full).collect())
 
 
+def test_kept_figures_name_repeated_and_missing_keys(spark):
+    ensure_namespace(spark, "figures_ns")
+    rows = [("a", 1.0, True), ("a", 0.0, False), ("b", None, None), (None, 0.5, True), (None, 0.5, True)]
+    df = spark.createDataFrame(rows, "customer_id string, data_quality_score double, is_active boolean")
+    for table, part in (("figures_ns.some", df), ("figures_ns.none", df.limit(0))):
+        write_keyed(part, table, "customer_id", 4)
+        refresh_figures(spark, table)
+        assert table_checks(spark, table, min_rows=2).collect() == validation_checks(part, min_rows=2).collect()
+
+
 def test_merge_stopped_during_publish_is_completed_on_restart(spark, sf0001):
     from recordflow.sources.tables import recover_staged, staging_name
     records = cq.customer_records(spark, sf0001)
