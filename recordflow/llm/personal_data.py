@@ -26,12 +26,12 @@ _IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size
 
 #: Possessive quantifiers match the same as greedy ones here, since nothing that
 #: they could give back would let the rest match; they keep long runs linear.
-#: An address can only start where its run of local characters starts.
+#: An address can only start where its run of local characters or digits starts.
 #: An account number is matched by its first four characters and read ahead as
 #: group 1, so that one which begins inside a wrong candidate is tried as well.
 PATTERNS = {
     "email": f"(?:\\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++",
-    "ip": "[0-9]++\\.[0-9]++\\.[0-9]++\\.[0-9]++",
+    "ip": "(?<![0-9])[0-9]++\\.[0-9]++\\.[0-9]++\\.[0-9]++",
     "card": "[0-9](?:[ -]?+[0-9])++",
     "phone": "\\+[0-9][ ().0-9-]+[0-9]",
     "iban": f"\\b(?=({_IBAN})\\b)[A-Z]{{2}}[0-9]{{2}}",

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from recordflow.llm.benchmark_leaks import benchmark_leaks, string_tiles, without_leaks
 from recordflow.llm.chat_format import CONTROLS, escape, format_conversations, read_conversations, unescape
-from recordflow.llm.language_model import language_scores
+from recordflow.llm.language_model import CELLS, CLASSES, FEATURES, Priors, language_scores, place_logs, read_tokens
 from recordflow.llm.packing import CorpusTokenizer, fill_windows, pack_documents, read_ranks
 from recordflow.llm.personal_data import personal_data
 from recordflow.llm.templates import TemplateError, compile_template
@@ -227,3 +227,16 @@ def test_labelled_sample_takes_bounded_texts_of_both_labels(spark):
     few = labelled_sample(docs, labels, per_class=3, text_limit=50).groupBy("toxic").count()
     assert {r["toxic"]: r["count"] for r in few.collect()} == {0: 3, 1: 3}
     assert labelled_sample(docs.limit(0), labels).isEmpty()
+
+
+def test_classes_and_cells_have_a_probability_of_one():
+    """After any two words, the chances of all classes and cells add up to 1."""
+    rng = np.random.default_rng(3)
+    priors = Priors.of(rng.integers(0, 1000, (CLASSES, CELLS)).astype(float))
+    weights = rng.normal(size=(FEATURES, CLASSES)).astype(np.float32)
+    every = np.arange((CLASSES - 1) * CELLS, dtype=np.uint64) // np.uint64(CELLS) + np.arange((CLASSES - 1) * CELLS, dtype=np.uint64) % np.uint64(CELLS) * np.uint64(CLASSES)
+    end = read_tokens(pa.array([""]))[0]
+    last = np.concatenate([every, end])
+    texts = np.stack([np.full(len(last), word, np.uint64) for word in (12345 << 20, 999 << 30)] + [last], axis=1)
+    logs = place_logs(weights, priors, texts.ravel(), np.arange(0, texts.size + 1, 3))
+    assert math.isclose(np.exp(logs[2::3]).sum(), 1, rel_tol=1e-5)
