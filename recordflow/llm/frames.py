@@ -46,7 +46,11 @@ def text_groups(texts: DataFrame, group_bytes: int) -> int:
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
                   limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of text; a longer text is one slice."""
+    """The same rows in slices of about ``limit`` bytes of text; a longer text is one slice.
+
+    What the caller no longer uses of a slice goes back to the system before the next one,
+    since Python workers stay for later tasks.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
@@ -54,6 +58,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
 
 
 def gathered_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -46,9 +46,13 @@ class CorpusTokenizer:
         self.size = np.zeros(max(ranks.values()) + 1, np.int64)
         self.size[list(ranks.values())] = [len(token) for token in ranks]
 
+    def __reduce__(self):
+        sizes, ids = np.array([len(t) for t in self.ranks], np.uint16), np.array(list(self.ranks.values()), np.uint32)
+        return _worker_tokenizer, (b"".join(self.ranks), sizes.tobytes(), ids.tobytes())
+
     @functools.cached_property
     def encoding(self) -> tiktoken.Encoding:
-        """Built where it is first used, once for all lanes of a task."""
+        """Built where it is first used, once for all tasks of a Python worker."""
         return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +92,13 @@ class CorpusTokenizer:
         return tokens[np.repeat(at - total[:-1], count) + np.arange(total[-1])], total[pieces.first]
 
 
+@functools.lru_cache(maxsize=1)
+def _worker_tokenizer(tokens: bytes, sizes: bytes, ids: bytes) -> CorpusTokenizer:
+    """The tokenizer sent to a worker, which keeps it for later tasks instead of building it again."""
+    end = np.cumsum(np.frombuffer(sizes, np.uint16), dtype=np.int64).tolist()
+    return CorpusTokenizer({tokens[a:b]: i for a, b, i in zip([0, *end], end, np.frombuffer(ids, np.uint32).tolist())})
+
+
 def fill_windows(sizes: Mapping[str, list[int]], share: Mapping[str, float], credit: Mapping[str, float],
                  window: int) -> list[tuple[str, int, int, int, int, int]]:
     """Pieces (source, document of that source, start, length, window, offset) that hold every token once.

@@ -112,7 +112,6 @@ def _counts(texts: DataFrame, sizes: list[int], frequent: np.ndarray | None = No
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=BLOCK_BYTES):
             yield from _phrases(_chunks(batch, max(1, sizes[-1] - 1)), sizes, frequent).to_batches(1 << 16)
-            pa.default_memory_pool().release_unused()  # workers stay for later tasks, and so would what they no longer use
 
     return texts.mapInArrow(phrases, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
