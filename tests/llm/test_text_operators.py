@@ -54,7 +54,7 @@ def test_personal_data_spans_and_checks(spark):
     # all addresses and numbers are made up; the card and account numbers are published examples
     text = ("é a.b@c.d.ef, x@y 1.2.3.400 10.0.0.255.7 card 4111 1111-1111 1111 or 4111111111111112 "
             "call +1 (555) 010-99 99 iban GB82 WEST 1234 5698 7654 32 end")
-    rows = [(1, text, "s"), (2, "1" * 60000, "s"), (3, "a" * 60000, "s"), *ODD]
+    rows = [(1, text, "s"), (2, "1" * 500_000 + " 1.2", "s"), (3, "a" * 60000, "s"), *ODD]
     found = {r["doc_id"]: r["findings"] for r in personal_data(frame(spark, rows)).collect()}
     spans = [(f["kind"], text[f["start"]:f["end"]]) for f in found[1]]
     assert spans == [("email", "a.b@c.d.ef"), ("ip", "10.0.0.255"), ("card", "4111 1111-1111 1111"),
