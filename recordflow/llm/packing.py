@@ -1,15 +1,17 @@
 """Packing tokenized documents into fixed windows with a steady mixture of sources.
 
 Deficit round-robin: every window credits each source its share of the window's
-tokens, and the source with the largest credit goes next until the window is
-full. What a source got too little or too much of is carried to the next
-window. Documents travel in lanes that are packed side by side; each lane starts
-with the credit that the lanes before it leave over.
+tokens. The source with the largest credit goes next and takes no more than that
+credit, so a long document continues in the next windows while other sources
+keep their place. What a source got too little or too much of is carried to the
+next window. Documents travel in lanes that are packed side by side; each lane
+starts with credit that the lanes before it leave over.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections.abc import Mapping
 
@@ -29,31 +31,47 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _OTHER_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80|\xe2\x81\x9f|\xe3\x80\x80")
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The token bytes and ids of a byte-level BPE tokenizer file."""
-    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+#: A source's turn places at least so many tokens, so that small sources are not cut to crumbs.
+LEAST_PIECE = 32
+
+
+def read_tokenizer(path: str) -> CorpusTokenizer:
+    """The tokenizer of a byte-level BPE file, special strings included."""
+    file = Tokenizer.from_file(path)
+    vocabulary = file.get_vocab(with_added_tokens=False)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
     byte = {chr(b): b for b in plain}
     byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if all(c in byte for c in token)}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if all(c in byte for c in token)}
+    return CorpusTokenizer(ranks, {token.content: i for i, token in file.get_added_tokens_decoder().items()})
 
 
 class CorpusTokenizer:
-    """Encodes many texts at once, each distinct piece between single spaces only once."""
+    """Encodes many texts at once, each distinct piece between single spaces only once.
+
+    ``special`` has strings that are one token wherever a text holds them. They
+    may not contain white space.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.size = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.size[list(ranks.values())] = [len(token) for token in ranks]
+    def __init__(self, ranks: dict[bytes, int], special: Mapping[str, int]):
+        if any(len(token.split()) != 1 or token != token.strip() for token in special):
+            raise ValueError("special strings with white space are not supported")
+        self.ranks, self.special = ranks, dict(special)
+        every = ranks | {token.encode(): i for token, i in special.items()}
+        self.size = np.zeros(max(every.values()) + 1, np.int64)
+        self.size[list(every.values())] = [len(token) for token in every]
 
     def __reduce__(self):
         sizes, ids = np.array([len(t) for t in self.ranks], np.uint16), np.array(list(self.ranks.values()), np.uint32)
-        return _worker_tokenizer, (b"".join(self.ranks), sizes.tobytes(), ids.tobytes())
+        return _worker_tokenizer, (b"".join(self.ranks), sizes.tobytes(), ids.tobytes(), tuple(self.special.items()))
 
     @functools.cached_property
     def encoding(self) -> tiktoken.Encoding:
         """Built where it is first used, once for all tasks of a Python worker."""
-        return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
+
+    def _encoded(self, text: bytes) -> list[int]:
+        return self.encoding.encode(text.decode(), allowed_special="all")
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and where each text's begin.
@@ -78,10 +96,10 @@ class CorpusTokenizer:
         # these can be encoded in a row: each starts with a single space and ends in something else
         plain = (text[start] == 32) & solid[np.minimum(start + 1, len(text) - 1)] & solid[end - 1] & (end - start > 1)
         row, rest = np.flatnonzero(plain), np.flatnonzero(~plain)
-        tokens = self.encoding.encode_ordinary(b"".join([data[a:b] for a, b in zip(start[row].tolist(), end[row].tolist())]).decode())
+        tokens = self._encoded(b"".join([data[a:b] for a, b in zip(start[row].tolist(), end[row].tolist())]))
         tokens = np.array(tokens, np.uint32)
         ends = np.searchsorted(np.cumsum(self.size[tokens]), np.cumsum(end[row] - start[row])) + 1
-        others = [self.encoding.encode_ordinary(data[start[i]:end[i]].decode()) for i in rest.tolist()]
+        others = [self._encoded(data[start[i]:end[i]]) for i in rest.tolist()]
         count, at = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
         count[row], at[row] = np.diff(ends, prepend=0), np.append(0, ends[:-1])[:len(row)]
         count[rest] = [len(o) for o in others]
@@ -93,31 +111,45 @@ class CorpusTokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def _worker_tokenizer(tokens: bytes, sizes: bytes, ids: bytes) -> CorpusTokenizer:
+def _worker_tokenizer(tokens: bytes, sizes: bytes, ids: bytes, special: tuple) -> CorpusTokenizer:
     """The tokenizer sent to a worker, which keeps it for later tasks instead of building it again."""
     end = np.cumsum(np.frombuffer(sizes, np.uint16), dtype=np.int64).tolist()
-    return CorpusTokenizer({tokens[a:b]: i for a, b, i in zip([0, *end], end, np.frombuffer(ids, np.uint32).tolist())})
+    return CorpusTokenizer({tokens[a:b]: i for a, b, i in zip([0, *end], end, np.frombuffer(ids, np.uint32).tolist())},
+                           dict(special))
 
 
 def fill_windows(sizes: Mapping[str, list[int]], share: Mapping[str, float], credit: Mapping[str, float],
                  window: int) -> list[tuple[str, int, int, int, int, int]]:
     """Pieces (source, document of that source, start, length, window, offset) that hold every token once.
 
-    ``sizes`` has the lengths of each source's documents in order. Sources that
-    run out leave their part of the windows to the others.
+    ``sizes`` has the lengths of each source's documents in order. While all
+    sources last, each gets its share of every window to within
+    ``LEAST_PIECE`` tokens per source. Sources that run out leave their part of
+    the windows to the others. Of the ``credit`` to start with, at most a quarter of
+    a window is paid back.
     """
-    credit = {s: credit.get(s, 0.0) for s in sizes}
     at = {s: [0, 0] for s in sizes if sizes[s]}  # next document and its tokens already placed
+    carried = sum(abs(credit.get(s, 0.0)) for s in at)
+    part = min(1.0, window / 4 / carried) if carried else 0.0
+    credit = {s: credit.get(s, 0.0) * part for s in at}
+
+    def spread(tokens: float) -> None:
+        """Credit the sources that still have documents, by their shares."""
+        whole = sum(share.get(s, 0.0) for s in at)
+        for s in at:
+            credit[s] += tokens * (share.get(s, 0.0) / whole if whole else 1 / len(at))
+
+    spread(-sum(credit.values()))  # so that all credit always adds up to the room in the window
     pieces, number = [], 0
     while at:
-        for source in at:
-            credit[source] += share.get(source, 0.0) * window
+        spread(window)
         filled = 0
         while at and filled < window:
             source = max(at, key=credit.__getitem__)
             place = at[source]
             document, start = place
-            length = min(sizes[source][document] - start, window - filled)
+            owed = max(math.ceil(credit[source]), LEAST_PIECE)
+            length = min(sizes[source][document] - start, window - filled, owed)
             pieces.append((source, document, start, length, number, filled))
             filled += length
             credit[source] -= length
@@ -126,11 +158,12 @@ def fill_windows(sizes: Mapping[str, list[int]], share: Mapping[str, float], cre
                 place[:] = document + 1, 0
                 if place[0] == len(sizes[source]):
                     del at[source]
+                    spread(credit.pop(source))
         number += 1
     return pieces
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], window: int = 1024, end_id: int = 0,
+def pack_documents(docs: DataFrame, tokenizer: CorpusTokenizer, window: int = 1024, end_id: int = 0,
                    mixture: Mapping[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", lane_bytes: int = SLICE_BYTES) -> DataFrame:
     """Every token of every document in one piece of one window.
@@ -162,7 +195,6 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], window: int = 1024,
     credits = (supply.withColumn("share", share).join(lane_total, "lane")
                .withColumn("credit", F.coalesce(F.sum(F.col("share") * F.col("of_lane") - F.col("bytes")).over(before), F.lit(0.0)))
                .select(F.col("lane").alias("to_lane"), F.col("source").alias("name"), "share", "credit", "of_lane"))
-    tokenizer = CorpusTokenizer(ranks)
 
     def packed(texts: pa.Table, credits: pa.Table) -> pa.Table:
         texts = texts.sort_by([("doc", "ascending"), ("text", "ascending")])

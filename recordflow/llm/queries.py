@@ -16,7 +16,7 @@ from recordflow.llm.chat_format import format_conversations, read_conversations
 from recordflow.llm.exact_copies import exact_copies
 from recordflow.llm.language_model import language_scores
 from recordflow.llm.near_copies import near_copies
-from recordflow.llm.packing import pack_documents, read_ranks
+from recordflow.llm.packing import pack_documents, read_tokenizer
 from recordflow.llm.personal_data import personal_data
 from recordflow.llm.phrases import collocations
 from recordflow.llm.repeated_passages import repeated_passages
@@ -109,7 +109,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of all documents in windows of 1024 tokens, with a checksum of each piece's ids."""
-    pieces = pack_documents(docs, read_ranks(tokenizer_file("byte_bpe_50k.json")))
+    pieces = pack_documents(docs, read_tokenizer(tokenizer_file("byte_bpe_50k.json")))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from recordflow.llm.benchmark_leaks import benchmark_leaks, string_tiles, without_leaks
 from recordflow.llm.chat_format import CONTROLS, escape, format_conversations, read_conversations, unescape
 from recordflow.llm.language_model import CELLS, CLASSES, FEATURES, Priors, language_scores, place_logs, read_tokens
-from recordflow.llm.packing import CorpusTokenizer, fill_windows, pack_documents, read_ranks
+from recordflow.llm.packing import LEAST_PIECE, fill_windows, pack_documents, read_tokenizer
 from recordflow.llm.personal_data import personal_data
 from recordflow.llm.templates import TemplateError, compile_template
 from recordflow.llm.token_counts import WORD_START, UnigramCounter, read_pieces, token_counts
@@ -25,11 +25,13 @@ from tests.llm.cases import ODD, frame, random_documents, words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BPE = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+#: Made-up texts around a string that is one token of its own.
+SPECIAL = ["<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|>b  <|endoftext|>  <|endoftext|>\n", "<|endoftext|", "x <|endoftext|><|endoftext|>é "]
 
 
 @pytest.fixture(scope="module")
-def ranks():
-    return read_ranks(BPE)
+def tokenizer():
+    return read_tokenizer(BPE)
 
 
 def test_leaks_are_found_in_any_order_and_clean_texts_are_left(spark):
@@ -103,19 +105,18 @@ def test_token_counts_match_a_search_per_word(spark, monkeypatch):
     assert counter.count(np.concatenate(texts), np.append(0, end[:-1]), end).tolist() == [best(w.encode()) for w in long]
 
 
-def test_corpus_tokenizer_gives_the_tokenizers_own_ids(ranks):
-    tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
-    texts = ["", " ", "a  b ", "a b\n c\n\nd", "it's 's x 12", "<|endoftext|> a", "a  b", "\x1c b", "tail  ", "　 q",
+def test_corpus_tokenizer_gives_the_tokenizers_own_ids(tokenizer):
+    texts = ["", " ", "a  b ", "a b\n c\n\nd", "it's 's x 12", "<|endoftext|> a", "a  b", "\x1c b", "tail  ", "　 q", *SPECIAL,
              *[t or "" for _, t, _ in random_documents(5)]]
-    ids, first = CorpusTokenizer(ranks).encode(pa.array(texts))
-    for i, encoded in enumerate(tokenizer.encode_batch(texts, add_special_tokens=False)):
+    ids, first = tokenizer.encode(pa.array(texts))
+    for i, encoded in enumerate(Tokenizer.from_file(BPE).encode_batch(texts, add_special_tokens=False)):
         assert ids[first[i]:first[i + 1]].tolist() == encoded.ids
 
 
-def test_packing_places_every_token_once(spark, ranks):
+def test_packing_places_every_token_once(spark, tokenizer):
     rows = [r for r in random_documents(6) + ODD if r[0] != 906]
-    pieces = pack_documents(frame(spark, rows), ranks, window=64, lane_bytes=4000).collect()
+    rows += [(i, text, "s") for i, text in enumerate(SPECIAL, 7000)]
+    pieces = pack_documents(frame(spark, rows), tokenizer, window=64, lane_bytes=4000).collect()
     windows, documents = collections.defaultdict(list), collections.defaultdict(list)
     for p in pieces:
         windows[p["sequence_id"]].append((p["offset"], p["length"]))
@@ -126,13 +127,12 @@ def test_packing_places_every_token_once(spark, ranks):
             assert offset == at
             at += length
         assert at <= 64
-    tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
+    plain = Tokenizer.from_file(BPE)
     for doc, text, _ in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         placed = b"".join(part for _, _, part in sorted(documents[doc, len(ids)]))
         assert np.frombuffer(placed, "<u4").tolist() == ids
-    assert pack_documents(frame(spark, ODD).limit(0), ranks).count() == 0
+    assert pack_documents(frame(spark, ODD).limit(0), tokenizer).count() == 0
 
 
 def test_windows_keep_the_mixture():
@@ -145,6 +145,21 @@ def test_windows_keep_the_mixture():
     assert abs(seen["a"] - 37500) <= 1000
 
 
+def test_every_window_keeps_the_mixture_with_long_documents():
+    share = {"a": 0.5, "b": 0.4, "c": 0.1}
+    sizes = {"a": [5000] * 20, "b": [4000, 8000] * 7, "c": [30] * 700}
+    pieces = fill_windows(sizes, share, {"a": 1e6, "b": -1e6}, 1024)
+    seen, last = collections.defaultdict(collections.Counter), {}
+    for source, document, start, length, window, _ in pieces:
+        seen[window][source] += length
+        assert last.get((source, document), 0) == start
+        last[source, document] = start + length
+    assert all(last[s, i] == size for s in sizes for i, size in enumerate(sizes[s]))
+    assert [sum(w.values()) for w in seen.values()][:-1] == [1024] * (len(seen) - 1)
+    for window in range(1, 190):
+        assert all(abs(seen[window][s] - 1024 * share[s]) <= 3 * LEAST_PIECE for s in share)
+
+
 def test_conversations_come_back_from_their_text(spark):
     # made-up turns that hold control strings and parts of them
     texts = ["".join(random.Random(i).choices([*CONTROLS, "\\", "<", "|", "[", "a", "\n"], k=12)) for i in range(40)]
