@@ -32,7 +32,7 @@ _OTHER_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80|\x
 
 
 #: A source's turn places at least so many tokens, so that small sources are not cut to crumbs.
-LEAST_PIECE = 32
+LEAST_PIECE = 128
 
 
 def read_tokenizer(path: str) -> CorpusTokenizer:

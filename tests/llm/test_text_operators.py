@@ -157,7 +157,7 @@ def test_every_window_keeps_the_mixture_with_long_documents():
     assert all(last[s, i] == size for s in sizes for i, size in enumerate(sizes[s]))
     assert [sum(w.values()) for w in seen.values()][:-1] == [1024] * (len(seen) - 1)
     for window in range(1, 190):
-        assert all(abs(seen[window][s] - 1024 * share[s]) <= 3 * LEAST_PIECE for s in share)
+        assert all(abs(seen[window][s] - 1024 * share[s]) <= LEAST_PIECE for s in share)
 
 
 def test_conversations_come_back_from_their_text(spark):
