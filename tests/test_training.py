@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.features import FEATURES
 from recordflow.operators.quality import DataQualityError
+from recordflow.operators import training as tr
 from recordflow.operators.training import (feature_importances, grid, load_model, predict, save_model,
                                            search_grid, train_forest)
 from recordflow.plans import ml_training as ml
@@ -103,3 +104,51 @@ def test_cross_validation_chooses_without_the_test_rows(spark, split_tables):
     assert predict(load_model(best["model_path"]), test).count() == 50
     again = ml.choose_by_cross_validation(train.repartition(5), train, 4).orderBy("trial").collect()
     assert [tuple(r)[:8] for r in again] == [tuple(r)[:8] for r in found]
+
+
+def _rows(spark, n, label):
+    """``n`` rows whose first feature has 1000 values and whose others have three."""
+    few = [(F.col("id") % 3).cast("double").alias(f) for f in FEATURES[1:]]
+    return spark.range(n).select(F.concat(F.lit("c"), "id").alias("customer_id"), (F.col("id") % 1000).cast("double").alias(FEATURES[0]),
+                                 *few).withColumn("target", label.cast("int"))
+
+
+def test_cost_of_a_fit_does_not_grow_with_the_rows(spark):
+    label = F.col(FEATURES[1]) == 1
+    sizes = []
+    for n in (60_000, 240_000):
+        data = tr.training_set(_rows(spark, n, label), FEATURES, "target", "customer_id")
+        counted = data.rows.agg(F.count(F.lit(1)), F.sum(tr.WEIGHT)).first()
+        assert counted[1] == n  # every row counts
+        sizes.append(counted[0])
+    assert sizes[1] <= 1.1 * sizes[0] <= 5_000
+
+
+def test_large_training_tables_give_right_metrics(spark, tmp_path):
+    train, test = (_rows(spark, n, F.col(FEATURES[0]) >= 500) for n in (60_000, 1_500))
+    found = search_grid(train, test, grid(2))
+    model = load_model(save_model(found.models[1], str(tmp_path / "model")))
+    scored = predict(model, test, keep=["target"])
+    right = scored.where("prediction = target").count() / 1_500
+    assert found.metrics.where("trial = 2").first()["test_accuracy"] == pytest.approx(right) and right > 0.95
+    again = search_grid(train.repartition(7), test, grid(2))
+    trees = lambda result: [m.stages[-1].toDebugString.partition("\n")[2] for m in result.models]
+    assert trees(again) == trees(found)
+
+
+def test_intervals_keep_few_values_apart_and_share_out_many(spark):
+    rows = _rows(spark, 6_000, F.lit(0)).withColumn(FEATURES[2], F.when(F.col("customer_id") == "c7", 1.0).otherwise(0.0))
+    cuts = tr.intervals(rows, FEATURES)
+    assert cuts.getSplitsArray()[1][1:-1] == [1.0, 2.0] and cuts.getSplitsArray()[2][1:-1] == [1.0]
+    sizes = [r["count"] for r in cuts.transform(rows).groupBy(f"{FEATURES[0]}_interval").count().collect()]
+    assert len(sizes) == tr.INTERVALS and max(sizes) - min(sizes) <= 12
+
+
+def test_least_split_counts_original_rows(spark):
+    rare = F.col("id") < 3
+    rows = spark.range(5_000).select(F.col("id").cast("string").alias("customer_id"), rare.cast("int").alias("target"),
+                                     *[rare.cast("double").alias(f) for f in FEATURES])
+    data = tr.training_set(rows, FEATURES, "target", "customer_id", merge_above=100)
+    found = [model.transform(data.rows).agg(F.max("prediction")).first()[0]
+             for model in tr._fit_all(data.rows, [tr.Trial(1, 20, 5, 2), tr.Trial(2, 20, 5, 20)], "target", 42, 2, data.merged)]
+    assert found == [1.0, 0.0]
