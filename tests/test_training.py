@@ -136,6 +136,16 @@ def test_large_training_tables_give_right_metrics(spark, tmp_path):
     assert trees(again) == trees(found)
 
 
+def test_scoring_takes_few_tasks_for_every_trial(spark, monkeypatch):
+    """Trials read the test vectors one by one, from no more partitions than these need."""
+    train, test = (_rows(spark, n, F.col(FEATURES[0]) >= 500) for n in (60_000, 4_000))
+    scored = []
+    counts = tr._class_counts
+    monkeypatch.setattr(tr, "_class_counts", lambda vectors, *rest: scored.append(vectors.rdd.getNumPartitions()) or counts(vectors, *rest))
+    found = search_grid(train, test.repartition(16), grid(3)).metrics.collect()
+    assert scored == [1, 1] and [r["trial"] for r in sorted(found)] == [1, 2, 3]
+
+
 def test_intervals_keep_few_values_apart_and_share_out_many(spark):
     rows = _rows(spark, 6_000, F.lit(0)).withColumn(FEATURES[2], F.when(F.col("customer_id") == "c7", 1.0).otherwise(0.0))
     cuts = tr.intervals(rows, FEATURES)
